@@ -12,7 +12,9 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,3 +39,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable, survives executor loss)."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.schema  # resolving the relation checks that the path exists
+        return df
+    except AnalysisException:
+        return None

@@ -35,7 +35,7 @@ from adbeta.operators import attribution as at
 from adbeta.operators import cursor as cu
 from adbeta.operators import events as ev
 from adbeta.plans import defaults as d
-from adbeta.plans.workspace import run_folder
+from adbeta.plans.workspace import read_if_present, run_folder
 from adbeta.sources.schemas import AD_EVENTS, CLICK_HOURLY_FACTS, HOURLY_FACTS, CURSOR
 from adbeta.sources.sinks import overwrite_partitions, write_table
 from adbeta.sources.tables import Tables, table_path
@@ -103,9 +103,6 @@ class PartitionRefresher:
         clicks = ev.valid_clicks(events, self.settings)
         return clicks.where(F.col("ts").isNotNull()) if self.drop_untimed else clicks
 
-    def _exists(self, path: str) -> bool:
-        return os.path.exists(path) if "://" not in path or path.startswith("file:") else True
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -154,15 +151,14 @@ class PartitionRefresher:
         overwrite_partitions(rows, self.output, sorted(touched), self.schema)
 
     def _read_open_hours(self, spark: SparkSession) -> dict[str, str]:
-        if not self._exists(self.open_hours):
-            return {}
-        return {r["site"]: r["ds_hour"] for r in spark.read.schema(CURSOR).parquet(self.open_hours).collect()}
+        table = read_if_present(spark, self.open_hours, CURSOR)
+        return {} if table is None else {r["site"]: r["ds_hour"] for r in table.collect()}
 
     def _withhold(self, spark: SparkSession, rows: DataFrame, touched: set) -> DataFrame:
         """Drops each site's newest hour (over the whole output) and records it as open."""
         newest = cu.newest_hours(rows)
-        if self._exists(self.output):
-            stored = spark.read.schema(self.schema).parquet(self.output)
+        stored = read_if_present(spark, self.output, self.schema)
+        if stored is not None:
             outside = stored.join(
                 F.broadcast(spark.createDataFrame(sorted(touched), "ds date, site string")), PARTS, "left_anti"
             )
@@ -179,9 +175,11 @@ class PartitionRefresher:
         ).drop("_h")
         kept = kept.checkpoint(eager=True)
         write_table(open_df, self.open_hours, "overwrite")
-        write_table(cu.rebuild_cursor(kept).unionByName(
-            spark.read.schema(CURSOR).parquet(self.cursor) if self._exists(self.cursor) else spark.createDataFrame([], CURSOR)
-        ).groupBy("site").agg(F.max("ds_hour").alias("ds_hour")).checkpoint(eager=True), self.cursor, "overwrite")
+        previous = read_if_present(spark, self.cursor, CURSOR)
+        cursor = cu.rebuild_cursor(kept)
+        if previous is not None:
+            cursor = cursor.unionByName(previous).groupBy("site").agg(F.max("ds_hour").alias("ds_hour"))
+        write_table(cursor.checkpoint(eager=True), self.cursor, "overwrite")
         return kept
 
 
@@ -201,9 +199,10 @@ def run_stream(
         .start()
     )
     query.awaitTermination()
-    if not os.path.exists(handler.output) and "://" not in handler.output:
+    out = read_if_present(spark, handler.output, handler.schema)
+    if out is None:
         return spark.createDataFrame([], handler.schema)
-    return spark.read.schema(handler.schema).parquet(handler.output).select(*handler.schema.fieldNames())
+    return out.select(*handler.schema.fieldNames())
 
 
 def stream_incremental_load(spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS) -> DataFrame:

@@ -90,12 +90,22 @@ def ds_hour_start(text: Column | str, offset_seconds: int) -> Column:
 
 
 def bot_agent(user_agent: Column | str, tokens: Iterable[str]) -> Column:
-    """True for crawler traffic: a null agent, or one containing a token."""
-    ua = F.lower(_col(user_agent))
-    hit = F.lit(False)
-    for token in tokens:
-        hit = hit | ua.contains(token.lower())
-    return F.coalesce(hit, F.lit(True))
+    """True for crawler traffic: a null agent, or one containing a token.
+
+    The agent is lower-cased once per row and bound to a lambda variable
+    (``exists`` over a one-element array), so the token tests share it
+    instead of each lower-casing a possibly very long text again.
+    """
+    tokens = [t.lower() for t in tokens]
+
+    def any_token(ua: Column) -> Column:
+        hit = F.lit(False)
+        for token in tokens:
+            hit = hit | ua.contains(token)
+        return hit
+
+    lowered = F.lower(_col(user_agent))
+    return F.coalesce(F.exists(F.array(lowered), any_token), F.lit(True))
 
 
 def within_click_window(

@@ -20,7 +20,7 @@ from adbeta.config import (
     Settings,
 )
 from adbeta.functions.columns import bot_agent, instant, local_hour, whole_number
-from adbeta.sources.schemas import CONVERSION_PAYLOAD, FLAT_PAYLOAD
+from adbeta.sources.schemas import CONVERSION_PAYLOAD
 
 KEY = ["campaign_id", "line_item_id", "creative_id"]
 
@@ -31,15 +31,19 @@ PARSED_COLUMNS = [
 ]
 
 
+PAYLOAD_FIELDS = ["print_id", "click_id", "content_source", "valid", "campaign_id", "line_item_id", "creative_id"]
+
+
 def parse_events(events: DataFrame) -> DataFrame:
     """Every log row with typed fields: instant, user, agent, payload ids, key.
 
     Payload text values are kept as written; ids become bigint whether the
     JSON holds a number or text (trimmed; empty or junk gives null).
-    Invalid JSON gives null payload fields.
+    Invalid JSON gives null payload fields. The payload is parsed once per
+    row by ``json_tuple``; as a generator it also keeps later filters on
+    payload fields from re-parsing the text.
     """
-    p = F.from_json(F.col("event_data"), FLAT_PAYLOAD)
-    return events.select(
+    fields = events.select(
         "id",
         "ds",
         "site",
@@ -48,14 +52,12 @@ def parse_events(events: DataFrame) -> DataFrame:
         instant("server_timestamp").alias("ts"),
         F.col("user.user_id").alias("user_id"),
         F.col("device.user_agent").alias("user_agent"),
-        p.alias("p"),
-    ).select(
+        F.json_tuple(F.col("event_data"), *PAYLOAD_FIELDS).alias(*[f"_{f}" for f in PAYLOAD_FIELDS]),
+    )
+    return fields.select(
         *PARSED_COLUMNS[:8],
-        F.col("p.print_id").alias("print_id"),
-        F.col("p.click_id").alias("click_id"),
-        F.col("p.content_source").alias("content_source"),
-        F.col("p.valid").alias("valid"),
-        *[whole_number(F.col(f"p.{k}")).alias(k) for k in KEY],
+        *[F.col(f"_{f}").alias(f) for f in PAYLOAD_FIELDS[:4]],
+        *[whole_number(F.col(f"_{k}")).alias(k) for k in KEY],
     )
 
 

@@ -81,3 +81,10 @@ def coverage(spark, data_dir, start=d.COVERAGE_START) -> DataFrame:
 def multi_creative_coverage(spark, data_dir, start=d.COVERAGE_START, end=d.COVERAGE_END, min_prints=d.LIFT_MIN_PRINTS) -> DataFrame:
     """Coverage of line-item days that served several creatives."""
     return mo.multi_creative_coverage(line_item_daily_ctr(spark, data_dir, start, end, min_prints))
+
+
+def pivot_by_creative(
+    spark, data_dir, value: str = "n_prints", campaign_id=d.SERIES_CAMPAIGN, line_item_id=d.SERIES_LINE_ITEM, start=d.SERIES_START
+) -> DataFrame:
+    """Day x creative matrix of one line item's daily prints (or ``value``)."""
+    return mo.pivot_by_creative(creative_ctr_series(spark, data_dir, campaign_id, line_item_id, start), value)

@@ -50,3 +50,11 @@ def test_attribution_join_is_an_equi_join(spark, sf_dir):
 def test_lift_report_has_no_python(spark, sf_dir):
     plan = _plan(monitoring.rank_by_lift(spark, sf_dir))
     assert "Python" not in plan
+
+
+def test_pivot_matches_the_series(spark, sf_dir):
+    series = {(r["ds"], str(r["creative_id"])): r["n_prints"] for r in monitoring.creative_ctr_series(spark, sf_dir).collect()}
+    pivot = monitoring.pivot_by_creative(spark, sf_dir)
+    for row in pivot.collect():
+        for col in pivot.columns[1:]:
+            assert row[col] == series.get((row["ds"], col))

@@ -12,9 +12,9 @@ Two formulations are offered:
 * :func:`flag_clicked_prints` answers only "was this print clicked?". With no
   lower bound only the earliest click per (print id, site, user) can decide
   that, so clicks are first reduced to that minimum (a partial aggregate that
-  collapses repeated clicks map-side) and each print meets at most two click
-  summaries through equi-joins. The hourly facts use this form, so no
-  print x click pairs are ever built.
+  collapses repeated clicks map-side) and each print is joined, on print id
+  and site, to those summaries only. The hourly facts use this form, so no
+  print x click pairs are ever built and prints are shuffled once.
 """
 
 from __future__ import annotations
@@ -54,39 +54,41 @@ def attribute_clicks(prints: DataFrame, clicks: DataFrame, settings: Settings =
 
 
 def flag_clicked_prints(prints: DataFrame, clicks: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Each print row once, with ``target`` 1 when some click is credited to it.
+    """Print rows with ``target`` 1 when some click is credited to them.
 
-    Equivalent to collapsing :func:`attribute_clicks` per print row, but
-    without building print x click pairs (see the module notes). With a lower
-    bound set, it falls back to the pairwise join.
+    A clicked print row appears once or twice (both with target 1), an
+    unclicked one once with target 0, so :func:`dedupe_prints` over this
+    equals it over :func:`attribute_clicks`, without building print x click
+    pairs (see the module notes). With a lower bound set, it falls back to
+    the pairwise join.
     """
     if settings.click_lower_bound is not None:
         pairs = attribute_clicks(prints, clicks, settings)
         return pairs.drop("click_id", "print_id").distinct()
-    # One aggregate serves both lookups; the split filters on an aggregate
-    # output, so both branches share one scan and one shuffle of the clicks.
+    # Earliest click per (print id, site, user); a null user is its own group.
     firsts = (
         clicks.where(F.col("print_id").isNotNull() & F.col("ts").isNotNull())
         .groupBy("print_id", "site", "user_id")
-        .agg(F.min("ts").alias("first_ts"), F.max(F.col("user_id").isNull()).alias("anonymous"))
+        .agg(F.min("ts").alias("first_ts"))
+        .alias("c")
     )
-    anyone = firsts.where(F.col("anonymous")).select("print_id", "site", F.col("first_ts").alias("anon_ts"))
-    same_user = firsts.where(~F.col("anonymous")).select(
-        "print_id", "site", "user_id", F.col("first_ts").alias("user_ts")
-    )
-    flagged = prints.join(anyone, ["print_id", "site"], "left").join(
-        same_user, ["print_id", "site", "user_id"], "left"
-    )
-    hit = within_click_window(F.col("ts"), F.col("anon_ts"), settings.click_window) | within_click_window(
-        F.col("ts"), F.col("user_ts"), settings.click_window
+    p = prints.alias("p")
+    cond = (
+        (F.col("p.print_id") == F.col("c.print_id"))
+        & (F.col("p.site") == F.col("c.site"))
+        & ((F.col("p.user_id") == F.col("c.user_id")) | F.col("c.user_id").isNull())
+        & within_click_window(F.col("p.ts"), F.col("c.first_ts"), settings.click_window)
     )
+    # Each print meets one summary row per distinct clicking user of its
+    # print id and keeps at most two (its own user's and the anonymous one).
+    flagged = p.join(firsts, cond, "left")
     return flagged.select(
-        "id",
-        "ds",
-        local_hour("ts", settings.offset_seconds).alias("hour"),
-        "site",
-        *KEY,
-        hit.cast("int").alias("target"),
+        F.col("p.id").alias("id"),
+        F.col("p.ds").alias("ds"),
+        local_hour(F.col("p.ts"), settings.offset_seconds).alias("hour"),
+        F.col("p.site").alias("site"),
+        *[F.col(f"p.{k}").alias(k) for k in KEY],
+        F.col("c.print_id").isNotNull().cast("int").alias("target"),
     )
 
 

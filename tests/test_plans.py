@@ -39,7 +39,10 @@ def test_hourly_fact_plan_is_native_and_pushes_filters(spark, sf_dir):
     plan = _plan(facts.hourly_performance(spark, sf_dir))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "PushedFilters: [IsNotNull(event), IsNotNull(event_data), EqualTo(event,display_prints)]" in plan
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert any("EqualTo(event,display_prints)" in line for line in pushed)
+    assert any("EqualTo(event,display_clicks)" in line for line in pushed)
+    assert any("EqualTo(path,/display/attribution/orders)" in line for line in pushed)
 
 
 def test_attribution_join_is_an_equi_join(spark, sf_dir):

@@ -136,3 +136,14 @@ def delete_rows(facts: DataFrame, site: str, start: dt.date, end: dt.date) -> Da
     """Fact rows left after deleting one site's rows with ds in [start, end]."""
     doomed = (F.col("site") == F.lit(site)) & F.col("ds").between(F.lit(start), F.lit(end))
     return facts.where(~F.coalesce(doomed, F.lit(False)))
+
+
+def execution_marker(sites: DataFrame, as_of: dt.date, offset: str = "-0400") -> DataFrame:
+    """One marker per site: the last instant of the day before ``as_of``, as
+    local text with its offset, recorded after a daily run."""
+    day = as_of - dt.timedelta(days=1)
+    return sites.select(
+        "site",
+        F.lit(day).alias("ds"),
+        F.lit(f"{day.isoformat()}T23:59:59.999{offset}").alias("last_timestamp_execution"),
+    )

@@ -125,3 +125,19 @@ def delete_fact_rows(
     table = seed_fact_table(spark, data_dir, os.path.join(run_folder(spark, "delete_fact_rows"), "facts"))
     delete_fact_rows_in_place(spark, table, site, start, end)
     return read_fact_table(spark, table)
+
+
+def execution_marker(spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS) -> DataFrame:
+    """Marks each site that had valid prints in the lookback window as run up to the end of yesterday.
+
+    The marker table is replaced with these rows.
+    """
+    from adbeta.plans.facts import recent_print_count
+
+    served = recent_print_count(spark, data_dir, settings).where("has_traffic").select("site")
+    secs = settings.offset_seconds
+    offset = f"{'-' if secs < 0 else '+'}{abs(secs) // 3600:02d}{abs(secs) % 3600 // 60:02d}"
+    marks = cu.execution_marker(served, settings.require_as_of(), offset)
+    path = os.path.join(run_folder(spark, "execution_marker"), "markers")
+    write_table(cut_lineage(marks), path, "overwrite")
+    return spark.read.parquet(path)

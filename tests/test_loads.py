@@ -101,3 +101,9 @@ def test_stream_in_many_batches_equals_the_batch_job(spark, tiny_dir):
     streamed = streaming.run_stream(spark, src, os.path.join(folder, "stream"), handler, max_files_per_trigger=1)
     batch = cu.trim_open_hour(jobs.build_facts(log, strategies, settings))
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_execution_marker_text(spark):
+    sites = spark.createDataFrame([("MLA",)], "site string")
+    row = cu.execution_marker(sites, dt.date(2024, 3, 28)).collect()[0]
+    assert (row["ds"], row["last_timestamp_execution"]) == (dt.date(2024, 3, 27), "2024-03-27T23:59:59.999-0400")

@@ -140,7 +140,9 @@ def incremental_load(
     touched |= {(r["ds"], r["site"]) for r in content.select("ds", "site").distinct().collect()}
     overwrite_partitions(content, facts_path, sorted(touched))
 
-    new_entries = cut_lineage(cu.new_cursor_entries(kept_new, cursor))
+    # Staged rows before the cursor hour are older than the cursor, so the new
+    # entries come from the recomputed rows without computing them again.
+    new_entries = cut_lineage(cu.new_cursor_entries(content, cursor))
     write_table(new_entries, cursor_path, "append")
     return read_fact_table(spark, facts_path)
 

@@ -448,6 +448,23 @@ CLICK_FACT_BACKFILL = _sql(
     [*_EVENTS, "vp", "vc", "attributed", "deduped", "hourly"], _BACKFILL_TRIM.format(src="hourly")
 ).replace("\n, newest AS", ",\nnewest AS")
 
+# The incremental load: the fact chain over log rows at or after each site's
+# cursor hour, its newest hour withheld, beside the stored rows before it.
+_AFTER_CURSOR = """(SELECT a.* FROM ad_events a JOIN cur c ON a.site = c.site WHERE a.ds >= c.cursor_ds
+  AND try_strptime(regexp_replace(a.server_timestamp, 'Z$', '+0000'),
+                   ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%dT%H:%M:%S.%f%z']) >= c.start_ts)"""
+_BLOCKS["parsed_after_cursor"] = _BLOCKS["parsed"].replace("FROM ad_events)", "FROM " + _AFTER_CURSOR + ")")
+HOURLY_FACT_INCREMENTAL = _sql(
+    ["wellformed", "cursor", "parsed_after_cursor", *_FACT_CHAIN[1:]],
+    """, newest AS (SELECT site, max(CAST(ds AS VARCHAR) || 'T' || hour) AS h FROM perf WHERE hour IS NOT NULL GROUP BY site),
+kept AS (SELECT f.* FROM perf f LEFT JOIN newest n ON f.site = n.site
+  WHERE n.h IS NULL OR f.hour IS NULL OR CAST(f.ds AS VARCHAR) || 'T' || f.hour <> n.h),
+old AS (SELECT f.* FROM creative_hours f LEFT JOIN cur c ON f.site = c.site
+  WHERE c.site IS NULL OR make_timestamptz(year(f.ds), month(f.ds), day(f.ds), CAST(f.hour AS BIGINT), 0, 0.0, 'UTC')
+        + INTERVAL 4 HOUR < c.start_ts)
+SELECT * FROM old UNION ALL SELECT * FROM kept""",
+).replace("\n, newest AS", ",\nnewest AS")
+
 ORACLE_SQL: dict[str, str] = {
     "scan_events": SCANNED_EVENTS,
     "parse_events": PARSED_EVENTS,
@@ -510,4 +527,5 @@ ORACLE_SQL: dict[str, str] = {
     "hourly_fact_backfill": HOURLY_FACT_BACKFILL,
     "click_fact_backfill": CLICK_FACT_BACKFILL,
     "stream_incremental_load": HOURLY_FACT_BACKFILL,
+    "hourly_fact_incremental": HOURLY_FACT_INCREMENTAL,
 }

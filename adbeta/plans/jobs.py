@@ -62,7 +62,9 @@ def backfill(
     the cursor (per site, the greatest kept hour) is written after it.
     """
     schema = HOURLY_FACTS if campaigns is not None else CLICK_HOURLY_FACTS
-    facts = build_facts(scan_events(events, None, start), campaigns, settings)
+    # The newest-hour lookup and the rows both read the facts; staging them
+    # once keeps the log from being attributed twice.
+    facts = cut_lineage(build_facts(scan_events(events, None, start), campaigns, settings))
     create_fact_table(cu.trim_open_hour(facts), facts_dest, schema)
     written = read_fact_table(spark, facts_dest, schema)
     write_table(cut_lineage(cu.rebuild_cursor(written)), cursor_dest, "overwrite")
@@ -128,7 +130,7 @@ def incremental_load(
     recent = recent.where(
         (F.col("ds") >= F.col("cursor_ds")) & (instant("server_timestamp") >= F.col("start_ts"))
     ).select(*events.columns)
-    kept_new = cu.trim_open_hour(build_facts(recent, campaigns, settings))
+    kept_new = cu.trim_open_hour(cut_lineage(build_facts(recent, campaigns, settings)))
 
     stored = read_fact_table(spark, facts_path)
     in_touched = stored.join(bounds, "site", "inner").where(F.col("ds") >= F.col("cursor_ds"))

@@ -20,15 +20,21 @@ from adbeta.sources.schemas import HOURLY_FACTS
 FACT_PARTITIONS = ["ds", "site"]
 
 
-def create_fact_table(facts: DataFrame, dest: str, schema: T.StructType = HOURLY_FACTS) -> None:
-    """Writes ``facts`` as a new table partitioned by (ds, site), replacing any old one.
+def _clustered(df: DataFrame) -> DataFrame:
+    """Rows hash-clustered by (ds, site) over the session's shuffle width.
 
-    Rows are clustered by the partition columns first, so each partition is
-    written by few tasks and holds few files.
+    Each table partition is then written by one task (one file), while all
+    write tasks run in parallel; an explicit width keeps adaptive execution
+    from folding the write into a few serial tasks.
     """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(width, *FACT_PARTITIONS)
+
+
+def create_fact_table(facts: DataFrame, dest: str, schema: T.StructType = HOURLY_FACTS) -> None:
+    """Writes ``facts`` as a new table partitioned by (ds, site), replacing any old one."""
     (
-        facts.select(*schema.fieldNames())
-        .repartition(*FACT_PARTITIONS)
+        _clustered(facts.select(*schema.fieldNames()))
         .write.mode("overwrite")
         .partitionBy(*FACT_PARTITIONS)
         .parquet(dest)
@@ -53,8 +59,7 @@ def overwrite_partitions(
     dynamic overwrite leaves partitions without new rows untouched.
     """
     (
-        rows.select(*schema.fieldNames())
-        .repartition(*FACT_PARTITIONS)
+        _clustered(rows.select(*schema.fieldNames()))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*FACT_PARTITIONS)

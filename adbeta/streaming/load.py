@@ -146,16 +146,26 @@ class PartitionRefresher:
         rows = self.compute(prints, clicks, conversions).select(*self.schema.fieldNames())
         rows = rows.checkpoint(eager=True)
 
-        if self.withhold:
-            rows = self._withhold(spark, rows, touched)
-        overwrite_partitions(rows, self.output, sorted(touched), self.schema)
+        if not self.withhold:
+            overwrite_partitions(rows, self.output, sorted(touched), self.schema)
+            return
+        kept, open_now = self._withhold(spark, rows, touched)
+        overwrite_partitions(kept, self.output, sorted(touched), self.schema)
+        # State goes last: a batch that stops before this point is replayed
+        # against the previous open hours, so no closed hour is skipped.
+        previous = read_if_present(spark, self.cursor, CURSOR)
+        cursor = cu.rebuild_cursor(kept)
+        if previous is not None:
+            cursor = cursor.unionByName(previous).groupBy("site").agg(F.max("ds_hour").alias("ds_hour"))
+        write_table(cursor.checkpoint(eager=True), self.cursor, "overwrite")
+        write_table(open_now, self.open_hours, "overwrite")
 
     def _read_open_hours(self, spark: SparkSession) -> dict[str, str]:
         table = read_if_present(spark, self.open_hours, CURSOR)
         return {} if table is None else {r["site"]: r["ds_hour"] for r in table.collect()}
 
-    def _withhold(self, spark: SparkSession, rows: DataFrame, touched: set) -> DataFrame:
-        """Drops each site's newest hour (over the whole output) and records it as open."""
+    def _withhold(self, spark: SparkSession, rows: DataFrame, touched: set) -> tuple[DataFrame, DataFrame]:
+        """(rows without each site's newest hour over the whole output, those open hours)."""
         newest = cu.newest_hours(rows)
         stored = read_if_present(spark, self.output, self.schema)
         if stored is not None:
@@ -173,14 +183,7 @@ class PartitionRefresher:
         kept = rows.withColumn("_h", cu.ds_hour_text(F.col("ds"), F.col("hour"))).join(
             F.broadcast(open_df.select("site", F.col("ds_hour").alias("_h"))), ["site", "_h"], "left_anti"
         ).drop("_h")
-        kept = kept.checkpoint(eager=True)
-        write_table(open_df, self.open_hours, "overwrite")
-        previous = read_if_present(spark, self.cursor, CURSOR)
-        cursor = cu.rebuild_cursor(kept)
-        if previous is not None:
-            cursor = cursor.unionByName(previous).groupBy("site").agg(F.max("ds_hour").alias("ds_hour"))
-        write_table(cursor.checkpoint(eager=True), self.cursor, "overwrite")
-        return kept
+        return kept.checkpoint(eager=True), open_df
 
 
 def run_stream(

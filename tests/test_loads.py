@@ -107,3 +107,31 @@ def test_execution_marker_text(spark):
     sites = spark.createDataFrame([("MLA",)], "site string")
     row = cu.execution_marker(sites, dt.date(2024, 3, 28)).collect()[0]
     assert (row["ds"], row["last_timestamp_execution"]) == (dt.date(2024, 3, 27), "2024-03-27T23:59:59.999-0400")
+
+
+def test_stream_restart_resumes_without_loss_or_repeats(spark, tiny_dir):
+    """Stream half of the log, stop, add the other half, restart on the same checkpoint."""
+    folder = scratch()
+    src = os.path.join(folder, "log")
+    log = spark.read.parquet(os.path.join(tiny_dir, "ad_events.parquet")).withColumn("_half", F.rand(11) < 0.5)
+    log.where("_half").drop("_half").repartition(2).write.parquet(src)
+    strategies = spark.read.parquet(os.path.join(tiny_dir, "campaigns.parquet"))
+    settings = Settings(as_of=dt.date(2024, 3, 28))
+    from adbeta.operators import attribution as at
+    from adbeta.operators import events as ev
+
+    strat = ev.campaign_strategy(strategies)
+
+    def handler():
+        return streaming.PartitionRefresher(
+            os.path.join(folder, "stream"), streaming.HOURLY_FACTS,
+            lambda p, c, v: at.hourly_performance(p, c, v, strat, settings), settings,
+            withhold_open_hour=True, drop_untimed=False,
+        )
+
+    streaming.run_stream(spark, src, os.path.join(folder, "stream"), handler()).collect()
+    log.where("not _half").drop("_half").repartition(2).write.mode("append").parquet(src)
+    streamed = streaming.run_stream(spark, src, os.path.join(folder, "stream"), handler())
+    everything = spark.read.parquet(src)
+    batch = cu.trim_open_hour(jobs.build_facts(everything, strategies, settings))
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)

@@ -32,14 +32,8 @@ def creative_history(eligible: DataFrame, daily: DataFrame, as_of: dt.date) -> D
     ).select("site", *KEY, "ds", "n_prints", "n_clicks")
 
 
-def recency_window(eligible: DataFrame, daily: DataFrame, settings: Settings) -> DataFrame:
-    """Recent prints and clicks per eligible creative.
-
-    Days in ``[as_of - window_days, as_of)`` are summed when there are at least
-    ``window_days`` such daily rows; otherwise the whole history before
-    ``as_of`` is. The daily rows are reduced to one row per creative before
-    the join, so the join is one-to-one.
-    """
+def _window_sums(eligible: DataFrame, daily: DataFrame, settings: Settings) -> DataFrame:
+    """``eligible`` with window_prints, window_clicks, full_window and rows_used added."""
     as_of = settings.require_as_of()
     since = as_of - dt.timedelta(days=settings.window_days)
     recent = F.col("ds") >= F.lit(since)
@@ -57,9 +51,8 @@ def recency_window(eligible: DataFrame, daily: DataFrame, settings: Settings) ->
     )
     full = F.coalesce(F.col("recent_rows"), F.lit(0)) >= F.lit(settings.window_days)
     zero = F.lit(0).cast("bigint")
-    return eligible.select("site", *KEY).join(per_creative, HISTORY_KEY, "left").select(
-        "site",
-        *KEY,
+    return eligible.join(per_creative, HISTORY_KEY, "left").select(
+        *eligible.columns,
         F.coalesce(F.when(full, F.col("recent_prints")).otherwise(F.col("all_prints")), zero).alias("window_prints"),
         F.coalesce(F.when(full, F.col("recent_clicks")).otherwise(F.col("all_clicks")), zero).alias("window_clicks"),
         full.alias("full_window"),
@@ -67,6 +60,17 @@ def recency_window(eligible: DataFrame, daily: DataFrame, settings: Settings) ->
     )
 
 
+def recency_window(eligible: DataFrame, daily: DataFrame, settings: Settings) -> DataFrame:
+    """Recent prints and clicks per eligible creative.
+
+    Days in ``[as_of - window_days, as_of)`` are summed when there are at least
+    ``window_days`` such daily rows; otherwise the whole history before
+    ``as_of`` is. The daily rows are reduced to one row per creative before
+    the join, so the join is one-to-one.
+    """
+    return _window_sums(eligible.select("site", *KEY), daily, settings)
+
+
 def _is_conversion() -> F.Column:
     return F.coalesce(F.col("strategy") == F.lit(CONVERSION_STRATEGY), F.lit(False))
 
@@ -93,10 +97,14 @@ def conversion_posterior(eligible: DataFrame) -> DataFrame:
 
 
 def creative_posteriors(eligible: DataFrame, daily: DataFrame, settings: Settings) -> DataFrame:
-    """Lifetime columns plus alpha and beta chosen by strategy."""
-    window = recency_window(eligible, daily, settings)
+    """Lifetime columns plus alpha and beta chosen by strategy.
+
+    The daily history is reduced per creative and joined once to the
+    eligible creatives, which carry the lifetime totals themselves.
+    """
+    window = _window_sums(eligible, daily, settings)
     conv = _is_conversion()
-    return eligible.join(window, ["site", *KEY], "left").select(
+    return window.select(
         *LIFETIME_COLUMNS,
         F.when(conv, F.col("n_conversions") + 1)
         .otherwise(F.col("window_clicks") + 1)
@@ -109,39 +117,45 @@ def creative_posteriors(eligible: DataFrame, daily: DataFrame, settings: Setting
     )
 
 
+def _prior_columns(settings: Settings) -> list[F.Column]:
+    d = F.col("n_creatives").cast("double") * F.col("hours").cast("double") * F.lit(float(settings.divider))
+    s = F.when(_is_conversion(), F.col("n_conversions")).otherwise(F.col("n_clicks")).cast("double")
+    return [
+        F.try_divide(s, d) + 1,
+        F.try_divide(F.col("n_prints").cast("double") - s, d) + 1,
+        F.lit(float(settings.epsilon)),
+    ]
+
+
 def line_item_priors(totals: DataFrame, settings: Settings) -> DataFrame:
     """Default prior per line item, pooled and weakened.
 
     With d = n_creatives * hours * divider and s the conversions (conversion
     strategy) or clicks: alpha = s / d + 1, beta = (prints - s) / d + 1.
     """
-    d = F.col("n_creatives").cast("double") * F.col("hours").cast("double") * F.lit(float(settings.divider))
-    s = F.when(_is_conversion(), F.col("n_conversions")).otherwise(F.col("n_clicks")).cast("double")
+    alpha, beta, epsilon = _prior_columns(settings)
     return totals.select(
-        "site",
-        "campaign_id",
-        "line_item_id",
-        "strategy",
-        (F.try_divide(s, d) + 1).alias("alpha"),
-        (F.try_divide(F.col("n_prints").cast("double") - s, d) + 1).alias("beta"),
-        F.lit(float(settings.epsilon)).alias("epsilon"),
+        "site", "campaign_id", "line_item_id", "strategy",
+        alpha.alias("alpha"), beta.alias("beta"), epsilon.alias("epsilon"),
     )
 
 
+def _creative_list(posteriors: DataFrame) -> F.Column:
+    creative = F.struct(
+        F.col("creative_id").cast("bigint").alias("creative_id"),
+        F.col("alpha").alias("alpha"),
+        F.col("beta").alias("beta"),
+    )
+    return F.array_sort(F.collect_list(creative)).alias("creatives")
+
+
 def attach_defaults(posteriors: DataFrame, priors: DataFrame) -> DataFrame:
     """Per line item: its creatives' (id, alpha, beta) sorted by id, plus its prior.
 
     The list holds one entry per eligible creative of one line item, so its
     length follows the catalogue of the line item, not the traffic.
     """
-    creative = F.struct(
-        F.col("creative_id").cast("bigint").alias("creative_id"),
-        F.col("alpha").alias("alpha"),
-        F.col("beta").alias("beta"),
-    )
-    lists = posteriors.groupBy("site", "campaign_id", "line_item_id").agg(
-        F.array_sort(F.collect_list(creative)).alias("creatives")
-    )
+    lists = posteriors.groupBy("site", "campaign_id", "line_item_id").agg(_creative_list(posteriors))
     return lists.join(
         priors.select(
             "site",
@@ -156,6 +170,31 @@ def attach_defaults(posteriors: DataFrame, priors: DataFrame) -> DataFrame:
     )
 
 
+def line_item_defaults(posteriors: DataFrame, settings: Settings) -> DataFrame:
+    """:func:`attach_defaults` in one aggregation.
+
+    Posteriors carry each eligible creative's lifetime totals, so the line
+    item's creative list and the totals behind its prior come from the same
+    grouping, with no second pass and no join.
+    """
+    grouped = posteriors.groupBy("site", "campaign_id", "line_item_id").agg(
+        _creative_list(posteriors),
+        F.count(F.lit(1)).alias("n_creatives"),
+        F.sum("n_prints").alias("n_prints"),
+        F.sum("n_clicks").alias("n_clicks"),
+        F.sum("n_conversions").alias("n_conversions"),
+        F.max("hours").alias("hours"),
+        F.max("strategy").alias("strategy"),
+    )
+    return grouped.select(
+        "site",
+        "campaign_id",
+        "line_item_id",
+        "creatives",
+        *[c.alias(n) for c, n in zip(_prior_columns(settings), ["default_alpha", "default_beta", "epsilon"])],
+    )
+
+
 def bidder_document(with_defaults: DataFrame) -> DataFrame:
     """One row per (site, campaign): its line items sorted by id, each with
     creatives and a default prior, in the bidder's document shape."""

@@ -103,7 +103,7 @@ def line_item_priors(spark: SparkSession, data_dir: str, settings: Settings = d.
 
 def documents_from_facts(facts: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """(attach_defaults rows, bidder_document rows) from any fact table."""
-    with_defaults = est.attach_defaults(posteriors_from_facts(facts, settings), priors_from_facts(facts, settings))
+    with_defaults = est.line_item_defaults(posteriors_from_facts(facts, settings), settings)
     return with_defaults, est.bidder_document(with_defaults)
 
 

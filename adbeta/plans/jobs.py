@@ -180,13 +180,12 @@ def estimate_sites(
 
     eligible = ru.eligible_creatives(ru.creative_lifetime(facts, settings), settings.minimum_prints)
     posteriors = cut_lineage(est.creative_posteriors(eligible, ru.creative_daily(facts, settings), settings))
-    priors = est.line_item_priors(ru.line_item_totals(eligible), settings)
     append_to_log(
         spark, validation_log_rows(posterior_report(spark, posteriors, settings), OUTPUT_PROCESS, settings.as_of), log
     )
 
     served = gate.where("has_traffic").select("site")
-    bidder = cut_lineage(est.bidder_document(est.attach_defaults(posteriors, priors)).join(served, "site", "left_semi"))
+    bidder = cut_lineage(est.bidder_document(est.line_item_defaults(posteriors, settings)).join(served, "site", "left_semi"))
     bodies = doc.document_bodies(bidder, gate, settings.published_name)
     write_documents(bodies, os.path.join(out_folder, "documents"), settings.env, version)
     return bidder

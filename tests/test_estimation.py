@@ -118,3 +118,13 @@ def test_malformed_documents_are_flagged(spark):
     assert flags[8]["ok"]
     promoted = doc.promote(published).collect()
     assert [(r["site"], r["source_artifact_id"], r["env"]) for r in promoted] == [("MLA", 8, "prod")]
+
+
+def test_one_pass_defaults_equal_the_joined_priors(spark, sf_dir):
+    from adbeta.plans import estimation as pe
+    from compare import rows_of
+
+    facts_table = pe.Tables(spark, sf_dir).creative_hours
+    settings = pe.d.SETTINGS
+    joined = est.attach_defaults(posteriors_from_facts(facts_table, settings), priors_from_facts(facts_table, settings))
+    assert rows_of(est.line_item_defaults(posteriors_from_facts(facts_table, settings), settings)) == rows_of(joined)

@@ -61,3 +61,12 @@ def test_pivot_matches_the_series(spark, sf_dir):
     for row in pivot.collect():
         for col in pivot.columns[1:]:
             assert row[col] == series.get((row["ds"], col))
+
+
+def test_command_line_lists_and_runs(capsys, sf_dir):
+    from adbeta.__main__ import main
+    from adbeta.plans.catalog import runnables
+
+    assert "hourly_performance" in runnables() and "lift_report" not in runnables()
+    assert main(["run", "coverage", "--data", sf_dir, "--show", "1"]) == 0
+    assert "campaigns" in capsys.readouterr().out

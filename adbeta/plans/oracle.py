@@ -465,6 +465,23 @@ old AS (SELECT f.* FROM creative_hours f LEFT JOIN cur c ON f.site = c.site
 SELECT * FROM old UNION ALL SELECT * FROM kept""",
 ).replace("\n, newest AS", ",\nnewest AS")
 
+# Streaming attribution: both sides need an instant, and a click may precede
+# its print by at most 300 seconds.
+_BLOCKS["banded"] = """
+attributed AS (
+  SELECT p.id, p.ds, p.hour, p.site, p.print_id, p.campaign_id, p.line_item_id, p.creative_id,
+    c.click_id, CAST(CASE WHEN c.print_id IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS target
+  FROM (SELECT * FROM vp WHERE ts IS NOT NULL) p
+  LEFT JOIN (SELECT * FROM vc WHERE ts IS NOT NULL) c
+    ON p.print_id = c.print_id AND p.site = c.site
+   AND (p.user_id = c.user_id OR c.user_id IS NULL)
+   AND epoch_us(c.ts) - epoch_us(p.ts) < 86401000000
+   AND epoch_us(c.ts) - epoch_us(p.ts) >= -300000000)"""
+BANDED_ATTRIBUTION = _sql([*_EVENTS, "vp", "vc", "banded"], "SELECT * FROM attributed")
+BANDED_CLOSED_HOURS = _sql(
+    [*_EVENTS, "vp", "vc", "banded", "deduped", "hourly"], _BACKFILL_TRIM.format(src="hourly")
+).replace("\n, newest AS", ",\nnewest AS")
+
 ORACLE_SQL: dict[str, str] = {
     "scan_events": SCANNED_EVENTS,
     "parse_events": PARSED_EVENTS,
@@ -528,4 +545,6 @@ ORACLE_SQL: dict[str, str] = {
     "click_fact_backfill": CLICK_FACT_BACKFILL,
     "stream_incremental_load": HOURLY_FACT_BACKFILL,
     "hourly_fact_incremental": HOURLY_FACT_INCREMENTAL,
+    "stream_attribute_clicks": BANDED_ATTRIBUTION,
+    "stream_hourly_counts": BANDED_CLOSED_HOURS,
 }

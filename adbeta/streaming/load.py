@@ -3,8 +3,9 @@
 The log is read with ``readStream`` under its declared schema and processed
 with ``foreachBatch``. Each micro-batch
 
-1. lands its raw rows in a landing table partitioned by (ds, site, batch);
-   a replayed batch overwrites its own partitions, so replays never double;
+1. parses its rows once and lands the typed prints, clicks and conversions
+   in landing tables partitioned by (ds, site, batch); a replayed batch
+   overwrites its own partitions, so replays never double;
 2. finds the (ds, site) partitions whose result can change: those holding
    the batch's prints or conversions, those holding earlier prints that the
    batch's clicks refer to, and those holding each site's withheld open hour;
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adbeta.config import CLICK_EVENT, CONVERSION_PATH, PRINT_EVENT, Settings
+from adbeta.config import Settings
 from adbeta.operators import attribution as at
 from adbeta.operators import cursor as cu
 from adbeta.operators import events as ev
@@ -43,6 +44,42 @@ from adbeta.sources.tables import Tables, table_path
 BATCH = "_batch"
 PARTS = ["ds", "site"]
 
+# Typed rows landed by the streaming loads.
+PRINTS = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("ds", T.DateType()),
+        T.StructField("site", T.StringType()),
+        T.StructField("print_id", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("campaign_id", T.LongType()),
+        T.StructField("line_item_id", T.LongType()),
+        T.StructField("creative_id", T.LongType()),
+    ]
+)
+CLICKS = T.StructType(
+    [
+        T.StructField("ds", T.DateType()),
+        T.StructField("site", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("print_id", T.StringType()),
+        T.StructField("click_id", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+    ]
+)
+CONVERSIONS = T.StructType(
+    [
+        T.StructField("ds", T.DateType()),
+        T.StructField("hour", T.StringType()),
+        T.StructField("site", T.StringType()),
+        T.StructField("campaign_id", T.LongType()),
+        T.StructField("line_item_id", T.LongType()),
+        T.StructField("creative_id", T.LongType()),
+        T.StructField("order_id", T.StringType()),
+    ]
+)
+
 ATTRIBUTED = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -95,13 +132,21 @@ class PartitionRefresher:
         self.withhold = withhold_open_hour
         self.drop_untimed = drop_untimed
 
-    def _prints(self, events: DataFrame) -> DataFrame:
-        prints = ev.valid_prints(events, self.settings)
-        return prints.where(F.col("ts").isNotNull()) if self.drop_untimed else prints
+    def _land(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        """Appends typed rows of one kind; a replayed batch overwrites its own partitions."""
+        (
+            rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+            .repartition(*PARTS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*PARTS, BATCH)
+            .parquet(os.path.join(self.landing, kind))
+        )
 
-    def _clicks(self, events: DataFrame) -> DataFrame:
-        clicks = ev.valid_clicks(events, self.settings)
-        return clicks.where(F.col("ts").isNotNull()) if self.drop_untimed else clicks
+    def _landed(self, spark: SparkSession, kind: str, schema: T.StructType) -> DataFrame:
+        full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
+        table = read_if_present(spark, os.path.join(self.landing, kind), full)
+        return (table if table is not None else spark.createDataFrame([], full)).select(*schema.fieldNames())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -112,37 +157,35 @@ class PartitionRefresher:
             batch.unpersist()
 
     def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            .repartition(*PARTS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTS, BATCH)
-            .parquet(self.landing)
-        )
-        landed = spark.read.schema(
-            T.StructType(AD_EVENTS.fields + [T.StructField(BATCH, T.LongType())])
-        ).parquet(self.landing).select(*AD_EVENTS.fieldNames())
-
-        touched_rows = (
-            batch.where((F.col("event") == PRINT_EVENT) | (F.col("path") == CONVERSION_PATH)).select(*PARTS).distinct()
-        )
-        clicked_ids = self._clicks(batch.where(F.col("event") == CLICK_EVENT)).select("print_id").distinct()
-        earlier = self._prints(landed).join(clicked_ids, "print_id", "left_semi").select(*PARTS).distinct()
-        touched = {(r["ds"], r["site"]) for r in touched_rows.unionByName(earlier).distinct().collect()}
+        # Rows are parsed once, when they arrive, and landed typed; later
+        # batches look them up by partition or print id without re-parsing.
+        prints_now = ev.valid_prints(batch, self.settings)
+        clicks_now = ev.valid_clicks(batch, self.settings)
+        if self.drop_untimed:
+            prints_now = prints_now.where(F.col("ts").isNotNull())
+            clicks_now = clicks_now.where(F.col("ts").isNotNull())
+        conversions_now = ev.conversion_events(batch, self.settings)
+        self._land(prints_now, "prints", batch_id)
+        self._land(clicks_now, "clicks", batch_id)
+        self._land(conversions_now, "conversions", batch_id)
+        prints_all = self._landed(spark, "prints", PRINTS)
+        clicks_all = self._landed(spark, "clicks", CLICKS)
+        conversions_all = self._landed(spark, "conversions", CONVERSIONS)
+
+        clicked_ids = clicks_now.select("print_id").distinct()
+        earlier = prints_all.join(clicked_ids, "print_id", "left_semi").select(*PARTS)
+        touched_rows = prints_now.select(*PARTS).unionByName(conversions_now.select(*PARTS)).unionByName(earlier)
+        touched = {(r["ds"], r["site"]) for r in touched_rows.distinct().collect()}
         previous_open = self._read_open_hours(spark)
         touched |= {(dt.date.fromisoformat(h[:10]), s) for s, h in previous_open.items()}
         if not touched:
             return
 
+        # One row per touched (ds, site) partition; also drives partition pruning.
         parts = F.broadcast(spark.createDataFrame(sorted(touched), "ds date, site string"))
-        earliest = min(t[0] for t in touched)
-        in_parts = landed.where(F.col("ds") >= F.lit(earliest)).join(parts, PARTS, "left_semi")
-        prints = self._prints(in_parts)
-        clicks = self._clicks(landed.where(F.col("event") == CLICK_EVENT)).join(
-            prints.select("print_id").distinct(), "print_id", "left_semi"
-        )
-        conversions = ev.conversion_events(in_parts, self.settings)
+        prints = prints_all.join(parts, PARTS, "left_semi")
+        clicks = clicks_all.join(prints.select("print_id").distinct(), "print_id", "left_semi")
+        conversions = conversions_all.join(parts, PARTS, "left_semi")
         rows = self.compute(prints, clicks, conversions).select(*self.schema.fieldNames())
         rows = rows.checkpoint(eager=True)
 

@@ -75,9 +75,11 @@ REPORTS = {
     "hourly_fact_incremental": jobs.hourly_fact_incremental,
     "click_fact_backfill": jobs.click_fact_backfill,
     "stream_incremental_load": streaming.stream_incremental_load,
+    "stream_attribute_clicks": streaming.stream_attribute_clicks,
+    "stream_hourly_counts": streaming.stream_hourly_counts,
 }
 
-SLOW = {"stream_incremental_load", "hourly_fact_backfill", "click_fact_backfill", "delete_fact_rows"}
+SLOW = {"stream_incremental_load", "stream_attribute_clicks", "stream_hourly_counts", "hourly_fact_backfill", "click_fact_backfill", "delete_fact_rows"}
 
 
 def test_every_sql_has_a_report():

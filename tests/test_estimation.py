@@ -14,7 +14,10 @@ from adbeta.operators import rollups as ru
 from adbeta.plans.estimation import posteriors_from_facts, priors_from_facts
 from builders import fact, facts
 
-JAN = lambda day: dt.date(2024, 1, day)
+def JAN(day: int) -> dt.date:
+    return dt.date(2024, 1, day)
+
+
 S = Settings(as_of=JAN(10))
 
 

@@ -125,7 +125,8 @@ def _row_rule_columns(rule: Rule) -> tuple[Column, Column]:
 
 
 def rule_report(df: DataFrame, rules: Sequence[Rule], group: str = "site", groups: DataFrame | None = None) -> DataFrame:
-    """One row per (group, rule): success, element, missing and unexpected counts.
+    """One row per (group, rule): success, element, missing and unexpected counts,
+    their percents and a bounded sample (least and greatest) of offending values.
 
     ``groups`` (one row per group value) makes every group appear, with rules
     over zero rows passing; without it only groups present in ``df`` appear.
@@ -138,6 +139,10 @@ def rule_report(df: DataFrame, rules: Sequence[Rule], group: str = "site", group
         missing, unexpected = _row_rule_columns(rule)
         aggs.append(F.count_if(missing).alias(f"_m{i}"))
         aggs.append(F.count_if(unexpected).alias(f"_u{i}"))
+        # A bounded sample of offending values: the least and greatest.
+        offending = F.when(unexpected, F.col(rule.columns[0]).cast("string"))
+        aggs.append(F.min(offending).alias(f"_lo{i}"))
+        aggs.append(F.max(offending).alias(f"_hi{i}"))
     stats = df.groupBy(group).agg(*aggs)
     for i, rule in enumerate(rules):
         if rule.kind != "unique":
@@ -160,15 +165,22 @@ def rule_report(df: DataFrame, rules: Sequence[Rule], group: str = "site", group
     entries = []
     for i, rule in enumerate(rules):
         elements = F.coalesce(F.col("_elements"), zero)
+        no_sample = F.array().cast("array<string>")
         if rule.kind == "type":
             ok = _type_ok(schema, rule.columns[0], rule.args["type_"])
-            missing, unexpected, success = zero, zero, F.lit(ok)
+            missing, unexpected, success, sample = zero, zero, F.lit(ok), no_sample
         elif rule.kind == "exists":
             missing, unexpected, success = zero, zero, F.lit(rule.columns[0] in schema.fieldNames())
+            sample = no_sample
         else:
             missing = F.coalesce(F.col(f"_m{i}"), zero)
             unexpected = F.coalesce(F.col(f"_u{i}"), zero)
             success = unexpected == 0
+            sample = (
+                no_sample
+                if rule.kind == "unique"
+                else F.array_distinct(F.filter(F.array(F.col(f"_lo{i}"), F.col(f"_hi{i}")), lambda x: x.isNotNull()))
+            )
         checked = elements - missing
         entries.append(
             F.struct(
@@ -181,6 +193,9 @@ def rule_report(df: DataFrame, rules: Sequence[Rule], group: str = "site", group
                 missing.alias("missing_count"),
                 unexpected.alias("unexpected_count"),
                 F.try_divide(F.lit(100.0) * unexpected, checked.cast("double")).alias("unexpected_percent"),
+                F.try_divide(F.lit(100.0) * missing, elements.cast("double")).alias("missing_percent"),
+                F.try_divide(F.lit(100.0) * unexpected, elements.cast("double")).alias("unexpected_percent_total"),
+                sample.alias("unexpected_sample"),
             )
         )
     return stats.select(group, F.inline(F.array(*entries)))

@@ -76,3 +76,11 @@ def test_fact_key_uniqueness(spark):
     rows = [fact(D, "01", 10, 1), fact(D, "01", 10, 1), fact(D, "02", 10, 1), fact(D, "02", 4, 1), fact(D, "03", 1, 0)]
     out = {r["hour"]: (r["n_rows"], r["identical"], r["total_prints"]) for r in qa.fact_key_uniqueness(facts(spark, rows)).collect()}
     assert out == {"01": (2, True, 20), "02": (2, False, 14)}
+
+
+def test_report_samples_offending_values(spark):
+    df = facts(spark, [fact(D, "24", 5, 1), fact(D, "30", 5, 1), fact(D, "02", 5, 1), fact(D, "40", 5, 1)])
+    df = df.withColumn("int_hour", qa.F.col("hour").try_cast("bigint"))
+    row = {r["rule"]: r for r in qa.rule_report(df, qa.hourly_fact_suite()).collect()}["int_hour_0_23"]
+    assert row["unexpected_count"] == 3 and sorted(row["unexpected_sample"]) == ["24", "40"]
+    assert row["unexpected_percent_total"] == 75.0 and row["missing_percent"] == 0.0

@@ -98,6 +98,10 @@ def _type_ok(schema: T.StructType, column: str, type_name: str) -> bool:
     return dtype.simpleString() == type_name
 
 
+def _is_numeric(schema: T.StructType, column: str) -> bool:
+    return column in schema.fieldNames() and isinstance(schema[column].dataType, T.NumericType)
+
+
 def _row_rule_columns(rule: Rule) -> tuple[Column, Column]:
     """(missing, unexpected) row predicates of a row-level rule."""
     cols = [F.col(c) for c in rule.columns]
@@ -139,10 +143,13 @@ def rule_report(df: DataFrame, rules: Sequence[Rule], group: str = "site", group
         missing, unexpected = _row_rule_columns(rule)
         aggs.append(F.count_if(missing).alias(f"_m{i}"))
         aggs.append(F.count_if(unexpected).alias(f"_u{i}"))
-        # A bounded sample of offending values: the least and greatest.
-        offending = F.when(unexpected, F.col(rule.columns[0]).cast("string"))
-        aggs.append(F.min(offending).alias(f"_lo{i}"))
-        aggs.append(F.max(offending).alias(f"_hi{i}"))
+        # A bounded sample of offending values: the least and greatest. Only
+        # numeric columns are sampled, which keeps the aggregation buffer
+        # fixed-width and so hash-based.
+        if _is_numeric(schema, rule.columns[0]):
+            offending = F.when(unexpected, F.col(rule.columns[0]))
+            aggs.append(F.min(offending).alias(f"_lo{i}"))
+            aggs.append(F.max(offending).alias(f"_hi{i}"))
     stats = df.groupBy(group).agg(*aggs)
     for i, rule in enumerate(rules):
         if rule.kind != "unique":
@@ -177,9 +184,14 @@ def rule_report(df: DataFrame, rules: Sequence[Rule], group: str = "site", group
             unexpected = F.coalesce(F.col(f"_u{i}"), zero)
             success = unexpected == 0
             sample = (
-                no_sample
-                if rule.kind == "unique"
-                else F.array_distinct(F.filter(F.array(F.col(f"_lo{i}"), F.col(f"_hi{i}")), lambda x: x.isNotNull()))
+                F.array_distinct(
+                    F.filter(
+                        F.array(F.col(f"_lo{i}").cast("string"), F.col(f"_hi{i}").cast("string")),
+                        lambda x: x.isNotNull(),
+                    )
+                )
+                if rule.kind != "unique" and _is_numeric(schema, rule.columns[0])
+                else no_sample
             )
         checked = elements - missing
         entries.append(

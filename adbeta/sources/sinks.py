@@ -21,14 +21,14 @@ FACT_PARTITIONS = ["ds", "site"]
 
 
 def _clustered(df: DataFrame) -> DataFrame:
-    """Rows hash-clustered by (ds, site) over the session's shuffle width.
+    """Rows clustered by (ds, site) for a partitioned write.
 
-    Each table partition is then written by one task (one file), while all
-    write tasks run in parallel; an explicit width keeps adaptive execution
-    from folding the write into a few serial tasks.
+    The rebalance hint lets adaptive execution split a (ds, site) partition
+    that holds a large share of the rows over several write tasks (a hot
+    site stays parallel) and merge small ones, so files come out near the
+    advisory size instead of one per task and partition.
     """
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(width, *FACT_PARTITIONS)
+    return df.hint("rebalance", *FACT_PARTITIONS)
 
 
 def create_fact_table(facts: DataFrame, dest: str, schema: T.StructType = HOURLY_FACTS) -> None:

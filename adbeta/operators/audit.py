@@ -56,14 +56,20 @@ def recompute_hourly_counts(prints: DataFrame, clicks: DataFrame, settings: Sett
 
 
 def reconcile_counts(recount: DataFrame, stored: DataFrame) -> DataFrame:
-    """Full outer match on the audit key; one-sided rows are labelled."""
+    """Full outer match on the audit key; one-sided rows are labelled.
+
+    Stored copies of one row are first collapsed to a row with a copy count
+    (a partial aggregate, so repeated rows are combined before the shuffle)
+    and expanded again after the join; a stored key repeated many times
+    therefore costs one row per map task in the shuffle, not one per copy.
+    """
     r = recount.withColumn("_r", F.lit(True)).alias("r")
-    s = stored.select(
-        *AUDIT_KEY,
-        F.col("n_clicks").alias("artifact_n_clicks"),
-        F.col("n_prints").alias("artifact_n_prints"),
-        F.lit(True).alias("_s"),
-    ).alias("s")
+    s = (
+        stored.groupBy(*AUDIT_KEY, F.col("n_clicks").alias("artifact_n_clicks"), F.col("n_prints").alias("artifact_n_prints"))
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_s", F.lit(True))
+        .alias("s")
+    )
     cond = None
     for k in AUDIT_KEY:
         c = F.col(f"r.{k}") == F.col(f"s.{k}")
@@ -74,6 +80,7 @@ def reconcile_counts(recount: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.col("_r").isNotNull(), F.lit("recount"))
         .otherwise(F.lit("stored"))
     )
+    copies = F.coalesce(F.col("_copies"), F.lit(1))
     return joined.select(
         *[F.when(F.col("_r").isNotNull(), F.col(f"r.{k}")).otherwise(F.col(f"s.{k}")).alias(k) for k in AUDIT_KEY],
         F.col("r.n_clicks").alias("n_clicks"),
@@ -81,7 +88,8 @@ def reconcile_counts(recount: DataFrame, stored: DataFrame) -> DataFrame:
         "artifact_n_clicks",
         "artifact_n_prints",
         side.alias("side"),
-    )
+        F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("_copy"),
+    ).drop("_copy")
 
 
 COMPLETE_COLUMNS = [*AUDIT_KEY, "n_clicks", "n_prints", "artifact_n_clicks", "artifact_n_prints"]

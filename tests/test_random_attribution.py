@@ -60,3 +60,36 @@ def test_hourly_counts_match_brute_force(spark, seed, lower):
     got = {(r["ds"], r["hour"], r["site"]): (r["n_prints"], r["n_clicks"]) for r in hourly.collect()}
     # Rows sharing an event id collapse exactly when id, day, hour, site and target agree.
     assert got == brute_force(prints, clicks, 86_400, lower)
+
+
+def test_audit_recount_matches_brute_force(spark):
+    from adbeta.operators import audit as au
+
+    rng = random.Random(9)
+    ids = [f"x{i}" for i in range(15)]
+    users = ["u1", "u2", None]
+    prints, clicks, rows = [], [], []
+    for i in range(80):
+        p = (rng.choice(ids), rng.choice(users), BASE + dt.timedelta(seconds=rng.randrange(2 * 86_400)))
+        prints.append(p)
+        rows.append(print_row(f"p{i}", p[0], user=p[1], t=p[2], source=rng.choice(["DSP", "PADS"])))
+    for i in range(120):
+        c = (rng.choice(ids), rng.choice(users), BASE + dt.timedelta(seconds=rng.randrange(3 * 86_400) - 86_400))
+        for _ in range(rng.choice([1, 1, 2])):
+            clicks.append(c)
+            rows.append(click_row(f"c{i}", c[0], user=c[1], t=c[2]))
+    log = events(spark, rows)
+    parsed = ev.parse_events(log)
+    out = au.recompute_hourly_counts(
+        parsed.where("event = 'display_prints'"), parsed.where("event = 'display_clicks'"), Settings()
+    )
+    got = sum(r["n_prints"] for r in out.collect()), sum(r["n_clicks"] for r in out.collect())
+    n_prints = n_clicks = 0
+    for print_id, user, t in prints:
+        m = sum(
+            1 for c_id, c_user, ct in clicks
+            if c_id == print_id and (c_user is None or c_user == user) and int((ct - t).total_seconds()) <= 86_400
+        )
+        n_clicks += m
+        n_prints += max(m, 1)
+    assert got == (n_prints, n_clicks)

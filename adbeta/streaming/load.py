@@ -173,7 +173,9 @@ class PartitionRefresher:
         conversions_all = self._landed(spark, "conversions", CONVERSIONS)
 
         clicked_ids = clicks_now.select("print_id").distinct()
-        earlier = prints_all.join(clicked_ids, "print_id", "left_semi").select(*PARTS)
+        band = self._band(clicks_now)
+        earlier_prints = prints_all if band is None else prints_all.where(self._prints_near(band))
+        earlier = earlier_prints.join(clicked_ids, "print_id", "left_semi").select(*PARTS)
         touched_rows = prints_now.select(*PARTS).unionByName(conversions_now.select(*PARTS)).unionByName(earlier)
         touched = {(r["ds"], r["site"]) for r in touched_rows.distinct().collect()}
         previous_open = self._read_open_hours(spark)
@@ -184,7 +186,9 @@ class PartitionRefresher:
         # One row per touched (ds, site) partition; also drives partition pruning.
         parts = F.broadcast(spark.createDataFrame(sorted(touched), "ds date, site string"))
         prints = prints_all.join(parts, PARTS, "left_semi")
-        clicks = clicks_all.join(prints.select("print_id").distinct(), "print_id", "left_semi")
+        span = self._band(prints)
+        near = clicks_all if span is None else clicks_all.where(self._clicks_near(span))
+        clicks = near.join(prints.select("print_id").distinct(), "print_id", "left_semi")
         conversions = conversions_all.join(parts, PARTS, "left_semi")
         rows = self.compute(prints, clicks, conversions).select(*self.schema.fieldNames())
         rows = rows.checkpoint(eager=True)
@@ -203,6 +207,31 @@ class PartitionRefresher:
         write_table(cursor.checkpoint(eager=True), self.cursor, "overwrite")
         write_table(open_now, self.open_hours, "overwrite")
 
+    # Time bounds of the lookups. A click can be credited to a print at most
+    # ``click_window`` seconds earlier, and, with a lower bound, at most that
+    # many seconds later; rows without an instant never match. The bounds are
+    # plain comparisons on the landed instant, so Parquet statistics skip the
+    # row groups of older batches.
+
+    @staticmethod
+    def _band(rows: DataFrame):
+        row = rows.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        return None if row is None or row["lo"] is None else (row["lo"], row["hi"])
+
+    def _prints_near(self, click_band) -> F.Column:
+        lo, hi = click_band
+        cond = F.col("ts") >= F.lit(lo - dt.timedelta(seconds=self.settings.click_window + 1))
+        if self.settings.click_lower_bound is not None:
+            cond = cond & (F.col("ts") <= F.lit(hi + dt.timedelta(seconds=self.settings.click_lower_bound)))
+        return cond
+
+    def _clicks_near(self, print_band) -> F.Column:
+        lo, hi = print_band
+        cond = F.col("ts") <= F.lit(hi + dt.timedelta(seconds=self.settings.click_window + 1))
+        if self.settings.click_lower_bound is not None:
+            cond = cond & (F.col("ts") >= F.lit(lo - dt.timedelta(seconds=self.settings.click_lower_bound)))
+        return cond
+
     def _read_open_hours(self, spark: SparkSession) -> dict[str, str]:
         table = read_if_present(spark, self.open_hours, CURSOR)
         return {} if table is None else {r["site"]: r["ds_hour"] for r in table.collect()}

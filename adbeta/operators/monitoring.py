@@ -177,3 +177,42 @@ def multi_creative_coverage(daily_ctr: DataFrame) -> DataFrame:
         F.count_distinct("line_item_id").alias("line_items"),
         F.sum("n_prints").alias("n_prints"),
     )
+
+
+def lift_summary_by_site(lift: DataFrame) -> DataFrame:
+    """:func:`lift_summary` per site."""
+    return lift.groupBy("site").agg(
+        F.sum("additional_clicks").alias("total_additional_clicks"),
+        F.sum("avg_ctr_by_creative_x_n_prints").alias("baseline_clicks"),
+    ).withColumn("relative_lift", F.try_divide(F.col("total_additional_clicks"), F.col("baseline_clicks")))
+
+
+def fact_drift(recomputed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Hourly facts recomputed from the log beside the stored ones, per hour key.
+
+    Stored rows of one key are summed first (the table may hold a key twice),
+    so the full outer match meets at most one row per key on each side.
+    ``side`` is 'both', 'recomputed' or 'stored'; the deltas are recomputed
+    minus stored, null when a side is missing.
+    """
+    keys = ["ds", "hour", "site", *KEY]
+    counts = ["n_prints", "n_clicks", "n_conversions"]
+    s = stored.groupBy(*keys).agg(*[F.sum(c).alias(f"stored_{c}") for c in counts]).withColumn("_s", F.lit(True)).alias("s")
+    r = recomputed.select(*keys, *counts).withColumn("_r", F.lit(True)).alias("r")
+    cond = None
+    for k in keys:
+        c = F.col(f"r.{k}") == F.col(f"s.{k}")
+        cond = c if cond is None else cond & c
+    joined = r.join(s, cond, "full")
+    side = (
+        F.when(F.col("_r").isNotNull() & F.col("_s").isNotNull(), F.lit("both"))
+        .when(F.col("_r").isNotNull(), F.lit("recomputed"))
+        .otherwise(F.lit("stored"))
+    )
+    return joined.select(
+        *[F.when(F.col("_r").isNotNull(), F.col(f"r.{k}")).otherwise(F.col(f"s.{k}")).alias(k) for k in keys],
+        *[F.col(f"r.{c}").alias(c) for c in counts],
+        *[F.col(f"stored_{c}") for c in counts],
+        *[(F.col(f"r.{c}") - F.col(f"stored_{c}")).alias(f"delta_{c}") for c in counts],
+        side.alias("side"),
+    )

@@ -88,3 +88,16 @@ def pivot_by_creative(
 ) -> DataFrame:
     """Day x creative matrix of one line item's daily prints (or ``value``)."""
     return mo.pivot_by_creative(creative_ctr_series(spark, data_dir, campaign_id, line_item_id, start), value)
+
+
+def lift_summary_by_site(spark, data_dir, start=d.LIFT_START, end=d.LIFT_END, min_prints=d.LIFT_MIN_PRINTS) -> DataFrame:
+    """Additional clicks and relative lift per site."""
+    return mo.lift_summary_by_site(creative_set_lift(spark, data_dir, start, end, min_prints))
+
+
+def fact_drift(spark, data_dir, start: dt.date = d.BACKFILL_START) -> DataFrame:
+    """Stored hourly facts against facts recomputed from the log, per hour key."""
+    from adbeta.plans.facts import hourly_performance
+
+    stored = _facts(spark, data_dir).where(mo.F.col("ds") >= mo.F.lit(start))
+    return mo.fact_drift(hourly_performance(spark, data_dir, start=start), stored)

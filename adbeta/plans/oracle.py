@@ -389,6 +389,14 @@ LIFT_SUMMARY = _sql(
   sum(additional_clicks) / nullif(sum(avg_ctr_by_creative_x_n_prints), 0) AS relative_lift FROM lift""",
     start="2024-03-02",
 )
+LIFT_SUMMARY_BY_SITE = _sql(
+    _LIFT,
+    """SELECT site, sum(additional_clicks) AS total_additional_clicks,
+  sum(avg_ctr_by_creative_x_n_prints) AS baseline_clicks,
+  sum(additional_clicks) / nullif(sum(avg_ctr_by_creative_x_n_prints), 0) AS relative_lift
+FROM lift GROUP BY site""",
+    start="2024-03-02",
+)
 RANKED_LIFT = _sql(
     _LIFT,
     """SELECT *, CAST(rank() OVER (ORDER BY relative_increment DESC NULLS LAST) AS INTEGER) AS rank FROM lift""",
@@ -527,6 +535,7 @@ ORACLE_SQL: dict[str, str] = {
     "line_item_daily_ctr": LINE_ITEM_DAILY_CTR,
     "creative_set_lift": CREATIVE_SET_LIFT,
     "lift_summary": LIFT_SUMMARY,
+    "lift_summary_by_site": LIFT_SUMMARY_BY_SITE,
     "rank_by_lift": RANKED_LIFT,
     "lift_monitor_report": RANKED_LIFT,
     "creative_ctr_series": CREATIVE_CTR_SERIES,

@@ -57,6 +57,7 @@ REPORTS = {
     "line_item_daily_ctr": monitoring.line_item_daily_ctr,
     "creative_set_lift": monitoring.creative_set_lift,
     "lift_summary": monitoring.lift_summary,
+    "lift_summary_by_site": monitoring.lift_summary_by_site,
     "rank_by_lift": monitoring.rank_by_lift,
     "lift_monitor_report": monitoring.lift_monitor_report,
     "creative_ctr_series": monitoring.creative_ctr_series,

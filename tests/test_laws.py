@@ -35,3 +35,17 @@ def test_shares_of_a_day_sum_to_one(spark, sf_dir):
     share = monitoring.print_share(spark, sf_dir)
     sums = share.groupBy("ds").agg(F.sum("share").alias("s")).where(F.col("s").isNotNull()).collect()
     assert sums and all(abs(r["s"] - 1.0) < 1e-9 for r in sums)
+
+
+def test_lift_by_site_adds_up(spark, sf_dir):
+    total = monitoring.lift_summary(spark, sf_dir).collect()[0]
+    per_site = monitoring.lift_summary_by_site(spark, sf_dir).collect()
+    assert abs(sum(r["total_additional_clicks"] or 0 for r in per_site) - (total["total_additional_clicks"] or 0)) < 1e-6
+
+
+def test_fact_drift_sides_cover_both_tables(spark, sf_dir):
+    drift = monitoring.fact_drift(spark, sf_dir)
+    recomputed = facts.hourly_performance(spark, sf_dir, start=monitoring.d.BACKFILL_START).count()
+    assert drift.where("side <> 'stored'").count() == recomputed
+    both = drift.where("side = 'both'").where(F.col("delta_n_prints").isNull())
+    assert both.count() == 0

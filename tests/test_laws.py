@@ -49,3 +49,12 @@ def test_fact_drift_sides_cover_both_tables(spark, sf_dir):
     assert drift.where("side <> 'stored'").count() == recomputed
     both = drift.where("side = 'both'").where(F.col("delta_n_prints").isNull())
     assert both.count() == 0
+
+
+def test_daily_job_publishes_the_bidder_document_of_served_sites(spark, sf_dir):
+    from adbeta.plans import jobs
+
+    served = {r["site"] for r in facts.recent_print_count(spark, sf_dir).collect() if r["has_traffic"]}
+    expected = sorted((r["site"], r["campaign_id"], str(r["line_items"])) for r in estimation.bidder_document(spark, sf_dir).collect() if r["site"] in served)
+    got = sorted((r["site"], r["campaign_id"], str(r["line_items"])) for r in jobs.site_beta_estimation(spark, sf_dir).collect())
+    assert got == expected and got

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,18 +175,40 @@ def estimate_sites(
     stop the job. Returns the bidder document rows of sites with traffic.
     """
     since = settings.require_as_of() - dt.timedelta(days=settings.lookback_days)
-    gate = cut_lineage(print_gate(spark, scan_events(events, settings.sites, since), settings))
     log = os.path.join(out_folder, "validation_log")
-    append_to_log(spark, validation_log_rows(fact_report(spark, facts, settings), INPUT_PROCESS, settings.as_of), log)
-
     eligible = ru.eligible_creatives(ru.creative_lifetime(facts, settings), settings.minimum_prints)
-    posteriors = cut_lineage(est.creative_posteriors(eligible, ru.creative_daily(facts, settings), settings))
-    append_to_log(
-        spark, validation_log_rows(posterior_report(spark, posteriors, settings), OUTPUT_PROCESS, settings.as_of), log
-    )
+
+    def input_check() -> None:
+        report = fact_report(spark, facts, settings)
+        append_to_log(spark, validation_log_rows(report, INPUT_PROCESS, settings.as_of), log)
+
+    # The gate, the input check and the estimation do not depend on each
+    # other; submitting them together lets the scheduler overlap their stages.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        gate_job = pool.submit(lambda: cut_lineage(print_gate(spark, scan_events(events, settings.sites, since), settings)))
+        check_job = pool.submit(input_check)
+        post_job = pool.submit(
+            lambda: cut_lineage(est.creative_posteriors(eligible, ru.creative_daily(facts, settings), settings))
+        )
+        gate, posteriors = gate_job.result(), post_job.result()
+        check_job.result()
 
     served = gate.where("has_traffic").select("site")
-    bidder = cut_lineage(est.bidder_document(est.line_item_defaults(posteriors, settings)).join(served, "site", "left_semi"))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        output_check = pool.submit(
+            lambda: append_to_log(
+                spark,
+                validation_log_rows(posterior_report(spark, posteriors, settings), OUTPUT_PROCESS, settings.as_of),
+                log,
+            )
+        )
+        bidder_job = pool.submit(
+            lambda: cut_lineage(
+                est.bidder_document(est.line_item_defaults(posteriors, settings)).join(served, "site", "left_semi")
+            )
+        )
+        bidder = bidder_job.result()
+        output_check.result()
     bodies = doc.document_bodies(bidder, gate, settings.published_name)
     write_documents(bodies, os.path.join(out_folder, "documents"), settings.env, version)
     return bidder

@@ -217,6 +217,7 @@ def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
                     reach = max(reach, span["end"])
                 yield *row[:at], "".join([*parts, text[reach:]]) if parts else text, *row[at + 1 :]
 
-    joined = docs.join(spans, F.col(id_column) == F.col("_id"), "left").select(*(docs[c] for c in names), "spans")
+    joined = docs.join(spans, docs[id_column] == spans["_id"], "left").select(*(docs[c] for c in names), spans["spans"])
+    joined = joined.toDF(*(f"_{i}" for i in range(len(names) + 1)))  # names may clash
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return map_rows(joined, schema, rows)

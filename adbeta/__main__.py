@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", help="write the result here as Parquet (replacing it)")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
+    run.add_argument("--keep", help="folder where a job keeps its tables from one run to the next")
     run.add_argument("--as-of", help="run date, YYYY-MM-DD")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
@@ -42,6 +43,10 @@ def main(argv: list[str] | None = None) -> int:
     params = {}
     if args.as_of and "settings" in inspect.signature(fn).parameters:
         params["settings"] = defaults.SETTINGS.with_(as_of=as_date(args.as_of))
+    if args.keep:
+        if "folder" not in inspect.signature(fn).parameters:
+            parser.error(f"{args.name} keeps no tables")
+        params["folder"] = args.keep
     spark = build_session(args.master, f"adbeta-{args.name}")
     result = fn(spark, args.data, **params)
     if args.out:

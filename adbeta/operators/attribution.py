@@ -12,9 +12,10 @@ Two formulations are offered:
 * :func:`flag_clicked_prints` answers only "was this print clicked?". With no
   lower bound only the earliest click per (print id, site, user) can decide
   that, so clicks are first reduced to that minimum (a partial aggregate that
-  collapses repeated clicks map-side) and each print is joined, on print id
-  and site, to those summaries only. The hourly facts use this form, so no
-  print x click pairs are ever built and prints are shuffled once.
+  collapses repeated clicks map-side). A print meets at most two of these
+  summaries, each through an equi-join: its own user's, and that of unknown
+  users. The hourly facts use this form, so no print x click pairs are built
+  however many users share a print id.
 """
 
 from __future__ import annotations
@@ -31,10 +32,10 @@ HOUR_KEY = ["ds", "hour", "site", *KEY]
 
 def attribute_clicks(prints: DataFrame, clicks: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Left join of valid prints to valid clicks; one row per match, else target 0."""
-    p = prints.alias("p")
+    p = prints.withColumn("_print", _spread_key()).alias("p")
     c = clicks.select("print_id", "site", "user_id", "click_id", "ts").alias("c")
     cond = (
-        (F.col("p.print_id") == F.col("c.print_id"))
+        (F.col("p._print") == F.col("c.print_id"))
         & (F.col("p.site") == F.col("c.site"))
         & ((F.col("p.user_id") == F.col("c.user_id")) | F.col("c.user_id").isNull())
         & within_click_window(F.col("p.ts"), F.col("c.ts"), settings.click_window, settings.click_lower_bound)
@@ -56,11 +57,10 @@ def attribute_clicks(prints: DataFrame, clicks: DataFrame, settings: Settings =
 def flag_clicked_prints(prints: DataFrame, clicks: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Print rows with ``target`` 1 when some click is credited to them.
 
-    A clicked print row appears once or twice (both with target 1), an
-    unclicked one once with target 0, so :func:`dedupe_prints` over this
-    equals it over :func:`attribute_clicks`, without building print x click
-    pairs (see the module notes). With a lower bound set, it falls back to
-    the pairwise join.
+    Each print row appears once, so :func:`dedupe_prints` over this equals it
+    over :func:`attribute_clicks`, without building print x click pairs (see
+    the module notes). With a lower bound set, it falls back to the pairwise
+    join.
     """
     if settings.click_lower_bound is not None:
         pairs = attribute_clicks(prints, clicks, settings)
@@ -70,28 +70,30 @@ def flag_clicked_prints(prints: DataFrame, clicks: DataFrame, settings: Settings
         clicks.where(F.col("print_id").isNotNull() & F.col("ts").isNotNull())
         .groupBy("print_id", "site", "user_id")
         .agg(F.min("ts").alias("first_ts"))
-        .alias("c")
     )
-    p = prints.alias("p")
-    cond = (
-        (F.col("p.print_id") == F.col("c.print_id"))
-        & (F.col("p.site") == F.col("c.site"))
-        & ((F.col("p.user_id") == F.col("c.user_id")) | F.col("c.user_id").isNull())
-        & within_click_window(F.col("p.ts"), F.col("c.first_ts"), settings.click_window)
-    )
-    # Each print meets one summary row per distinct clicking user of its
-    # print id and keeps at most two (its own user's and the anonymous one).
-    flagged = p.join(firsts, cond, "left")
+    named = firsts.where(F.col("user_id").isNotNull()).withColumnRenamed("first_ts", "named_ts")
+    unknown = firsts.where(F.col("user_id").isNull()).select("print_id", "site", F.col("first_ts").alias("unknown_ts"))
+    keyed = prints.withColumn("print_id", _spread_key())
+    flagged = keyed.join(named, ["print_id", "site", "user_id"], "left").join(unknown, ["print_id", "site"], "left")
+
+    def credited(first_ts: str) -> F.Column:
+        return F.coalesce(within_click_window(F.col("ts"), F.col(first_ts), settings.click_window), F.lit(False))
+
     return flagged.select(
-        F.col("p.id").alias("id"),
-        F.col("p.ds").alias("ds"),
-        local_hour(F.col("p.ts"), settings.offset_seconds).alias("hour"),
-        F.col("p.site").alias("site"),
-        *[F.col(f"p.{k}").alias(k) for k in KEY],
-        F.col("c.print_id").isNotNull().cast("int").alias("target"),
+        "id",
+        "ds",
+        local_hour(F.col("ts"), settings.offset_seconds).alias("hour"),
+        "site",
+        *KEY,
+        (credited("named_ts") | credited("unknown_ts")).cast("int").alias("target"),
     )
 
 
+def _spread_key() -> F.Column:
+    """The print id; where it is missing, a text no click has, so such prints spread over all tasks."""
+    return F.coalesce(F.col("print_id"), F.concat(F.lit("\0"), F.coalesce("id", F.lit(""))))
+
+
 def dedupe_prints(attributed: DataFrame) -> DataFrame:
     """Distinct (id, ds, hour, site, key, target): many clicks count once."""
     return attributed.select("id", "ds", "hour", "site", *KEY, "target").distinct()

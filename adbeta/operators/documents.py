@@ -49,8 +49,19 @@ def document_bodies(doc: DataFrame, gate: DataFrame, published_name: str) -> Dat
 
 
 def parse_body(body: F.Column) -> F.Column:
-    """The parsed document; null unless the text is a JSON array."""
-    return F.when(F.json_array_length(body).isNotNull(), F.from_json(body, PARAMETER_DOCUMENT))
+    """The parsed document; null unless the whole text is one JSON array."""
+    return F.when(is_json_array(body), F.from_json(body, PARAMETER_DOCUMENT))
+
+
+def is_json_array(body: F.Column) -> F.Column:
+    """Whether a text is one JSON array with nothing after it.
+
+    Spark's JSON functions ignore what follows the first value. Inside an outer
+    array and an outer object, more text is an error in at least one of them.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"a":'), body, F.lit("}"))).isNotNull()
+    return F.coalesce(in_array & in_object & F.json_array_length(body).isNotNull(), F.lit(False))
 
 
 def read_parameters(published: DataFrame) -> DataFrame:
@@ -129,7 +140,7 @@ def promote(published: DataFrame, from_env: str = "test", to_env: str = "prod",
     Newest is the greatest (version, published_at, artifact_id); taken with a
     max over a struct, a partial aggregate, rather than a sort per site.
     """
-    candidates = published.where((F.col("env") == F.lit(from_env)) & F.json_array_length("body").isNotNull())
+    candidates = published.where((F.col("env") == F.lit(from_env)) & is_json_array(F.col("body")))
     newest = candidates.groupBy("site").agg(
         F.max(F.struct("version", "published_at", "artifact_id", "body")).alias("n")
     )

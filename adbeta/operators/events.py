@@ -52,7 +52,7 @@ def parse_events(events: DataFrame) -> DataFrame:
         instant("server_timestamp").alias("ts"),
         F.col("user.user_id").alias("user_id"),
         F.col("device.user_agent").alias("user_agent"),
-        F.json_tuple(F.col("event_data"), *PAYLOAD_FIELDS).alias(*[f"_{f}" for f in PAYLOAD_FIELDS]),
+        F.json_tuple(_whole_object("event_data"), *PAYLOAD_FIELDS).alias(*[f"_{f}" for f in PAYLOAD_FIELDS]),
     )
     return fields.select(
         *PARSED_COLUMNS[:8],
@@ -61,6 +61,12 @@ def parse_events(events: DataFrame) -> DataFrame:
     )
 
 
+def _whole_object(column: str) -> F.Column:
+    """A JSON object's text; null where other text follows it, which Spark's JSON functions would ignore."""
+    text = F.col(column)
+    return F.when(F.rtrim(text).endswith("}"), text)
+
+
 def drop_bots(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Log rows whose user agent is present and holds no crawler token."""
     return events.where(~bot_agent(F.col("device.user_agent"), settings.bot_tokens))
@@ -100,7 +106,7 @@ def conversion_events(events: DataFrame, settings: Settings = Settings()) -> Dat
     No crawler, validity, source or site filter applies. The hour is the
     conversion's own local hour.
     """
-    p = F.from_json(F.col("event_data"), CONVERSION_PAYLOAD)
+    p = F.from_json(_whole_object("event_data"), CONVERSION_PAYLOAD)
     first = F.get(p.getField("events"), 0).getField("event_data")
     ts = instant("server_timestamp")
     return events.where(F.col("path") == CONVERSION_PATH).select(

@@ -201,7 +201,7 @@ def fact_drift(recomputed: DataFrame, stored: DataFrame) -> DataFrame:
     r = recomputed.select(*keys, *counts).withColumn("_r", F.lit(True)).alias("r")
     cond = None
     for k in keys:
-        c = F.col(f"r.{k}") == F.col(f"s.{k}")
+        c = F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}"))
         cond = c if cond is None else cond & c
     joined = r.join(s, cond, "full")
     side = (

@@ -32,8 +32,8 @@ from adbeta.plans.quality import (
     posterior_report,
 )
 from adbeta.operators.quality import validation_log_rows
-from adbeta.plans.workspace import cut_lineage, run_folder
-from adbeta.sources.schemas import CLICK_HOURLY_FACTS, HOURLY_FACTS
+from adbeta.plans.workspace import cut_lineage, read_if_present, run_folder
+from adbeta.sources.schemas import CLICK_HOURLY_FACTS, CURSOR, HOURLY_FACTS
 from adbeta.sources.sinks import create_fact_table, overwrite_partitions, read_fact_table, write_documents, write_table
 from adbeta.sources.tables import Tables, scan_events
 
@@ -116,14 +116,15 @@ def incremental_load(
     """
     cursor = cu.resolve_cursor(read_cursor(spark, cursor_path), site_frame(spark, settings.sites), settings)
     # One row per configured site.
-    marks = {r["site"]: r for r in cursor.collect()}
+    # Instants travel as microseconds: the driver's own time zone must not touch them.
+    marks = {r["site"]: r for r in cursor.withColumn("start_us", F.unix_micros("start_ts")).collect()}
     if not marks:
         return read_fact_table(spark, facts_path)
     bounds = F.broadcast(
         spark.createDataFrame(
-            [(s, r["ds_hour"], dt.date.fromisoformat(r["ds_hour"][:10]), r["start_ts"]) for s, r in marks.items()],
-            "site string, cursor string, cursor_ds date, start_ts timestamp",
-        )
+            [(s, r["ds_hour"], dt.date.fromisoformat(r["ds_hour"][:10]), r["start_us"]) for s, r in marks.items()],
+            "site string, cursor string, cursor_ds date, start_us bigint",
+        ).select("site", "cursor", "cursor_ds", F.timestamp_micros("start_us").alias("start_ts"))
     )
     earliest = min(dt.date.fromisoformat(r["ds_hour"][:10]) for r in marks.values())
 
@@ -143,19 +144,30 @@ def incremental_load(
     touched |= {(r["ds"], r["site"]) for r in content.select("ds", "site").distinct().collect()}
     overwrite_partitions(content, facts_path, sorted(touched))
 
-    # Staged rows before the cursor hour are older than the cursor, so the new
-    # entries come from the recomputed rows without computing them again.
-    new_entries = cut_lineage(cu.new_cursor_entries(content, cursor))
+    # Staged rows before the cursor hour are older than the cursor; of the
+    # others, every hour the cursor lacks is recorded. That includes the start
+    # hour of a site that had no entry yet.
+    hours = cu.fact_hours(content).join(bounds.select("site", "cursor"), "site").where(F.col("ds_hour") >= F.col("cursor"))
+    known = read_cursor(spark, cursor_path)
+    new_entries = cut_lineage(hours.select("site", "ds_hour").join(known, ["site", "ds_hour"], "left_anti"))
     write_table(new_entries, cursor_path, "append")
     return read_fact_table(spark, facts_path)
 
 
-def hourly_fact_incremental(spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS) -> DataFrame:
-    """The stored fact table after one incremental load from the stored cursor."""
+def hourly_fact_incremental(
+    spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS, folder: str | None = None
+) -> DataFrame:
+    """The stored fact table after one incremental load from the stored cursor.
+
+    ``folder`` holds the maintained tables ``facts`` and ``cursor`` from one
+    run to the next; a new one starts from the tables of ``data_dir``.
+    """
     tables = Tables(spark, data_dir)
-    folder = run_folder(spark, "hourly_fact_incremental")
-    facts_path = seed_fact_table(spark, data_dir, os.path.join(folder, "facts"))
-    cursor_path = seed_cursor_table(spark, data_dir, os.path.join(folder, "cursor"))
+    folder = folder or run_folder(spark, "hourly_fact_incremental")
+    facts_path, cursor_path = os.path.join(folder, "facts"), os.path.join(folder, "cursor")
+    if read_if_present(spark, cursor_path, CURSOR) is None:
+        seed_fact_table(spark, data_dir, facts_path)
+        seed_cursor_table(spark, data_dir, cursor_path)
     return incremental_load(spark, tables.ad_events, tables.campaigns, facts_path, cursor_path, settings)
 
 
@@ -214,9 +226,14 @@ def estimate_sites(
     return bidder
 
 
-def site_beta_estimation(spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS) -> DataFrame:
-    """Bidder documents of every site with traffic, after the full daily job."""
+def site_beta_estimation(
+    spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS, folder: str | None = None
+) -> DataFrame:
+    """Bidder documents of every site with traffic, after the full daily job.
+
+    ``folder`` gets the published documents and the validation log.
+    """
     tables = Tables(spark, data_dir)
     return estimate_sites(
-        spark, tables.ad_events, tables.creative_hours, run_folder(spark, "site_beta_estimation"), settings
+        spark, tables.ad_events, tables.creative_hours, folder or run_folder(spark, "site_beta_estimation"), settings
     )

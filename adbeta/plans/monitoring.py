@@ -7,7 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from adbeta.operators import monitoring as mo
+from adbeta.operators.cursor import trim_open_hour
 from adbeta.plans import defaults as d
+from adbeta.plans.workspace import cut_lineage, run_folder
+from adbeta.sources.sinks import write_table
 from adbeta.sources.tables import Tables
 
 
@@ -37,17 +40,26 @@ def lift_summary(spark, data_dir, start=d.LIFT_START, end=d.LIFT_END, min_prints
 
 def rank_by_lift(spark, data_dir, start=d.LIFT_START, end=d.LIFT_END, min_prints=d.LIFT_MIN_PRINTS) -> DataFrame:
     """Creative-set lift rows in rank order of relative increment."""
-    return mo.rank_by_lift(creative_set_lift(spark, data_dir, start, end, min_prints))
+    return mo.rank_by_lift(cut_lineage(creative_set_lift(spark, data_dir, start, end, min_prints)))
 
 
 def lift_monitor_report(spark, data_dir, start=d.LIFT_START, end=d.LIFT_END, min_prints=d.LIFT_MIN_PRINTS) -> DataFrame:
-    """The monitoring report: ranked lift rows (see :func:`lift_report`)."""
-    return lift_report(spark, data_dir, start, end, min_prints)[0]
+    """The monitoring report: returns the ranked lift rows and writes them and the summary to a new folder."""
+    folder = run_folder(spark, "lift_monitor_report")
+    return write_lift_report(*lift_report(spark, data_dir, start, end, min_prints), folder)
+
+
+def write_lift_report(ranked: DataFrame, summary: DataFrame, folder: str) -> DataFrame:
+    """Writes the tables ``lift`` and ``summary`` under ``folder`` and returns the ranked rows."""
+    write_table(ranked, f"{folder}/lift", "overwrite")
+    write_table(summary, f"{folder}/summary", "overwrite")
+    return ranked
 
 
 def lift_report(spark, data_dir, start=d.LIFT_START, end=d.LIFT_END, min_prints=d.LIFT_MIN_PRINTS):
     """(ranked lift rows, one-row summary of total and relative additional clicks)."""
-    lift = creative_set_lift(spark, data_dir, start, end, min_prints)
+    # Ranks join on the lift itself, so it is worked out once and stored.
+    lift = cut_lineage(creative_set_lift(spark, data_dir, start, end, min_prints))
     return mo.rank_by_lift(lift), mo.lift_summary(lift)
 
 
@@ -96,8 +108,8 @@ def lift_summary_by_site(spark, data_dir, start=d.LIFT_START, end=d.LIFT_END, mi
 
 
 def fact_drift(spark, data_dir, start: dt.date = d.BACKFILL_START) -> DataFrame:
-    """Stored hourly facts against facts recomputed from the log, per hour key."""
+    """Stored hourly facts against facts recomputed from the log, per hour key, without each site's open hour."""
     from adbeta.plans.facts import hourly_performance
 
     stored = _facts(spark, data_dir).where(mo.F.col("ds") >= mo.F.lit(start))
-    return mo.fact_drift(hourly_performance(spark, data_dir, start=start), stored)
+    return mo.fact_drift(trim_open_hour(cut_lineage(hourly_performance(spark, data_dir, start=start))), trim_open_hour(stored))

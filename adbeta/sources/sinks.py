@@ -36,6 +36,7 @@ def create_fact_table(facts: DataFrame, dest: str, schema: T.StructType = HOURLY
     (
         _clustered(facts.select(*schema.fieldNames()))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*FACT_PARTITIONS)
         .parquet(dest)
     )
@@ -81,11 +82,15 @@ def write_table(df: DataFrame, dest: str, mode: str = "append") -> None:
 
 
 def write_documents(bodies: DataFrame, dest: str, env: str, version: int) -> None:
-    """Writes each site's body as UTF-8 JSON text under ``dest/env=../site=../version=..``."""
+    """Writes each site's body as UTF-8 JSON text under ``dest/env=../site=../version=..``.
+
+    A version published again replaces its document; other versions stay.
+    """
     (
         bodies.select(F.lit(env).alias("env"), "site", F.lit(version).alias("version"), "body")
         .repartition("site")
-        .write.mode("append")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("env", "site", "version")
         .option("encoding", "UTF-8")
         .text(dest)

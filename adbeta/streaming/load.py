@@ -17,7 +17,9 @@ Because a click may be credited to any earlier print with the same print id
 print id rather than by a time range, so the result after any split into
 batches, and after any restart from the checkpoint, equals the batch job
 over all rows read so far. Progress (source offsets and committed batches)
-lives in the checkpoint folder under ``spark.checkpoint.dir``.
+lives in the stream's folder: a load started again with the same ``folder``
+reads only new files. Without one it begins in a new folder under
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -136,7 +138,7 @@ class PartitionRefresher:
         """Appends typed rows of one kind; a replayed batch overwrites its own partitions."""
         (
             rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            .repartition(*PARTS)
+            .hint("rebalance", *PARTS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTS, BATCH)
@@ -210,26 +212,27 @@ class PartitionRefresher:
     # Time bounds of the lookups. A click can be credited to a print at most
     # ``click_window`` seconds earlier, and, with a lower bound, at most that
     # many seconds later; rows without an instant never match. The bounds are
-    # plain comparisons on the landed instant, so Parquet statistics skip the
+    # plain comparisons on the landed instant (in microseconds, which no time
+    # zone of the driver can shift), so Parquet statistics skip the
     # row groups of older batches.
 
     @staticmethod
     def _band(rows: DataFrame):
-        row = rows.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        row = rows.agg(F.unix_micros(F.min("ts")).alias("lo"), F.unix_micros(F.max("ts")).alias("hi")).first()
         return None if row is None or row["lo"] is None else (row["lo"], row["hi"])
 
     def _prints_near(self, click_band) -> F.Column:
         lo, hi = click_band
-        cond = F.col("ts") >= F.lit(lo - dt.timedelta(seconds=self.settings.click_window + 1))
+        cond = F.col("ts") >= F.timestamp_micros(F.lit(lo - 1_000_000 * (self.settings.click_window + 1)))
         if self.settings.click_lower_bound is not None:
-            cond = cond & (F.col("ts") <= F.lit(hi + dt.timedelta(seconds=self.settings.click_lower_bound)))
+            cond = cond & (F.col("ts") <= F.timestamp_micros(F.lit(hi + 1_000_000 * (self.settings.click_lower_bound))))
         return cond
 
     def _clicks_near(self, print_band) -> F.Column:
         lo, hi = print_band
-        cond = F.col("ts") <= F.lit(hi + dt.timedelta(seconds=self.settings.click_window + 1))
+        cond = F.col("ts") <= F.timestamp_micros(F.lit(hi + 1_000_000 * (self.settings.click_window + 1)))
         if self.settings.click_lower_bound is not None:
-            cond = cond & (F.col("ts") >= F.lit(lo - dt.timedelta(seconds=self.settings.click_lower_bound)))
+            cond = cond & (F.col("ts") >= F.timestamp_micros(F.lit(lo - 1_000_000 * (self.settings.click_lower_bound))))
         return cond
 
     def _read_open_hours(self, spark: SparkSession) -> dict[str, str]:
@@ -263,7 +266,7 @@ def run_stream(
     events_path: str,
     folder: str,
     handler: PartitionRefresher,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Processes everything available at ``events_path`` and returns the output table."""
     query = (
@@ -280,37 +283,43 @@ def run_stream(
     return out.select(*handler.schema.fieldNames())
 
 
-def stream_incremental_load(spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS) -> DataFrame:
+def stream_incremental_load(
+    spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS, folder: str | None = None
+) -> DataFrame:
     """Hourly creative facts kept current per closed hour from the log read as a stream."""
     strategies = ev.campaign_strategy(Tables(spark, data_dir).campaigns)
 
     def compute(prints, clicks, conversions):
         return at.hourly_performance(prints, clicks, conversions, strategies, settings)
 
-    folder = run_folder(spark, "stream_incremental_load")
+    folder = folder or run_folder(spark, "stream_incremental_load")
     handler = PartitionRefresher(folder, HOURLY_FACTS, compute, settings, withhold_open_hour=True, drop_untimed=False)
     return run_stream(spark, table_path(data_dir, "ad_events"), folder, handler)
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS) -> DataFrame:
+def stream_hourly_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS, folder: str | None = None
+) -> DataFrame:
     """Hourly prints and attributed clicks inside the click band, closed hours only."""
     banded = settings.with_(click_lower_bound=d.STREAM_LOWER_BOUND)
 
     def compute(prints, clicks, conversions):
         return at.click_hourly_facts(prints, clicks, banded)
 
-    folder = run_folder(spark, "stream_hourly_counts")
+    folder = folder or run_folder(spark, "stream_hourly_counts")
     handler = PartitionRefresher(folder, CLICK_HOURLY_FACTS, compute, banded, withhold_open_hour=True, drop_untimed=True)
     return run_stream(spark, table_path(data_dir, "ad_events"), folder, handler)
 
 
-def stream_attribute_clicks(spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS) -> DataFrame:
+def stream_attribute_clicks(
+    spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS, folder: str | None = None
+) -> DataFrame:
     """Click attribution inside the click band, both sides read as one stream."""
     banded = settings.with_(click_lower_bound=d.STREAM_LOWER_BOUND)
 
     def compute(prints, clicks, conversions):
         return at.attribute_clicks(prints, clicks, banded)
 
-    folder = run_folder(spark, "stream_attribute_clicks")
+    folder = folder or run_folder(spark, "stream_attribute_clicks")
     handler = PartitionRefresher(folder, ATTRIBUTED, compute, banded, withhold_open_hour=False, drop_untimed=True)
     return run_stream(spark, table_path(data_dir, "ad_events"), folder, handler)

@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable
 
 #: White space as Unicode defines it (Python's ``\s`` also holds four separator codes).
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 #: A word with one space before it, white space up to the last one before a word, other white space.
 SPACED = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")

@@ -4,10 +4,13 @@ Texts are sets of word shingles. Texts with equal sets are one from the start.
 The minima of 128 hashes, four to a band, put texts that are 80 % alike in a
 common bucket with all but certainty (a miss has a chance of 5 in 10**8). Of
 each minimum two bits are kept, packed in four numbers, and the bits that agree,
-corrected for chance, estimate how alike two texts are. In a bucket all texts
-are compared with its most central one (that shares most buckets), not with
-each other, so the work follows the texts and not their pairs. What passes the
-estimate is confirmed on the full sets. Linked texts form components.
+corrected for chance, estimate how alike two texts are. What passes the estimate
+is confirmed on the full sets. Linked texts form components.
+
+In a bucket all texts are first compared with its most central one (that shares
+most buckets), which joins nearly all copies. Then only texts of different
+components are compared, in buckets split until few of them meet. So the work
+follows the texts and not their pairs.
 
 Null texts and those without words have an empty set and stay alone. Repeated
 document ids count as one document with several texts.
@@ -29,6 +32,8 @@ HASHES, BAND = 128, 4
 BITS = 2
 #: The estimate's standard deviation is 0.042 at a likeness of 0.8; pairs within six of them are confirmed.
 SLACK = 0.25
+#: A bucket with more texts outside its largest component is split by each of the next bands.
+OTHERS, NEXT = 64, 8
 
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -86,11 +91,15 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
     return map_rows(docs.select("doc_id", text_or_empty()), schema, rows)
 
 
-def candidate_links(texts: DataFrame) -> DataFrame:
-    """``lead`` and ``doc_id`` of texts that share a bucket, one of them being its most central text."""
-    rows = texts.select(F.explode("bands").alias("band"), "doc_id").distinct()
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``at`` (which band), ``band``, ``doc_id`` and ``size`` of every bucket that several texts share; stored."""
+    rows = texts.select(F.posexplode("bands").alias("at", "band"), "doc_id").distinct()
     shared = rows.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = cut_lineage(rows.join(shared, "band"))
+    return cut_lineage(rows.join(shared, "band"))
+
+
+def central_links(shared: DataFrame) -> DataFrame:
+    """``lead`` and ``doc_id`` of texts that share a bucket, one of them being its most central text."""
     central = shared.groupBy("doc_id").agg(F.sum("size").alias("central"))
     leads = shared.join(central, "doc_id").groupBy("band").agg(F.max(F.struct("central", -F.col("doc_id"), "doc_id")).alias("top"))
     return (
@@ -103,6 +112,41 @@ def candidate_links(texts: DataFrame) -> DataFrame:
     )
 
 
+def other_links(shared: DataFrame, texts: DataFrame, linked: DataFrame, least: float) -> DataFrame:
+    """``lead`` and ``doc_id`` of texts at least ``least`` alike that share a bucket but no component of ``linked``.
+
+    In a bucket, the texts outside its largest component are compared with all
+    others. Where they are more than ``OTHERS``, the bucket is first split by
+    the next bands, so a text never meets more than that many for a bucket.
+    """
+    known = (
+        texts.select("doc_id", "bands", "bits")
+        .join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    )
+    rows = shared.select("at", "band", "doc_id").join(known.select("doc_id", "component"), "doc_id")
+    found = None
+    while True:
+        sizes = rows.groupBy("band", "component").agg(F.count("*").alias("n"))
+        sizes = sizes.groupBy("band").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main"))
+        mixed = sizes.filter("size > main.n").select("band", F.expr("size - main.n").alias("others"), "main.component")
+        mixed = mixed.withColumnRenamed("component", "main")
+        rows = cut_lineage(rows.join(mixed, "band").join(known.drop("component"), "doc_id"))
+        few, many = rows.filter(F.col("others") <= OTHERS), rows.filter(F.col("others") > OTHERS)
+        leads = few.filter("component != main").select(
+            "band", F.col("doc_id").alias("lead"), F.col("component").alias("own"), F.col("bits").alias("lead_bits")
+        )
+        pairs = few.join(leads, "band").filter((F.col("own") != F.col("component")) & (likeness("bits", "lead_bits") >= least))
+        pairs = pairs.select(F.least("lead", "doc_id").alias("lead"), F.greatest("lead", "doc_id").alias("doc_id")).distinct()
+        found = cut_lineage(pairs if found is None else found.union(pairs).distinct())
+        if many.isEmpty():
+            return found
+        after = F.expr(f"filter(sequence(at + 1, at + {NEXT}), i -> i < size(bands))")
+        rows = many.select("doc_id", "component", "band", "bands", F.explode(after).alias("at")).select(
+            "at", F.expr("xxhash64(band, bands[at])").alias("band"), "doc_id", "component"
+        )
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``a`` and ``b`` of those pairs whose full sets have ``percent`` of their union in common."""
     needed = pairs.select(F.explode(F.array("lead", "doc_id")).alias("doc_id")).distinct()
@@ -133,15 +177,18 @@ def group_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     first = sketches.filter("n_shingles > 0").groupBy("same", "n_shingles").agg(F.min("doc_id").alias("first"))
     members = cut_lineage(sketches.select("doc_id", "n_shingles", "same").join(first, ["same", "n_shingles"], "left").select("doc_id", "n_shingles", "first"))
     single = sketches.join(members.filter("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
-    pairs = candidate_links(single)
+    shared, least = shared_buckets(single), percent / 100 - SLACK
     bits = single.select("doc_id", "bits")
     likely = (
-        pairs.join(bits, "doc_id")
+        central_links(shared)
+        .join(bits, "doc_id")
         .join(bits.select(F.col("doc_id").alias("lead"), F.col("bits").alias("lead_bits")), "lead")
-        .filter(likeness("bits", "lead_bits") >= percent / 100 - SLACK)
+        .filter(likeness("bits", "lead_bits") >= least)
         .select("lead", "doc_id")
     )
-    linked = components(confirmed(cut_lineage(likely.distinct()), docs, width, percent))
+    linked = cut_lineage(components(confirmed(cut_lineage(likely.distinct()), docs, width, percent)))
+    others = confirmed(other_links(shared, single, linked, least), docs, width, percent)
+    linked = components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(others))
     component = F.coalesce("component", "first", "doc_id")
     return (
         members.join(linked.withColumnRenamed("node", "first"), "first", "left")

@@ -40,6 +40,20 @@ def test_groups_equal_all_pairs(spark, texts):
     assert {i for i, r in found.items() if r["kept"]} == set(group.values())
 
 
+def test_links_beside_the_central_text_are_kept(spark, monkeypatch):
+    """Pairs of close texts in one large family whose members are otherwise too different."""
+    monkeypatch.setattr(neardup, "OTHERS", 4)
+    rows = {}
+    for i in range(60):
+        rows[2 * i] = edited(prose(1, 400), 0.06, i)
+        rows[2 * i + 1] = rows[2 * i] + f" and one more end {i}"
+    sets = {i: shingles(t, 4) for i, t in rows.items()}
+    assert not any(100 * len(sets[0] & sets[i]) >= 80 * len(sets[0] | sets[i]) for i in range(2, 120))
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in neardup.group_duplicates(docs, width=4).collect()}
+    assert found == {i: i - i % 2 for i in rows}
+
+
 def test_no_documents_have_no_groups(no_docs):
     assert neardup.group_duplicates(no_docs).count() == 0
 

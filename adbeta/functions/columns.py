@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XX"
 
 # A cursor entry: local hour as YYYY-MM-DDTHH with an hour from 00 to 23.
-DS_HOUR_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3])$"
+DS_HOUR_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3])\z"
+
+# A logged instant with milliseconds and a numeric offset behind UTC.
+LOG_STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}-[0-9]{4}\z"
 
 _MICROS = 1_000_000
 

@@ -54,9 +54,14 @@ def attribute_clicks(prints: DataFrame, clicks: DataFrame, settings: Settings =
     )
 
 
-def flag_clicked_prints(prints: DataFrame, clicks: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def flag_clicked_prints(
+    prints: DataFrame, clicks: DataFrame, settings: Settings = Settings(), click_days: int | None = None
+) -> DataFrame:
     """Print rows with ``target`` 1 when some click is credited to them.
 
+    With ``click_days``, a click logged more than so many days before the
+    print's own log date is never credited.
+
     Each print row appears once, so :func:`dedupe_prints` over this equals it
     over :func:`attribute_clicks`, without building print x click pairs (see
     the module notes). With a lower bound set, it falls back to the pairwise
@@ -66,18 +71,27 @@ def flag_clicked_prints(prints: DataFrame, clicks: DataFrame, settings: Settings
         pairs = attribute_clicks(prints, clicks, settings)
         return pairs.drop("click_id", "print_id").distinct()
     # Earliest click per (print id, site, user); a null user is its own group.
-    firsts = (
-        clicks.where(F.col("print_id").isNotNull() & F.col("ts").isNotNull())
-        .groupBy("print_id", "site", "user_id")
-        .agg(F.min("ts").alias("first_ts"))
-    )
+    known = clicks.where(F.col("print_id").isNotNull() & F.col("ts").isNotNull())
+    if click_days is None:
+        firsts = known.groupBy("print_id", "site", "user_id").agg(F.min("ts").alias("first_ts"))
+    else:
+        # One earliest click for each log date: the lists are as long as the loaded dates are many.
+        daily = known.groupBy("print_id", "site", "user_id", "ds").agg(F.min("ts").alias("ts"))
+        firsts = daily.groupBy("print_id", "site", "user_id").agg(F.collect_list(F.struct("ds", "ts")).alias("first_ts"))
     named = firsts.where(F.col("user_id").isNotNull()).withColumnRenamed("first_ts", "named_ts")
     unknown = firsts.where(F.col("user_id").isNull()).select("print_id", "site", F.col("first_ts").alias("unknown_ts"))
     keyed = prints.withColumn("print_id", _spread_key())
     flagged = keyed.join(named, ["print_id", "site", "user_id"], "left").join(unknown, ["print_id", "site"], "left")
 
     def credited(first_ts: str) -> F.Column:
-        return F.coalesce(within_click_window(F.col("ts"), F.col(first_ts), settings.click_window), F.lit(False))
+        if click_days is None:
+            return within_click_window(F.col("ts"), F.col(first_ts), settings.click_window)
+        found = F.exists(
+            first_ts,
+            lambda c: (c["ds"] >= F.date_sub("ds", click_days))
+            & within_click_window(F.col("ts"), c["ts"], settings.click_window),
+        )
+        return F.coalesce(found, F.lit(False))
 
     return flagged.select(
         "id",
@@ -136,9 +150,11 @@ def attach_strategy(hourly: DataFrame, strategies: DataFrame) -> DataFrame:
     )
 
 
-def click_hourly_facts(prints: DataFrame, clicks: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def click_hourly_facts(
+    prints: DataFrame, clicks: DataFrame, settings: Settings = Settings(), click_days: int | None = None
+) -> DataFrame:
     """Hourly prints and attributed clicks, the click-only fact."""
-    return hourly_prints_clicks(dedupe_prints(flag_clicked_prints(prints, clicks, settings)))
+    return hourly_prints_clicks(dedupe_prints(flag_clicked_prints(prints, clicks, settings, click_days)))
 
 
 def hourly_performance(
@@ -147,9 +163,10 @@ def hourly_performance(
     conversions: DataFrame,
     strategies: DataFrame,
     settings: Settings = Settings(),
+    click_days: int | None = None,
 ) -> DataFrame:
     """The hourly creative fact: prints, attributed clicks, orders and strategy."""
-    hourly = click_hourly_facts(prints, clicks, settings)
+    hourly = click_hourly_facts(prints, clicks, settings, click_days)
     with_orders = attach_conversions(hourly, hourly_conversions(conversions))
     return attach_strategy(with_orders, strategies)
 

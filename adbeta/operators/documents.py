@@ -134,20 +134,58 @@ def document_checks(published: DataFrame) -> DataFrame:
     return out.select(*out.columns[:9], ok.alias("ok"), "n_campaigns")
 
 
-def promote(published: DataFrame, from_env: str = "test", to_env: str = "prod", artifact_name: str = "ctr_beta_parameters") -> DataFrame:
-    """Per site, the newest parsable ``from_env`` document re-labelled for ``to_env``.
+def newest_documents(published: DataFrame, env: str) -> DataFrame:
+    """Per site, the parsable document of ``env`` with the greatest (version, published_at, artifact_id).
 
-    Newest is the greatest (version, published_at, artifact_id); taken with a
-    max over a struct, a partial aggregate, rather than a sort per site.
+    Taken with a max over a struct, a partial aggregate, rather than a sort per site.
     """
-    candidates = published.where((F.col("env") == F.lit(from_env)) & is_json_array(F.col("body")))
-    newest = candidates.groupBy("site").agg(
-        F.max(F.struct("version", "published_at", "artifact_id", "body")).alias("n")
-    )
-    return newest.select(
+    candidates = published.where((F.col("env") == F.lit(env)) & is_json_array(F.col("body")))
+    newest = candidates.groupBy("site").agg(F.max(F.struct("version", "published_at", "artifact_id", "body")).alias("n"))
+    return newest.select("site", F.lit(env).alias("env"), "n.*")
+
+
+def promote(published: DataFrame, from_env: str = "test", to_env: str = "prod", artifact_name: str = "ctr_beta_parameters") -> DataFrame:
+    """Per site, the newest parsable ``from_env`` document re-labelled for ``to_env``."""
+    return newest_documents(published, from_env).select(
         "site",
-        F.col("n.artifact_id").alias("source_artifact_id"),
+        F.col("artifact_id").alias("source_artifact_id"),
         F.lit(to_env).alias("env"),
         F.lit(f"{to_env}_{artifact_name}").alias("artifact_name"),
-        F.col("n.body").alias("body"),
+        "body",
+    )
+
+
+def promotion_preview(published: DataFrame, from_env: str = "test", to_env: str = "prod") -> DataFrame:
+    """What :func:`promote` would change: each creative's and each default's parameters on both sides.
+
+    Defaults have a null ``creative_id``. Both documents meet in one
+    aggregation over their entries.
+    """
+    tested = newest_documents(published, from_env)
+    current = newest_documents(published, to_env).join(tested.select("site"), "site", "left_semi")
+    rows = read_parameters(tested.unionByName(current)).where(
+        F.col("campaign_id").isNotNull() & F.col("line_item").isNotNull()
+    )
+
+    def entries(creative_id: F.Column, alpha: str, beta: str) -> DataFrame:
+        return rows.select(
+            "site", "env", "campaign_id", F.col("line_item").alias("line_item_id"),
+            creative_id.cast("bigint").alias("creative_id"), F.col(alpha).alias("alpha"), F.col(beta).alias("beta"),
+        )
+
+    creatives = entries(F.col("creative_id"), "alpha", "beta").where(F.col("creative_id").isNotNull())
+    defaults = entries(F.lit(None), "default_alpha", "default_beta").where(F.coalesce("alpha", "beta").isNotNull())
+
+    def side(env: str) -> F.Column:
+        return F.max(F.when(F.col("env") == env, F.struct("alpha", "beta")))
+
+    key = ["site", "campaign_id", "line_item_id", "creative_id"]
+    both = creatives.unionByName(defaults).groupBy(*key).agg(side(from_env).alias("test"), side(to_env).alias("prod"))
+    change = (
+        F.when(F.col("prod").isNull(), "added")
+        .when(F.col("test").isNull(), "removed")
+        .when(F.col("test").eqNullSafe(F.col("prod")), "same")
+        .otherwise("changed")
     )
+    values = [F.col(f"{env}.{name}").alias(f"{env}_{name}") for env in ("test", "prod") for name in ("alpha", "beta")]
+    return both.select(*key, change.alias("change"), *values)

@@ -100,11 +100,11 @@ def dsp_clicks_with_key(events: DataFrame, settings: Settings = Settings()) -> D
     )
 
 
-def conversion_events(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def conversion_events(events: DataFrame, settings: Settings = Settings(), also: tuple[str, ...] = ()) -> DataFrame:
     """Order conversions keyed by the first attributed event's creative.
 
     No crawler, validity, source or site filter applies. The hour is the
-    conversion's own local hour.
+    conversion's own local hour. ``also`` names log columns to keep.
     """
     p = F.from_json(_whole_object("event_data"), CONVERSION_PAYLOAD)
     first = F.get(p.getField("events"), 0).getField("event_data")
@@ -115,6 +115,7 @@ def conversion_events(events: DataFrame, settings: Settings = Settings()) -> Dat
         "site",
         *[whole_number(first.getField(k)).alias(k) for k in KEY],
         p.getField("conversion").getField("order_id").alias("order_id"),
+        *also,
     )
 
 

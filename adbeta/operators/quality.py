@@ -325,3 +325,29 @@ def fact_key_uniqueness(facts: DataFrame) -> DataFrame:
         )
         .where(F.col("n_rows") > 1)
     )
+
+
+def fullest_rows(facts: DataFrame) -> DataFrame:
+    """One whole row per fact key: the one with most prints, then clicks, conversions, strategy, sample type.
+
+    The greatest struct is a partial aggregate, so copies collapse before the
+    shuffle; nulls are smallest.
+    """
+    key = ["ds", "hour", "site", "campaign_id", "line_item_id", "creative_id"]
+    ranked = ["n_prints", "n_clicks", "n_conversions", "strategy", "sample_type"]
+    best = facts.groupBy(*key).agg(F.max(F.struct(*ranked)).alias("best"))
+    return best.select(*key, "best.*").select(*facts.columns)
+
+
+def unexpected_values(rows: DataFrame, rules: dict[str, tuple[str, F.Column]]) -> DataFrame:
+    """``rule``, ``value`` and ``n_rows`` of all texts that break a rule.
+
+    ``rules`` maps a name to a text column and the test its values must pass;
+    nulls are missing, not unexpected. All rules share one scan.
+    """
+    broken = [
+        F.when(F.col(column).isNotNull() & ~passes, F.struct(F.lit(rule).alias("rule"), F.col(column).alias("value")))
+        for rule, (column, passes) in rules.items()
+    ]
+    found = rows.select(F.explode(F.array_compact(F.array(*broken))).alias("found")).select("found.*")
+    return found.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n_rows"))

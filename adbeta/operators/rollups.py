@@ -19,11 +19,15 @@ KEY = ["campaign_id", "line_item_id", "creative_id"]
 ROLLUP_COLUMNS = ["strategy", "n_prints", "n_clicks", "n_conversions", "hours"]
 
 
-def _rollup(facts: DataFrame, keys: list[str], settings: Settings) -> DataFrame:
+def _hour_span(settings: Settings) -> F.Column:
+    """Whole hours from a group's earliest to its latest hour, both included."""
     start = hour_start("ds", "hour", settings.offset_seconds)
-    span = F.floor(
+    return F.floor(
         (F.unix_micros(F.max(start)) - F.unix_micros(F.min(start))) / F.lit(3_600_000_000)
     ).cast("bigint") + F.lit(1)
+
+
+def _rollup(facts: DataFrame, keys: list[str], settings: Settings) -> DataFrame:
     return (
         facts.where(F.col("creative_id").isNotNull())
         .groupBy(*keys)
@@ -32,7 +36,7 @@ def _rollup(facts: DataFrame, keys: list[str], settings: Settings) -> DataFrame:
             F.sum("n_prints").alias("n_prints"),
             F.sum("n_clicks").alias("n_clicks"),
             F.coalesce(F.sum("n_conversions"), F.lit(0).cast("bigint")).alias("n_conversions"),
-            span.alias("hours"),
+            _hour_span(settings).alias("hours"),
         )
         .select(*keys, *ROLLUP_COLUMNS)
     )
@@ -43,6 +47,15 @@ def creative_lifetime(facts: DataFrame, settings: Settings = Settings()) -> Data
     return _rollup(facts, ["site", *KEY], settings)
 
 
+def click_lifetime(facts: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Lifetime totals per (site, key) of click-only facts."""
+    return (
+        facts.where(F.col("creative_id").isNotNull())
+        .groupBy("site", *KEY)
+        .agg(F.sum("n_prints").alias("n_prints"), F.sum("n_clicks").alias("n_clicks"), _hour_span(settings).alias("hours"))
+    )
+
+
 def creative_daily(facts: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Daily totals per (ds, site, key) with the span of hours of the day."""
     return _rollup(facts, ["ds", "site", *KEY], settings)

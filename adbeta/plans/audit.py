@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adbeta.config import CLICK_EVENT, PRINT_EVENT, Settings
+from adbeta.operators import accounting
 from adbeta.operators import audit as au
 from adbeta.operators import events as ev
 from adbeta.plans import defaults as d
@@ -47,3 +48,8 @@ def compare_ctr(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 def audit_reconciliation(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """The reconciliation report: recount, match, keep complete rows, compare CTR."""
     return compare_ctr(spark, data_dir, **params)
+
+
+def log_accounting(spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS) -> DataFrame:
+    """Every log row by outcome: counted in the hourly facts, or what kept it out."""
+    return accounting.log_accounting(Tables(spark, data_dir).ad_events, settings)

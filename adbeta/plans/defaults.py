@@ -35,6 +35,8 @@ DELETE_START = dt.date(2024, 3, 10)
 DELETE_END = dt.date(2024, 3, 12)
 # Site read by the single-site fact scan.
 FACT_SITE = "MLA"
+# Hours before the cursor that the click-only load recomputes.
+LATE_CLICK_HOURS = 24
 # Lower bound of the streaming click band, seconds.
 STREAM_LOWER_BOUND = 300
 

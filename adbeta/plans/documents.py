@@ -50,3 +50,8 @@ def parameters_promotion(spark: SparkSession, data_dir: str, version: int = 1) -
     dest = os.path.join(run_folder(spark, "promoted_parameters"), "documents")
     write_documents(promoted, dest, "prod", version)
     return promoted
+
+
+def promotion_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What promoting each site's newest test document would change in production."""
+    return doc.promotion_preview(Tables(spark, data_dir).published_params)

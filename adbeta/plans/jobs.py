@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adbeta.config import Settings
-from adbeta.functions.columns import hour_start, instant
+from adbeta.functions.columns import ds_hour_text
 from adbeta.operators import attribution as at
 from adbeta.operators import cursor as cu
 from adbeta.operators import documents as doc
@@ -22,7 +22,7 @@ from adbeta.operators import estimation as est
 from adbeta.operators import events as ev
 from adbeta.operators import rollups as ru
 from adbeta.plans import defaults as d
-from adbeta.plans.cursor import read_cursor, seed_cursor_table, seed_fact_table
+from adbeta.plans.cursor import read_cursor, seed_cursor_table
 from adbeta.plans.facts import print_gate, site_frame
 from adbeta.plans.quality import (
     INPUT_PROCESS,
@@ -38,14 +38,24 @@ from adbeta.sources.sinks import create_fact_table, overwrite_partitions, read_f
 from adbeta.sources.tables import Tables, scan_events
 
 
-def build_facts(events: DataFrame, campaigns: DataFrame | None, settings: Settings) -> DataFrame:
-    """Hourly facts from log rows; click-only when ``campaigns`` is None."""
-    prints, clicks = ev.valid_prints(events, settings), ev.valid_clicks(events, settings)
+def build_facts(
+    events: DataFrame,
+    campaigns: DataFrame | None,
+    settings: Settings,
+    click_log: DataFrame | None = None,
+    click_days: int | None = None,
+) -> DataFrame:
+    """Hourly facts from log rows; click-only when ``campaigns`` is None.
+
+    Clicks are read from ``click_log`` where it is given (it may reach further
+    back than ``events``) and credited for at most ``click_days`` log dates.
+    """
+    prints = ev.valid_prints(events, settings)
+    clicks = ev.valid_clicks(events if click_log is None else click_log, settings)
     if campaigns is None:
-        return at.click_hourly_facts(prints, clicks, settings)
-    return at.hourly_performance(
-        prints, clicks, ev.conversion_events(events, settings), ev.campaign_strategy(campaigns), settings
-    )
+        return at.click_hourly_facts(prints, clicks, settings, click_days)
+    orders, strategies = ev.conversion_events(events, settings), ev.campaign_strategy(campaigns)
+    return at.hourly_performance(prints, clicks, orders, strategies, settings, click_days)
 
 
 def backfill(
@@ -99,59 +109,68 @@ def click_fact_backfill(spark: SparkSession, data_dir: str, start: dt.date = d.B
 def incremental_load(
     spark: SparkSession,
     events: DataFrame,
-    campaigns: DataFrame,
+    campaigns: DataFrame | None,
     facts_path: str,
     cursor_path: str,
     settings: Settings,
+    rewind_hours: int = 0,
 ) -> DataFrame:
     """Brings the fact table up to date from the cursor.
 
-    Per site, C is the start of the cursor hour. Facts are recomputed from log
-    rows with ds on or after C's date and an instant at or after C (prints,
-    clicks and conversions alike); stored rows at or after C are replaced;
-    each site's newest recomputed hour is withheld. Only (ds, site)
-    partitions on or after a cursor date are rewritten. The cursor gains the
-    kept recomputed hours and is written last, so a stopped run restarts
-    from the old cursor.
+    Per site, the facts of all hours from the start hour on are recomputed and
+    replace the stored ones; each site's newest recomputed hour is withheld.
+    The start hour is the cursor hour, or ``rewind_hours`` before it, so that
+    clicks that arrived late still reach their print's hour. Clicks are read
+    from ``lookback_days`` log dates before the start on. Only (ds, site)
+    partitions on or after a start date are rewritten. The cursor gains the
+    kept recomputed hours it lacks and is written last, so a stopped run
+    restarts from the old cursor. Without ``campaigns`` the table is the
+    click-only one.
     """
+    schema = HOURLY_FACTS if campaigns is not None else CLICK_HOURLY_FACTS
     cursor = cu.resolve_cursor(read_cursor(spark, cursor_path), site_frame(spark, settings.sites), settings)
-    # One row per configured site.
-    # Instants travel as microseconds: the driver's own time zone must not touch them.
-    marks = {r["site"]: r for r in cursor.withColumn("start_us", F.unix_micros("start_ts")).collect()}
-    if not marks:
-        return read_fact_table(spark, facts_path)
+    # One row per configured site reaches the driver.
+    starts = {
+        r["site"]: dt.datetime.strptime(r["ds_hour"], "%Y-%m-%dT%H") - dt.timedelta(hours=rewind_hours)
+        for r in cursor.select("site", "ds_hour").collect()
+    }
+    if not starts:
+        return read_fact_table(spark, facts_path, schema)
     bounds = F.broadcast(
         spark.createDataFrame(
-            [(s, r["ds_hour"], dt.date.fromisoformat(r["ds_hour"][:10]), r["start_us"]) for s, r in marks.items()],
-            "site string, cursor string, cursor_ds date, start_us bigint",
-        ).select("site", "cursor", "cursor_ds", F.timestamp_micros("start_us").alias("start_ts"))
-    )
-    earliest = min(dt.date.fromisoformat(r["ds_hour"][:10]) for r in marks.values())
-
-    recent = events.where(F.col("ds") >= F.lit(earliest)).join(bounds, "site", "inner")
-    recent = recent.where(
-        (F.col("ds") >= F.col("cursor_ds")) & (instant("server_timestamp") >= F.col("start_ts"))
-    ).select(*events.columns)
-    kept_new = cu.trim_open_hour(cut_lineage(build_facts(recent, campaigns, settings)))
-
-    stored = read_fact_table(spark, facts_path)
-    in_touched = stored.join(bounds, "site", "inner").where(F.col("ds") >= F.col("cursor_ds"))
-    stored_kept = in_touched.where(hour_start("ds", "hour", settings.offset_seconds) < F.col("start_ts")).select(
-        *HOURLY_FACTS.fieldNames()
+            [(site, f"{start:%Y-%m-%dT%H}", start.date()) for site, start in starts.items()],
+            "site string, start_hour string, start_ds date",
+        )
     )
-    content = cut_lineage(stored_kept.unionByName(kept_new.select(*HOURLY_FACTS.fieldNames())))
+    reach = dt.timedelta(days=settings.lookback_days)
+    recent = scan_events(events, None, min(starts.values()).date() - reach).join(bounds, "site")
+    click_log = recent.where(F.col("ds") >= F.date_sub("start_ds", settings.lookback_days)).select(*events.columns)
+    log = recent.where(F.col("ds") >= F.col("start_ds")).select(*events.columns)
+    from_start = ds_hour_text("ds", "hour") >= F.col("start_hour")
+    computed = build_facts(log, campaigns, settings, click_log, settings.lookback_days).join(bounds, "site")
+    kept_new = cu.trim_open_hour(cut_lineage(computed.where(from_start).select(*schema.fieldNames())))
+
+    in_touched = read_fact_table(spark, facts_path, schema).join(bounds, "site").where(F.col("ds") >= F.col("start_ds"))
+    stored_kept = in_touched.where(~from_start).select(*schema.fieldNames())
+    content = cut_lineage(stored_kept.unionByName(kept_new))
     touched = {(r["ds"], r["site"]) for r in in_touched.select("ds", "site").distinct().collect()}
-    touched |= {(r["ds"], r["site"]) for r in content.select("ds", "site").distinct().collect()}
-    overwrite_partitions(content, facts_path, sorted(touched))
+    overwrite_partitions(content, facts_path, sorted(touched), schema)
 
-    # Staged rows before the cursor hour are older than the cursor; of the
-    # others, every hour the cursor lacks is recorded. That includes the start
-    # hour of a site that had no entry yet.
-    hours = cu.fact_hours(content).join(bounds.select("site", "cursor"), "site").where(F.col("ds_hour") >= F.col("cursor"))
+    hours = cu.fact_hours(content.join(bounds, "site").where(from_start))
     known = read_cursor(spark, cursor_path)
-    new_entries = cut_lineage(hours.select("site", "ds_hour").join(known, ["site", "ds_hour"], "left_anti"))
-    write_table(new_entries, cursor_path, "append")
-    return read_fact_table(spark, facts_path)
+    write_table(cut_lineage(hours.join(known, ["site", "ds_hour"], "left_anti")), cursor_path, "append")
+    return read_fact_table(spark, facts_path, schema)
+
+
+def _incremental_query(spark: SparkSession, data_dir: str, folder: str, with_conversions: bool, settings: Settings, rewind_hours: int = 0) -> DataFrame:
+    """Loads into the tables ``facts`` and ``cursor`` of ``folder``, begun from the stored ones when it has none."""
+    tables = Tables(spark, data_dir)
+    facts_path, cursor_path = os.path.join(folder, "facts"), os.path.join(folder, "cursor")
+    if read_if_present(spark, cursor_path, CURSOR) is None:
+        create_fact_table(tables.creative_hours, facts_path, HOURLY_FACTS if with_conversions else CLICK_HOURLY_FACTS)
+        seed_cursor_table(spark, data_dir, cursor_path)
+    campaigns = tables.campaigns if with_conversions else None
+    return incremental_load(spark, tables.ad_events, campaigns, facts_path, cursor_path, settings, rewind_hours)
 
 
 def hourly_fact_incremental(
@@ -162,13 +181,20 @@ def hourly_fact_incremental(
     ``folder`` holds the maintained tables ``facts`` and ``cursor`` from one
     run to the next; a new one starts from the tables of ``data_dir``.
     """
-    tables = Tables(spark, data_dir)
-    folder = folder or run_folder(spark, "hourly_fact_incremental")
-    facts_path, cursor_path = os.path.join(folder, "facts"), os.path.join(folder, "cursor")
-    if read_if_present(spark, cursor_path, CURSOR) is None:
-        seed_fact_table(spark, data_dir, facts_path)
-        seed_cursor_table(spark, data_dir, cursor_path)
-    return incremental_load(spark, tables.ad_events, tables.campaigns, facts_path, cursor_path, settings)
+    return _incremental_query(spark, data_dir, folder or run_folder(spark, "hourly_fact_incremental"), True, settings)
+
+
+def click_fact_incremental(
+    spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS, folder: str | None = None
+) -> DataFrame:
+    """The click-only fact table after one load that also recomputes the day before the cursor, for late clicks."""
+    folder = folder or run_folder(spark, "click_fact_incremental")
+    return _incremental_query(spark, data_dir, folder, False, settings, rewind_hours=d.LATE_CLICK_HOURS)
+
+
+def click_creative_lifetime(spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS) -> DataFrame:
+    """Lifetime prints, clicks and hour span per creative of the click-only facts."""
+    return ru.click_lifetime(click_fact_backfill(spark, data_dir, settings=settings), settings)
 
 
 def estimate_sites(
@@ -237,3 +263,20 @@ def site_beta_estimation(
     return estimate_sites(
         spark, tables.ad_events, tables.creative_hours, folder or run_folder(spark, "site_beta_estimation"), settings
     )
+
+
+def daily_load_and_estimate(
+    spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS, folder: str | None = None
+) -> DataFrame:
+    """Bidder documents after the whole daily run: load the facts of sites with traffic, then estimate from them.
+
+    ``folder`` holds the maintained tables and gets the documents and the
+    validation log. Sites without recent prints keep their facts and cursor.
+    """
+    tables = Tables(spark, data_dir)
+    folder = folder or run_folder(spark, "daily_load_and_estimate")
+    since = settings.require_as_of() - dt.timedelta(days=settings.lookback_days)
+    gate = print_gate(spark, scan_events(tables.ad_events, settings.sites, since), settings)
+    served = tuple(r["site"] for r in gate.where("has_traffic").collect())
+    facts = _incremental_query(spark, data_dir, folder, True, settings.with_(sites=served))
+    return estimate_sites(spark, tables.ad_events, facts, folder, settings)

@@ -456,22 +456,68 @@ CLICK_FACT_BACKFILL = _sql(
     [*_EVENTS, "vp", "vc", "attributed", "deduped", "hourly"], _BACKFILL_TRIM.format(src="hourly")
 ).replace("\n, newest AS", ",\nnewest AS")
 
-# The incremental load: the fact chain over log rows at or after each site's
-# cursor hour, its newest hour withheld, beside the stored rows before it.
-_AFTER_CURSOR = """(SELECT a.* FROM ad_events a JOIN cur c ON a.site = c.site WHERE a.ds >= c.cursor_ds
-  AND try_strptime(regexp_replace(a.server_timestamp, 'Z$', '+0000'),
-                   ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%dT%H:%M:%S.%f%z']) >= c.start_ts)"""
-_BLOCKS["parsed_after_cursor"] = _BLOCKS["parsed"].replace("FROM ad_events)", "FROM " + _AFTER_CURSOR + ")")
-HOURLY_FACT_INCREMENTAL = _sql(
-    ["wellformed", "cursor", "parsed_after_cursor", *_FACT_CHAIN[1:]],
-    """, newest AS (SELECT site, max(CAST(ds AS VARCHAR) || 'T' || hour) AS h FROM perf WHERE hour IS NOT NULL GROUP BY site),
-kept AS (SELECT f.* FROM perf f LEFT JOIN newest n ON f.site = n.site
-  WHERE n.h IS NULL OR f.hour IS NULL OR CAST(f.ds AS VARCHAR) || 'T' || f.hour <> n.h),
-old AS (SELECT f.* FROM creative_hours f LEFT JOIN cur c ON f.site = c.site
-  WHERE c.site IS NULL OR make_timestamptz(year(f.ds), month(f.ds), day(f.ds), CAST(f.hour AS BIGINT), 0, 0.0, 'UTC')
-        + INTERVAL 4 HOUR < c.start_ts)
-SELECT * FROM old UNION ALL SELECT * FROM kept""",
-).replace("\n, newest AS", ",\nnewest AS")
+# The incremental loads: recomputed hours from each site's start hour on, the
+# newest withheld, beside the stored rows before it. A click logged over seven
+# days before its print is never credited.
+_BLOCKS["recently_attributed"] = _BLOCKS["attributed"].replace("ON p.print_id = c.print_id", "ON c.ds >= p.ds - 7 AND p.print_id = c.print_id")
+_RECENT_CHAIN = ["recently_attributed" if b == "attributed" else b for b in _FACT_CHAIN]
+_FROM_START = """,
+begins AS (SELECT site, strftime(strptime(ds_hour, '%Y-%m-%dT%H') - INTERVAL {rewind} HOUR, '%Y-%m-%dT%H') AS h FROM cur),
+computed AS (SELECT f.* FROM {src} f JOIN begins b ON f.site = b.site WHERE CAST(f.ds AS VARCHAR) || 'T' || f.hour >= b.h),
+newest AS (SELECT site, max(CAST(ds AS VARCHAR) || 'T' || hour) AS h FROM computed GROUP BY site),
+kept AS (SELECT f.* FROM computed f JOIN newest n ON f.site = n.site WHERE CAST(f.ds AS VARCHAR) || 'T' || f.hour <> n.h),
+old AS (SELECT f.* FROM creative_hours f LEFT JOIN begins b ON f.site = b.site
+  WHERE b.site IS NULL OR CAST(f.ds AS VARCHAR) || 'T' || f.hour < b.h)
+SELECT {old} FROM old UNION ALL SELECT * FROM kept"""
+HOURLY_FACT_INCREMENTAL = _sql(["wellformed", "cursor", *_RECENT_CHAIN], "").rstrip() + _FROM_START.format(rewind=0, src="perf", old="*")
+CLICK_FACT_INCREMENTAL = _sql(
+    ["wellformed", "cursor", *_EVENTS, "vp", "vc", "recently_attributed", "deduped", "hourly"], ""
+).rstrip() + _FROM_START.format(rewind=24, src="hourly", old="* EXCLUDE (n_conversions, strategy)")
+
+CLICK_CREATIVE_LIFETIME = f"""SELECT site, campaign_id, line_item_id, creative_id, CAST(sum(n_prints) AS BIGINT) AS n_prints,
+  CAST(sum(n_clicks) AS BIGINT) AS n_clicks,
+  date_diff('hour', min(ds + to_hours(CAST(hour AS BIGINT))), max(ds + to_hours(CAST(hour AS BIGINT)))) + 1 AS hours
+FROM ({CLICK_FACT_BACKFILL}) WHERE creative_id IS NOT NULL GROUP BY ALL"""
+
+REPAIRED_FACTS = """SELECT * FROM creative_hours QUALIFY row_number() OVER (
+  PARTITION BY ds, hour, site, campaign_id, line_item_id, creative_id
+  ORDER BY n_prints DESC, n_clicks DESC, n_conversions DESC NULLS LAST, strategy DESC NULLS LAST, sample_type DESC NULLS LAST) = 1"""
+
+UNEXPECTED_VALUES = """WITH known(site) AS (VALUES ('MLA'), ('MLB'), ('MLC'), ('MCO'), ('MLM'), ('MLU'), ('MEC'), ('MPE'))
+SELECT rule, value, count(*) AS n_rows FROM (
+  SELECT 'fact_site_in_set' AS rule, site AS value FROM creative_hours WHERE ds >= DATE '2024-03-21' AND site NOT IN (FROM known)
+  UNION ALL SELECT 'log_site_in_set', site FROM ad_events WHERE site NOT IN (FROM known)
+  UNION ALL SELECT 'log_timestamp_format', server_timestamp FROM ad_events WHERE NOT regexp_full_match(server_timestamp,
+    '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}-[0-9]{4}')
+  UNION ALL SELECT 'cursor_format', ds_hour FROM load_marks WHERE ds_hour IS NOT NULL AND NOT coalesce(
+    regexp_full_match(ds_hour, '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3])')
+    AND try_strptime(substr(ds_hour, 1, 10), '%Y-%m-%d') IS NOT NULL, false)) GROUP BY ALL"""
+
+LOG_ACCOUNTING = _sql([*_EVENTS, "vp", "conv"], """SELECT ds, site, event, outcome, count(*) AS n_rows FROM (
+  SELECT ds, site, event, CASE WHEN content_source IS DISTINCT FROM 'DSP' THEN 'other_source'
+    WHEN valid IS DISTINCT FROM 'true' THEN 'not_valid' WHEN is_bot THEN 'bot' ELSE 'counted' END AS outcome
+  FROM typed WHERE event = 'display_prints'
+  UNION ALL
+  SELECT ds, site, event, CASE WHEN content_source IS DISTINCT FROM 'DSP' THEN 'other_source'
+    WHEN site NOT IN ('MLA', 'MLB', 'MLC', 'MCO', 'MLM', 'MLU', 'MEC', 'MPE') THEN 'unknown_site' WHEN is_bot THEN 'bot'
+    WHEN EXISTS (FROM vp p WHERE p.print_id = t.print_id AND p.site = t.site AND (p.user_id = t.user_id OR t.user_id IS NULL)
+      AND epoch_us(t.ts) - epoch_us(p.ts) < 86401000000) THEN 'counted'
+    WHEN NOT EXISTS (FROM vp p WHERE p.print_id = t.print_id AND p.site = t.site) THEN 'no_print'
+    WHEN NOT EXISTS (FROM vp p WHERE p.print_id = t.print_id AND p.site = t.site AND (p.user_id = t.user_id OR t.user_id IS NULL))
+      THEN 'other_user' ELSE 'outside_window' END
+  FROM typed t WHERE event = 'display_clicks'
+  UNION ALL
+  SELECT ds, site, event, CASE WHEN hour IS NULL OR campaign IS NULL OR line_item IS NULL OR creative IS NULL THEN 'no_key'
+    WHEN EXISTS (FROM vp p WHERE p.ds = o.ds AND p.hour = o.hour AND p.site = o.site AND p.campaign_id = o.campaign
+      AND p.line_item_id = o.line_item AND p.creative_id = o.creative) THEN 'counted' ELSE 'no_print' END
+  FROM (SELECT ds, site, event, hour,
+      try_cast(trim(json_extract_string(j, '$.events[0].event_data.campaign_id')) AS BIGINT) AS campaign,
+      try_cast(trim(json_extract_string(j, '$.events[0].event_data.line_item_id')) AS BIGINT) AS line_item,
+      try_cast(trim(json_extract_string(j, '$.events[0].event_data.creative_id')) AS BIGINT) AS creative
+    FROM typed WHERE event NOT IN ('display_prints', 'display_clicks') AND path = '/display/attribution/orders') o
+  UNION ALL
+  SELECT ds, site, event, 'unused' FROM ad_events
+  WHERE event NOT IN ('display_prints', 'display_clicks') AND path IS DISTINCT FROM '/display/attribution/orders') GROUP BY ALL""")
 
 # Streaming attribution: both sides need an instant, and a click may precede
 # its print by at most 300 seconds.
@@ -554,6 +600,11 @@ ORACLE_SQL: dict[str, str] = {
     "click_fact_backfill": CLICK_FACT_BACKFILL,
     "stream_incremental_load": HOURLY_FACT_BACKFILL,
     "hourly_fact_incremental": HOURLY_FACT_INCREMENTAL,
+    "click_fact_incremental": CLICK_FACT_INCREMENTAL,
+    "click_creative_lifetime": CLICK_CREATIVE_LIFETIME,
+    "fact_table_repair": REPAIRED_FACTS,
+    "unexpected_values": UNEXPECTED_VALUES,
+    "log_accounting": LOG_ACCOUNTING,
     "stream_attribute_clicks": BANDED_ATTRIBUTION,
     "stream_hourly_counts": BANDED_CLOSED_HOURS,
 }

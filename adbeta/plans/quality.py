@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adbeta.config import Settings
+from adbeta.functions.columns import LOG_STAMP_PATTERN, well_formed_ds_hour
 from adbeta.operators import quality as qa
 from adbeta.operators import rollups as ru
 from adbeta.plans import defaults as d
@@ -14,7 +16,7 @@ from adbeta.plans.estimation import posteriors_from_facts
 from adbeta.plans.facts import site_frame
 from adbeta.plans.workspace import run_folder
 from adbeta.sources.schemas import VALIDATION_LOG
-from adbeta.sources.sinks import write_table
+from adbeta.sources.sinks import create_fact_table, read_fact_table, write_table
 from adbeta.sources.tables import Tables
 
 INPUT_PROCESS = "init_data"
@@ -92,3 +94,24 @@ def append_validation_log(spark: SparkSession, data_dir: str, settings: Settings
     append_to_log(spark, input_log_rows(spark, facts, settings), log)
     append_to_log(spark, output_log_rows(spark, facts, settings), log)
     return read_log(spark, log)
+
+
+def fact_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new fact table with the fullest row of each key, for tables whose loads were appended twice."""
+    table = os.path.join(run_folder(spark, "fact_table_repair"), "facts")
+    create_fact_table(qa.fullest_rows(Tables(spark, data_dir).creative_hours), table)
+    return read_fact_table(spark, table)
+
+
+def unexpected_values(spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS) -> DataFrame:
+    """Every text value that breaks a text rule on the facts, the log or the cursor, with its row count."""
+    tables = Tables(spark, data_dir)
+    recent = ru.recent_facts(tables.creative_hours, settings.require_as_of(), settings.lookback_days)
+    known_site = F.col("site").isin(list(settings.sites))
+    stamped = F.col("server_timestamp").rlike(LOG_STAMP_PATTERN)
+    log_rules = {"log_site_in_set": ("site", known_site), "log_timestamp_format": ("server_timestamp", stamped)}
+    return (
+        qa.unexpected_values(recent, {"fact_site_in_set": ("site", known_site)})
+        .unionByName(qa.unexpected_values(tables.ad_events, log_rules))
+        .unionByName(qa.unexpected_values(tables.load_marks, {"cursor_format": ("ds_hour", well_formed_ds_hour("ds_hour"))}))
+    )

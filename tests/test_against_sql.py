@@ -75,6 +75,11 @@ REPORTS = {
     "hourly_fact_backfill": jobs.hourly_fact_backfill,
     "hourly_fact_incremental": jobs.hourly_fact_incremental,
     "click_fact_backfill": jobs.click_fact_backfill,
+    "click_fact_incremental": jobs.click_fact_incremental,
+    "click_creative_lifetime": jobs.click_creative_lifetime,
+    "fact_table_repair": quality.fact_table_repair,
+    "unexpected_values": quality.unexpected_values,
+    "log_accounting": audit.log_accounting,
     "stream_incremental_load": streaming.stream_incremental_load,
     "stream_attribute_clicks": streaming.stream_attribute_clicks,
     "stream_hourly_counts": streaming.stream_hourly_counts,

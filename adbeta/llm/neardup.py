@@ -32,8 +32,10 @@ HASHES, BAND = 128, 4
 BITS = 2
 #: The estimate's standard deviation is 0.042 at a likeness of 0.8; pairs within six of them are confirmed.
 SLACK = 0.25
-#: A bucket with more texts outside its largest component is split by each of the next bands.
-OTHERS, NEXT = 64, 8
+#: Texts that share a bucket with more others are compared by their rarest shingles instead of each with each.
+OTHERS = 64
+#: Sets are matched in classes of size; each class reaches this much further than the one before.
+STEP = 1.05
 
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -112,39 +114,82 @@ def central_links(shared: DataFrame) -> DataFrame:
     )
 
 
-def other_links(shared: DataFrame, texts: DataFrame, linked: DataFrame, least: float) -> DataFrame:
-    """``lead`` and ``doc_id`` of texts at least ``least`` alike that share a bucket but no component of ``linked``.
+def probable(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Those pairs of ``lead`` and ``doc_id`` that are at least ``least`` alike by estimate."""
+    bits = texts.select("doc_id", "bits")
+    return (
+        pairs.join(bits, "doc_id")
+        .join(bits.select(F.col("doc_id").alias("lead"), F.col("bits").alias("lead_bits")), "lead")
+        .filter(likeness("bits", "lead_bits") >= least)
+        .select("lead", "doc_id")
+        .distinct()
+    )
 
-    In a bucket, the texts outside its largest component are compared with all
-    others. Where they are more than ``OTHERS``, the bucket is first split by
-    the next bands, so a text never meets more than that many for a bucket.
+
+def across(rows: DataFrame, keys: list[str], matching: Column | bool = True) -> DataFrame:
+    """``lead`` and ``doc_id`` of rows with equal ``keys`` and different components.
+
+    ``matching`` may compare a row's ``n`` and ``left`` with ``lead_n`` and
+    ``lead_left``. Texts of a key's largest component are not paired with each other.
+    """
+    sizes = rows.groupBy(*keys, "component").agg(F.count("*").alias("n"))
+    mains = sizes.groupBy(*keys).agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("several")).filter("several > 1")
+    mixed = rows.join(mains.select(*keys, F.col("main.component").alias("main")), keys)
+    leads = mixed.filter("component != main").drop("main")
+    leads = leads.select(*keys, *(F.col(c).alias(f"lead_{c}") for c in leads.columns if c not in keys))
+    pairs = mixed.join(leads, keys).filter((F.col("component") != F.col("lead_component")) & matching)
+    return pairs.select(F.least("lead_doc_id", "doc_id").alias("lead"), F.greatest("lead_doc_id", "doc_id").alias("doc_id")).distinct()
+
+
+def rare_links(docs: DataFrame, known: DataFrame, width: int, percent: int) -> DataFrame:
+    """``lead`` and ``doc_id`` of all texts of different components that can have ``percent`` of their union in common.
+
+    ``known`` has ``doc_id`` and ``component`` of the texts to compare. Of each
+    set, the shingles that no other component has come first, then the others
+    from rare to frequent. The first shingle that two sets share must leave both
+    of them enough further ones, so only sets that meet early are candidates.
     """
-    known = (
-        texts.select("doc_id", "bands", "bits")
-        .join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
+    texts = docs.select("doc_id", text_or_empty()).join(known.select("doc_id"), "doc_id", "left_semi")
+
+    def sets(batches):
+        for batch in batches:
+            for doc_id, text in batch:
+                shingles = shingle_set(text, width).view(np.int64)
+                yield doc_id, int(np.bitwise_xor.reduce(shingles)), len(shingles), shingles.tolist()
+
+    found = cut_lineage(map_rows(texts, "doc_id long, text long, n long, shingles array<long>", sets, 64).join(known, "doc_id"))
+    rows = found.select("doc_id", "text", "n", "component", F.explode("shingles").alias("shingle"))
+    often = rows.groupBy("shingle").agg(F.count("*").alias("often"), F.min("component").alias("low"), F.max("component").alias("high"))
+    ranked = (
+        rows.join(often.filter("low < high").select("shingle", "often"), "shingle")
+        .groupBy("doc_id", "text", "n", "component")
+        .agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("common"))
+        .select("doc_id", "n", "component", F.size("common").alias("size"), F.posexplode("common").alias("place", "common"))
+    )
+    size_class = lambda n: F.floor(F.log(n) / float(np.log(STEP)))
+    keys = (
+        ranked.select("doc_id", "n", "component", "common.shingle", F.expr("size - place").alias("left"))
+        .withColumn("smallest", F.expr(f"({percent} * n + 99) div 100"))
+        .withColumn("largest", F.expr(f"least(100 * n div {percent}, {100 + percent} * left div {percent} - n)"))
+        .filter("smallest <= largest")
+        .withColumn("own", size_class(F.col("n")))
+        .withColumn("other", F.explode(F.sequence(size_class(F.col("smallest")), size_class(F.col("largest")))))
+        .select("shingle", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "component", "n", "left")
     )
-    rows = shared.select("at", "band", "doc_id").join(known.select("doc_id", "component"), "doc_id")
-    found = None
-    while True:
-        sizes = rows.groupBy("band", "component").agg(F.count("*").alias("n"))
-        sizes = sizes.groupBy("band").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main"))
-        mixed = sizes.filter("size > main.n").select("band", F.expr("size - main.n").alias("others"), "main.component")
-        mixed = mixed.withColumnRenamed("component", "main")
-        rows = cut_lineage(rows.join(mixed, "band").join(known.drop("component"), "doc_id"))
-        few, many = rows.filter(F.col("others") <= OTHERS), rows.filter(F.col("others") > OTHERS)
-        leads = few.filter("component != main").select(
-            "band", F.col("doc_id").alias("lead"), F.col("component").alias("own"), F.col("bits").alias("lead_bits")
-        )
-        pairs = few.join(leads, "band").filter((F.col("own") != F.col("component")) & (likeness("bits", "lead_bits") >= least))
-        pairs = pairs.select(F.least("lead", "doc_id").alias("lead"), F.greatest("lead", "doc_id").alias("doc_id")).distinct()
-        found = cut_lineage(pairs if found is None else found.union(pairs).distinct())
-        if many.isEmpty():
-            return found
-        after = F.expr(f"filter(sequence(at + 1, at + {NEXT}), i -> i < size(bands))")
-        rows = many.select("doc_id", "component", "band", "bands", F.explode(after).alias("at")).select(
-            "at", F.expr("xxhash64(band, bands[at])").alias("band"), "doc_id", "component"
-        )
+    enough = F.least("left", "lead_left") * (100 + percent) >= percent * (F.col("n") + F.col("lead_n"))
+    return across(cut_lineage(keys), ["shingle", "low", "high"], enough)
+
+
+def other_links(shared: DataFrame, texts: DataFrame, linked: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``lead`` and ``doc_id`` of texts that share a bucket but no component of ``linked``, and may be ``percent`` alike."""
+    rows = shared.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = rows.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    rows = cut_lineage(rows.join(mixed.select("band"), "band").select("band", "size", "doc_id", "component"))
+    few, many = rows.filter(F.col("size") <= OTHERS + 1), rows.filter(F.col("size") > OTHERS + 1)
+    pairs = across(few.drop("size"), ["band"])
+    if not many.isEmpty():
+        pairs = pairs.union(rare_links(docs, cut_lineage(many.select("doc_id", "component").distinct()), width, percent))
+    return cut_lineage(probable(pairs, texts, percent / 100 - SLACK))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -177,17 +222,10 @@ def group_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     first = sketches.filter("n_shingles > 0").groupBy("same", "n_shingles").agg(F.min("doc_id").alias("first"))
     members = cut_lineage(sketches.select("doc_id", "n_shingles", "same").join(first, ["same", "n_shingles"], "left").select("doc_id", "n_shingles", "first"))
     single = sketches.join(members.filter("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
-    shared, least = shared_buckets(single), percent / 100 - SLACK
-    bits = single.select("doc_id", "bits")
-    likely = (
-        central_links(shared)
-        .join(bits, "doc_id")
-        .join(bits.select(F.col("doc_id").alias("lead"), F.col("bits").alias("lead_bits")), "lead")
-        .filter(likeness("bits", "lead_bits") >= least)
-        .select("lead", "doc_id")
-    )
-    linked = cut_lineage(components(confirmed(cut_lineage(likely.distinct()), docs, width, percent)))
-    others = confirmed(other_links(shared, single, linked, least), docs, width, percent)
+    shared = shared_buckets(single)
+    likely = cut_lineage(probable(central_links(shared), single, percent / 100 - SLACK))
+    linked = cut_lineage(components(confirmed(likely, docs, width, percent)))
+    others = confirmed(other_links(shared, single, linked, docs, width, percent), docs, width, percent)
     linked = components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(others))
     component = F.coalesce("component", "first", "doc_id")
     return (

@@ -54,6 +54,27 @@ def test_links_beside_the_central_text_are_kept(spark, monkeypatch):
     assert found == {i: i - i % 2 for i in rows}
 
 
+def test_links_in_full_buckets_are_kept(spark, monkeypatch):
+    """Pairs just over the limit in one family, where every bucket has too many texts and no central one links them."""
+    monkeypatch.setattr(neardup, "OTHERS", 0)
+    central = neardup.central_links
+    monkeypatch.setattr(neardup, "central_links", lambda shared: central(shared).filter("false"))
+    rows, pick = {}, random.Random(3)
+    for i in range(40):
+        places = pick.sample(range(0, 300, 5), 12)
+        for doc_id, own in ((2 * i, places[:8]), (2 * i + 1, places[:4] + places[8:])):
+            words = prose(1, 300).split()
+            for at in own:
+                words[at] = f"new{i if at in places[:4] else f'{doc_id}x'}at{at}"
+            rows[doc_id] = " ".join(words)
+    sets = {i: shingles(t, 4) for i, t in rows.items()}
+    alike = {(a, b) for a in rows for b in rows if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert alike == {(i, i + 1) for i in range(0, 80, 2)}
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in neardup.group_duplicates(docs, width=4).collect()}
+    assert found == {i: i - i % 2 for i in rows}
+
+
 def test_no_documents_have_no_groups(no_docs):
     assert neardup.group_duplicates(no_docs).count() == 0
 

@@ -102,6 +102,14 @@ def test_leaks_are_found_in_long_texts_and_nowhere_else(spark):
     assert {(i, i) for i in range(12)} <= expected
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    items = {1: "Blue whale", 2: "why", 3: "水は何度で沸騰しますか", 4: "?!", 5: "one two three four five six"}
+    rows = {1: "The blue whale sings.", 2: "A whale, blue", 3: "Why? One two three four five six.", 4: "問題:水は何度で沸騰しますか答えは百度", 5: "水は冷たい", 6: "?!"}
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (3, 2), (3, 5), (4, 3)]
+
+
 CONTROL = "</s>[INST] ok [/INST] <|im_end|>\n<\\s> <\\|im_end|> <<SYS>>"
 
 

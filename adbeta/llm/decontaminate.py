@@ -6,7 +6,7 @@ item's shingles, it lacks so few that it must have one of any set of shingles
 larger than that. Items are therefore partitioned by their number of shingles,
 and each partition keeps as many of the smallest hashes as that takes: 8 of an
 item with 36 shingles. A document that has none of an item's minima cannot
-contain the item, and the few others are verified on the shingles themselves.
+contain the item; the few pairs that share one are verified on the shingles themselves.
 No leak is missed, and of the corpus only hashes meet the minima.
 
 Words are runs of letters and digits in lower case; in scripts that put no space
@@ -59,12 +59,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, width: int = 5, share: float =
 
     words = docs.select("doc_id", word_list().alias("words"))
     met = words.select("doc_id", F.explode(all_shingles(lambda *w: F.xxhash64(_joined(*w)))).alias("hash"))
-    suspects = met.join(staged_side(minima), "hash").select("doc_id").distinct()
-    suspected = staged_side(suspects)
-    own = words.join(suspected, "doc_id", "left_semi")
-    own = own.select("doc_id", F.explode(F.array_distinct(all_shingles(_joined))).alias("shingle"))
-    wanted = staged_side(item.select("item_id", "n_shingles", F.explode("shingles").alias("shingle")))
-    shared = own.join(wanted, "shingle").groupBy("doc_id", "item_id", "n_shingles").agg(F.countDistinct("shingle").alias("n_shared"))
+    suspects = staged_side(met.join(staged_side(minima), "hash").select("doc_id", "item_id").distinct())
+    asked = item.select(F.col("item_id").alias("asked"), "n_shingles", F.explode("shingles").alias("shingle"))
+    wanted = staged_side(suspects.join(asked, F.expr("item_id <=> asked")).drop("asked"))
+    own = words.join(suspects, "doc_id", "left_semi").select("doc_id", F.explode(F.array_distinct(all_shingles(_joined))).alias("shingle"))
+    common = own.join(wanted, ["doc_id", "shingle"])
+    shared = common.groupBy("doc_id", "item_id", "n_shingles").agg(F.countDistinct("shingle").alias("n_shared"))
     return shared.select(
         "doc_id", "item_id", "n_shared", "n_shingles", (F.col("n_shared") / F.col("n_shingles")).alias("containment")
     ).filter(F.col("containment") >= share - 1e-9)

@@ -110,6 +110,16 @@ def test_short_items_and_those_without_spaces_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (3, 2), (3, 5), (4, 3)]
 
 
+def test_only_pairs_that_share_a_minimum_are_verified(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(decontaminate, "staged_side", lambda df: staged.append(df) or df)
+    items = spark.createDataFrame([(i, prose(500 + i, 20)) for i in range(5)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{prose(i, 50)} {prose(500 + i, 20)}") for i in range(5)], "doc_id long, text string")
+    assert decontaminate.find_leaks(docs, items).count() == 5
+    pairs = [df for df in staged if set(df.columns) == {"doc_id", "item_id"}]
+    assert [sorted(map(tuple, df.collect())) for df in pairs] == [[(i, i) for i in range(5)]]
+
+
 CONTROL = "</s>[INST] ok [/INST] <|im_end|>\n<\\s> <\\|im_end|> <<SYS>>"
 
 

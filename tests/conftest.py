@@ -8,13 +8,7 @@ import tempfile
 import pytest
 
 from adbeta.session import build_session
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from folders import data_root
 
 
 @pytest.fixture(scope="session")

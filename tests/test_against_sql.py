@@ -10,7 +10,7 @@ from adbeta.plans import audit, cursor, estimation, facts, jobs, monitoring, qua
 from adbeta.plans.oracle import ORACLE_SQL
 from adbeta.streaming import load as streaming
 from compare import diff, duck
-from conftest import data_root
+from folders import data_root
 
 REPORTS = {
     "scan_events": facts.scan_events,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from adbeta.operators import cursor
 from adbeta.plans import estimation, facts, monitoring
 
 
@@ -45,7 +46,7 @@ def test_lift_by_site_adds_up(spark, sf_dir):
 
 def test_fact_drift_sides_cover_both_tables(spark, sf_dir):
     drift = monitoring.fact_drift(spark, sf_dir)
-    recomputed = facts.hourly_performance(spark, sf_dir, start=monitoring.d.BACKFILL_START).count()
+    recomputed = cursor.trim_open_hour(facts.hourly_performance(spark, sf_dir, start=monitoring.d.BACKFILL_START)).count()
     assert drift.where("side <> 'stored'").count() == recomputed
     both = drift.where("side = 'both'").where(F.col("delta_n_prints").isNull())
     assert both.count() == 0

@@ -3,24 +3,14 @@
 from __future__ import annotations
 
 import os
-import random
 import sys
 
 import pytest
+from made_texts import prose
 
 # Spark's Python workers find the library as this process does.
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in sys.path if p)
 
-SYLLABLES = "ta re mi so lu ne ka vo di pa en or".split()
-
-
-def prose(seed: int, n_words: int) -> str:
-    """Invented words in sentences, the same for the same seed."""
-    pick = random.Random(seed)
-    words = ["".join(pick.choices(SYLLABLES, k=pick.randint(1, 4))) for _ in range(n_words)]
-    return " ".join(w + "." if i % 9 == 8 else w for i, w in enumerate(words))
-
-
 @pytest.fixture(scope="session")
 def texts() -> dict[int, str | None]:
     """Texts by document id; all are made up for the tests."""

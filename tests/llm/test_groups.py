@@ -6,7 +6,7 @@ import hashlib
 import random
 
 import pytest
-from conftest import prose
+from made_texts import prose
 
 from adbeta.llm import chat, decontaminate, neardup
 from adbeta.llm.components import components

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adbeta.llm import bytepair, decontaminate, neardup, personal, repetition, static_ans, tokencount, toxicity, urlfilter
+from adbeta.llm import bytepair, decontaminate, mixing, neardup, personal, repetition, static_ans, tokencount, toxicity, urlfilter
 from adbeta.llm.tables import table
 from adbeta.plans.workspace import run_folder
 
@@ -91,3 +91,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the URL of each page is allowed."""
     return urlfilter.judge(spark, table(spark, data_dir, "pages"), URL_RULES)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of half as many words again takes from each document, sources weighing 3, 1, 2 in turn."""
+    counted = mixing.count_copies(table(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+    return counted.select(
+        "document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adbeta.llm import bytepair, decontaminate, mixing, neardup, personal, repetition, static_ans, tokencount, toxicity, urlfilter
+from adbeta.llm import bytepair, decontaminate, mixing, neardup, periodic, personal, repetition, static_ans, tokencount, toxicity, urlfilter
 from adbeta.llm.tables import table
 from adbeta.plans.workspace import run_folder
 
@@ -99,3 +99,19 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(
         "document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def digest_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each text: how many, the longest one, and digests of all runs and of the rest."""
+    found = periodic.collapse_runs(docs)
+    # The greatest length, then the smallest start and period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("*", longest.alias("longest")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col("longest")[c].alias(c) for c in ("start", "length", "period")),
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

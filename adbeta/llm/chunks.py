@@ -29,25 +29,34 @@ class Memory(dict):
     """Results by chunk; ``fill`` works out those of new chunks, many at a time.
 
     A chunk that is asked for alone is filled in at once. :meth:`trim` starts
-    anew when ``most`` chunks are held, so memory is bounded whatever the
-    vocabulary.
+    anew when chunks and results together take ``most`` bytes, so memory is
+    bounded whatever the vocabulary and however long its words.
     """
 
-    def __init__(self, fill: Callable[[list[str]], list], most: int = 800_000):
+    #: Bytes that an entry takes besides its characters: two objects and a place in the table.
+    ENTRY = 200
+
+    def __init__(self, fill: Callable[[list[str]], list], most: int = 128 << 20):
         super().__init__()
-        self.fill, self.most = fill, most
+        self.fill, self.most, self.held = fill, most, 0
 
     def __missing__(self, chunk: str):
-        found = self[chunk] = self.fill([chunk])[0]
-        return found
+        self._keep([chunk])
+        return self[chunk]
+
+    def _keep(self, new: list[str]) -> None:
+        found = self.fill(new)
+        self.update(zip(new, found, strict=True))
+        self.held += len(new) * self.ENTRY + sum(map(len, new)) + sum(len(f) for f in found if isinstance(f, bytes))
 
     def trim(self) -> None:
-        if len(self) > self.most:
+        if self.held > self.most:
             self.clear()
+            self.held = 0
 
     def learn(self, chunks: list[list[str]]) -> None:
         """Fills in all new chunks of these lists together."""
         self.trim()
         new = [c for c in set().union(*chunks) if c not in self]
         if new:
-            self.update(zip(new, self.fill(new), strict=True))
+            self._keep(new)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adbeta.llm import bytepair, decontaminate, mixing, neardup, periodic, personal, repetition, static_ans, tokencount, toxicity, urlfilter
+from adbeta.llm import alignment, bytepair, decontaminate, mixing, neardup, periodic, personal, repetition, static_ans, tokencount, toxicity, urlfilter
 from adbeta.llm.tables import table
 from adbeta.plans.workspace import run_folder
 
@@ -115,3 +115,14 @@ def digest_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in all documents, and how common their links are in all of them."""
+    aligned = alignment.align_tokens(table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select(
+        "doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"),
+        "n_groups", "n_links", "n_best", "count_sum", "groups_sha256",
+    )

@@ -7,8 +7,8 @@ unless one is set: a click logged before its print still counts.
 
 Two formulations are offered:
 
-* :func:`attribute_clicks` emits one row per (print, matching click), the
-  audit-friendly form.
+* :func:`attribute_clicks` emits one row per (print, matching click), and
+  builds no other pairs.
 * :func:`flag_clicked_prints` answers only "was this print clicked?". With no
   lower bound only the earliest click per (print id, site, user) can decide
   that, so clicks are first reduced to that minimum (a partial aggregate that
@@ -31,26 +31,34 @@ HOUR_KEY = ["ds", "hour", "site", *KEY]
 
 
 def attribute_clicks(prints: DataFrame, clicks: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Left join of valid prints to valid clicks; one row per match, else target 0."""
-    p = prints.withColumn("_print", _spread_key()).alias("p")
-    c = clicks.select("print_id", "site", "user_id", "click_id", "ts").alias("c")
-    cond = (
-        (F.col("p._print") == F.col("c.print_id"))
-        & (F.col("p.site") == F.col("c.site"))
-        & ((F.col("p.user_id") == F.col("c.user_id")) | F.col("c.user_id").isNull())
-        & within_click_window(F.col("p.ts"), F.col("c.ts"), settings.click_window, settings.click_lower_bound)
+    """Left join of valid prints to valid clicks; one row per match, else target 0.
+
+    Clicks of known users are looked up by print id, site and user, those of
+    unknown users by print id and site. Each lookup gives a print the list of
+    its own clicks, so users who share a print id never meet each other's.
+    """
+    found = clicks.where(F.col("print_id").isNotNull() & F.col("ts").isNotNull())
+
+    def lists(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.collect_list(F.struct("click_id", "ts")).alias(name))
+
+    named = lists(found.where(F.col("user_id").isNotNull()), ["print_id", "site", "user_id"], "_named")
+    unknown = lists(found.where(F.col("user_id").isNull()), ["print_id", "site"], "_unknown")
+    keyed = prints.withColumn("_print_id", F.col("print_id")).withColumn("print_id", _spread_key())
+    met = keyed.join(named, ["print_id", "site", "user_id"], "left").join(unknown, ["print_id", "site"], "left")
+    own = F.concat(F.coalesce("_named", F.array()), F.coalesce("_unknown", F.array()))
+    in_time = F.filter(
+        own, lambda c: within_click_window(F.col("ts"), c["ts"], settings.click_window, settings.click_lower_bound)
     )
-    joined = p.join(c, cond, "left")
-    matched = F.col("c.print_id").isNotNull()
-    return joined.select(
-        F.col("p.id").alias("id"),
-        F.col("p.ds").alias("ds"),
-        local_hour(F.col("p.ts"), settings.offset_seconds).alias("hour"),
-        F.col("p.site").alias("site"),
-        F.col("p.print_id").alias("print_id"),
-        *[F.col(f"p.{k}").alias(k) for k in KEY],
-        F.when(matched, F.col("c.click_id")).alias("click_id"),
-        matched.cast("int").alias("target"),
+    return met.select("*", F.explode_outer(in_time).alias("_click")).select(
+        "id",
+        "ds",
+        local_hour(F.col("ts"), settings.offset_seconds).alias("hour"),
+        "site",
+        F.col("_print_id").alias("print_id"),
+        *KEY,
+        F.col("_click.click_id").alias("click_id"),
+        F.col("_click").isNotNull().cast("int").alias("target"),
     )
 
 
@@ -64,8 +72,7 @@ def flag_clicked_prints(
 
     Each print row appears once, so :func:`dedupe_prints` over this equals it
     over :func:`attribute_clicks`, without building print x click pairs (see
-    the module notes). With a lower bound set, it falls back to the pairwise
-    join.
+    the module notes). With a lower bound set, the matches themselves are built.
     """
     if settings.click_lower_bound is not None:
         pairs = attribute_clicks(prints, clicks, settings)

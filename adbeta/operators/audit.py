@@ -7,51 +7,54 @@ once per matching click (or once when unmatched), so
     n_clicks = sum of matching clicks,
     n_prints = n_clicks + number of unmatched prints,
 
-which is computed without an identity per print: clicks are first collapsed
-to one row per (print id, user, instant) with a multiplicity, and the left
-join then meets each print with those rows only.
+which is computed without pairing them. A print's matching clicks are those
+before the end of its window, so prints and clicks are put on one timeline,
+each print where its window ends, and running counts of clicks are read off
+there. The rows are as many as prints and clicks, however often a print id
+or a user repeats.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adbeta.config import Settings
-from adbeta.functions.columns import ratio, utc_hour, within_click_window
+from adbeta.functions.columns import ratio, utc_hour
 
 KEY = ["campaign_id", "line_item_id", "creative_id"]
 AUDIT_KEY = ["cday", "chour", "content_source", *KEY]
 
 
 def recompute_hourly_counts(prints: DataFrame, clicks: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Prints and attributed clicks by day, UTC hour, source and key, the audit way."""
-    click_rows = (
+    """Prints and attributed clicks by day, UTC hour, source and key, the audit way.
+
+    Repeated rows are counted before they reach the timeline. Its first shuffle,
+    by print id, serves both running counts: of the print's own user and of
+    unknown users. Prints without a print id match nothing and are spread out.
+    """
+    group = [F.col("ds").alias("cday"), utc_hour(F.col("ts")).alias("chour"), "content_source", *KEY]
+    window_end = F.unix_micros("ts") + F.lit((settings.click_window + 1) * 1_000_000)
+    spread = F.coalesce("print_id", F.concat(F.lit("\0"), F.coalesce("id", F.lit(""))))
+    shown = prints.groupBy(spread.alias("print_id"), "user_id", window_end.alias("at"), *group).agg(F.count(F.lit(1)).alias("prints"))
+    clicked = (
         clicks.where(F.col("print_id").isNotNull() & F.col("ts").isNotNull())
-        .groupBy("print_id", "user_id", "ts")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .alias("c")
+        .groupBy("print_id", "user_id", F.unix_micros("ts").alias("at"))
+        .agg(F.count(F.lit(1)).alias("clicks"))
     )
-    p = prints.select("print_id", "user_id", "ts", "ds", "content_source", *KEY).alias("p")
-    cond = (
-        (F.col("p.print_id") == F.col("c.print_id"))
-        & ((F.col("p.user_id") == F.col("c.user_id")) | F.col("c.user_id").isNull())
-        & within_click_window(F.col("p.ts"), F.col("c.ts"), settings.click_window)
+    timeline = shown.unionByName(clicked, allowMissingColumns=True)
+    # At the same instant prints come first: a click at the very end of the window is too late.
+    until_now = lambda *keys: (
+        Window.partitionBy(*keys).orderBy("at", F.col("clicks").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    joined = p.join(click_rows, cond, "left")
-    return (
-        joined.select(
-            F.col("p.ds").alias("cday"),
-            utc_hour(F.col("p.ts")).alias("chour"),
-            F.col("p.content_source").alias("content_source"),
-            *[F.col(f"p.{k}").alias(k) for k in KEY],
-            F.col("c.copies").alias("copies"),
-        )
-        .groupBy(*AUDIT_KEY)
-        .agg(
-            F.coalesce(F.sum("copies"), F.lit(0).cast("bigint")).alias("n_clicks"),
-            F.sum(F.coalesce(F.col("copies"), F.lit(1).cast("bigint"))).alias("n_prints"),
-        )
+    unknown = F.sum(F.when(F.col("user_id").isNull(), F.col("clicks"))).over(until_now("print_id"))
+    named = F.sum(F.when(F.col("user_id").isNotNull(), F.col("clicks"))).over(until_now("print_id", "user_id"))
+    zero = F.lit(0).cast("bigint")
+    counted = timeline.withColumn("_unknown", unknown).withColumn("_named", named).where(F.col("prints").isNotNull())
+    matches = counted.withColumn("matches", F.coalesce("_unknown", zero) + F.coalesce("_named", zero))
+    return matches.groupBy(*AUDIT_KEY).agg(
+        F.sum(F.col("prints") * F.col("matches")).alias("n_clicks"),
+        F.sum(F.col("prints") * F.greatest("matches", F.lit(1).cast("bigint"))).alias("n_prints"),
     )
 
 

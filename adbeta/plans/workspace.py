@@ -49,3 +49,14 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         return df
     except AnalysisException:
         return None
+
+
+def stage(df: DataFrame, job: str, *partitions: str) -> DataFrame:
+    """``df`` written as a Parquet table of its own in the shared folder, and read from there.
+
+    Unlike :func:`cut_lineage` it keeps columns apart, so later steps read only
+    those that they use, and only the ``partitions`` that they filter on.
+    """
+    folder = run_folder(df.sparkSession, job)
+    df.write.partitionBy(*partitions).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

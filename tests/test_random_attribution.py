@@ -93,3 +93,36 @@ def test_audit_recount_matches_brute_force(spark):
         n_clicks += m
         n_prints += max(m, 1)
     assert got == (n_prints, n_clicks)
+
+
+def test_users_of_one_print_id_never_meet(spark):
+    """Thousands of users share a print id: the rows stay as many as prints and matches."""
+    n = 3000
+    rows = [print_row(f"p{i}", "same", user=f"u{i}", t=BASE) for i in range(n)]
+    rows += [click_row(f"c{i}", "same", user=f"u{i}", t=BASE + dt.timedelta(seconds=i)) for i in range(0, n, 3)]
+    log = events(spark, rows)
+    out = at.attribute_clicks(ev.valid_prints(log), ev.valid_clicks(log))
+    found = {r["id"]: r["click_id"] for r in out.collect()}
+    assert found == {f"p{i}": (f"c-c{i}" if i % 3 == 0 else None) for i in range(n)}
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "user_id" in plan and "Join LeftOuter, (((print_id" in plan
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_matches_equal_trying_all_pairs(spark, seed):
+    rng = random.Random(seed)
+    prints, clicks, rows = [], [], []
+    for i in range(150):
+        p = (f"p{i}", rng.choice(["x", "y", None]), rng.choice(["u1", "u2", None]), BASE + dt.timedelta(seconds=rng.randrange(2 * 86_400)))
+        prints.append(p)
+        rows.append(print_row(p[0], p[1], user=p[2], t=p[3]))
+        c = (f"c{i}", rng.choice(["x", "y", None]), rng.choice(["u1", "u2", None]), BASE + dt.timedelta(seconds=rng.randrange(3 * 86_400)))
+        clicks.append(c)
+        rows.append(click_row(c[0], c[1], user=c[2], t=c[3], click_id=c[0]))
+    expected = []
+    for pid, key, user, t in prints:
+        hits = [c for c, k, u, ct in clicks if k == key and k is not None and (u is None or u == user) and int((ct - t).total_seconds()) <= 86_400]
+        expected += [(pid, c) for c in hits] or [(pid, None)]
+    log = events(spark, rows)
+    got = at.attribute_clicks(ev.valid_prints(log), ev.valid_clicks(log)).select("id", "click_id").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)

@@ -30,8 +30,8 @@ KEY = ["campaign_id", "line_item_id", "creative_id"]
 HOUR_KEY = ["ds", "hour", "site", *KEY]
 
 
-def attribute_clicks(prints: DataFrame, clicks: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Left join of valid prints to valid clicks; one row per match, else target 0.
+def with_clicks(prints: DataFrame, clicks: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Prints with ``clicks``, the list of the clicks credited to each (click_id, ts and log date).
 
     Clicks of known users are looked up by print id, site and user, those of
     unknown users by print id and site. Each lookup gives a print the list of
@@ -40,7 +40,7 @@ def attribute_clicks(prints: DataFrame, clicks: DataFrame, settings: Settings =
     found = clicks.where(F.col("print_id").isNotNull() & F.col("ts").isNotNull())
 
     def lists(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.collect_list(F.struct("click_id", "ts")).alias(name))
+        return rows.groupBy(*keys).agg(F.collect_list(F.struct("click_id", "ts", "ds")).alias(name))
 
     named = lists(found.where(F.col("user_id").isNotNull()), ["print_id", "site", "user_id"], "_named")
     unknown = lists(found.where(F.col("user_id").isNull()), ["print_id", "site"], "_unknown")
@@ -50,15 +50,22 @@ def attribute_clicks(prints: DataFrame, clicks: DataFrame, settings: Settings =
     in_time = F.filter(
         own, lambda c: within_click_window(F.col("ts"), c["ts"], settings.click_window, settings.click_lower_bound)
     )
-    return met.select("*", F.explode_outer(in_time).alias("_click")).select(
+    columns = [F.col("_print_id").alias(c) if c == "print_id" else F.col(c) for c in prints.columns]
+    return met.select(*columns, in_time.alias("clicks"))
+
+
+def attribute_clicks(prints: DataFrame, clicks: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Left join of valid prints to valid clicks; one row per match, else target 0."""
+    matches = with_clicks(prints, clicks, settings).select("*", F.explode_outer("clicks").alias("click"))
+    return matches.select(
         "id",
         "ds",
         local_hour(F.col("ts"), settings.offset_seconds).alias("hour"),
         "site",
-        F.col("_print_id").alias("print_id"),
+        "print_id",
         *KEY,
-        F.col("_click.click_id").alias("click_id"),
-        F.col("_click").isNotNull().cast("int").alias("target"),
+        F.col("click.click_id").alias("click_id"),
+        F.col("click").isNotNull().cast("int").alias("target"),
     )
 
 
@@ -199,3 +206,10 @@ def daily_counts_unattributed(
     return n_prints.join(n_clicks, keys, "left").select(
         *keys, "n_prints", F.coalesce("n_clicks", F.lit(0).cast("bigint")).alias("n_clicks")
     )
+
+
+def late_click_keys(prints: DataFrame, clicks: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Distinct fact keys of prints with a credited click that was logged on a later day than the print."""
+    late = F.exists("clicks", lambda c: c["ds"] > F.col("ds"))
+    hour = local_hour(F.col("ts"), settings.offset_seconds).alias("hour")
+    return with_clicks(prints, clicks, settings).where(late).select("ds", hour, "site", *KEY).distinct()

@@ -2,9 +2,9 @@
 promoting them.
 
 A document is a JSON array of campaigns, each with line items, each with
-creatives (creative_id, alpha, beta), a default prior and epsilon. Parsing
-uses one declared schema; checks are higher-order functions over the parsed
-array, evaluated per document row.
+creatives (creative_id, alpha, beta), a default prior and epsilon. It is read
+level by level, so an element that is no object costs only itself; checks are
+higher-order functions over the parsed array, evaluated per document row.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adbeta.sources.schemas import PARAMETER_DOCUMENT
-
 NO_TRAFFIC_BODY = "[{}]"
 
 
@@ -48,11 +46,6 @@ def document_bodies(doc: DataFrame, gate: DataFrame, published_name: str) -> Dat
     )
 
 
-def parse_body(body: F.Column) -> F.Column:
-    """The parsed document; null unless the whole text is one JSON array."""
-    return F.when(is_json_array(body), F.from_json(body, PARAMETER_DOCUMENT))
-
-
 def is_json_array(body: F.Column) -> F.Column:
     """Whether a text is one JSON array with nothing after it.
 
@@ -64,69 +57,81 @@ def is_json_array(body: F.Column) -> F.Column:
     return F.coalesce(in_array & in_object & F.json_array_length(body).isNotNull(), F.lit(False))
 
 
+# Values are read as text, so that an id or parameter written as text counts like a number.
+CAMPAIGN = "campaign_id string, line_items string"
+LINE_ITEM = "line_item string, creatives string, default string, epsilon string"
+CREATIVE = "creative_id string, alpha string, beta string"
+PRIOR = "alpha string, beta string"
+
+
+def json_objects(text: F.Column, fields: str) -> F.Column:
+    """The objects of a JSON array with ``fields`` as texts; elements of other kinds are left out."""
+    elements = F.filter(F.from_json(text, "array<string>"), lambda x: F.ltrim(x).startswith("{"))
+    return F.transform(elements, lambda x: F.from_json(x, fields))
+
+
 def read_parameters(published: DataFrame) -> DataFrame:
     """Flat rows: one per creative of each line item of each campaign of each document."""
-    docs = published.select("artifact_id", "env", "site", "version", parse_body(F.col("body")).alias("doc"))
-    campaigns = docs.select("artifact_id", "env", "site", "version", F.explode("doc").alias("c"))
-    line_items = campaigns.select(
-        "artifact_id", "env", "site", "version",
-        F.col("c.campaign_id").alias("campaign_id"),
-        F.explode("c.line_items").alias("li"),
+    document = ["artifact_id", "env", "site", "version"]
+    whole = published.where(is_json_array(F.col("body")))
+    campaigns = whole.select(*document, F.explode(json_objects(F.col("body"), CAMPAIGN)).alias("c"))
+    line_items = campaigns.select(*document, "c.campaign_id", F.explode(json_objects(F.col("c.line_items"), LINE_ITEM)).alias("li"))
+    creatives = line_items.select(
+        *document,
+        "campaign_id",
+        "li.*",
+        F.from_json("li.default", PRIOR).alias("prior"),
+        F.explode_outer(json_objects(F.col("li.creatives"), CREATIVE)).alias("cr"),
     )
-    return line_items.select(
-        "artifact_id", "env", "site", "version", "campaign_id",
-        F.col("li.line_item").alias("line_item"),
-        F.explode_outer("li.creatives").alias("cr"),
-        F.col("li.default.alpha").alias("default_alpha"),
-        F.col("li.default.beta").alias("default_beta"),
-        F.col("li.epsilon").alias("epsilon"),
-    ).select(
-        "artifact_id", "env", "site", "version", "campaign_id", "line_item",
-        F.col("cr.creative_id").alias("creative_id"),
-        F.col("cr.alpha").alias("alpha"),
-        F.col("cr.beta").alias("beta"),
-        "default_alpha", "default_beta", "epsilon",
+    whole_number = lambda column: F.trim(F.col(column)).try_cast("bigint")
+    number = lambda column: F.trim(F.col(column)).try_cast("double")
+    return creatives.select(
+        *document,
+        whole_number("campaign_id").alias("campaign_id"),
+        whole_number("line_item").alias("line_item"),
+        whole_number("cr.creative_id").alias("creative_id"),
+        number("cr.alpha").alias("alpha"),
+        number("cr.beta").alias("beta"),
+        number("prior.alpha").alias("default_alpha"),
+        number("prior.beta").alias("default_beta"),
+        number("epsilon").alias("epsilon"),
     )
 
 
 def document_checks(published: DataFrame) -> DataFrame:
     """Per document: parses, and flags for each known malformed shape."""
-    doc = parse_body(F.col("body"))
-    with_doc = published.select("artifact_id", "site", "env", doc.alias("doc"))
-    parses = F.col("doc").isNotNull()
-    ids = F.filter(F.transform("doc", lambda c: c.getField("campaign_id")), lambda x: x.isNotNull())
-    line_items = F.flatten(F.transform("doc", lambda c: F.coalesce(c.getField("line_items"), F.array())))
-
-    def not_positive(x):
-        return F.coalesce(x <= 0, F.lit(False))
-
-    bad_creative = F.exists(
-        line_items,
-        lambda li: F.exists(
-            F.coalesce(li.getField("creatives"), F.array()),
-            lambda cr: not_positive(cr.getField("alpha")) | not_positive(cr.getField("beta")),
-        )
-        | not_positive(li.getField("default").getField("alpha"))
-        | not_positive(li.getField("default").getField("beta")),
-    )
-    missing_default = F.exists(line_items, lambda li: li.getField("default").isNull())
-    no_creatives = F.exists(
-        line_items, lambda li: F.coalesce(F.size(li.getField("creatives")) <= 0, F.lit(True))
-    )
+    parses = is_json_array(F.col("body"))
+    campaigns = F.when(parses, json_objects(F.col("body"), CAMPAIGN))
+    with_doc = published.select("artifact_id", "site", "env", parses.alias("parses"), campaigns.alias("doc"))
+    ids = F.filter(F.transform("doc", lambda c: c["campaign_id"]), lambda x: x.isNotNull())
+    none = F.array().cast(f"array<struct<{', '.join(f.replace(' ', ': ', 1) for f in LINE_ITEM.split(', '))}>>")
+    line_items = F.flatten(F.transform("doc", lambda c: F.coalesce(json_objects(c["line_items"], LINE_ITEM), none)))
+    with_items = with_doc.select("*", ids.alias("ids"), line_items.alias("line_items"))
+
+    def not_positive(x: F.Column) -> F.Column:
+        """A value that is there and isn't a number above 0."""
+        return x.isNotNull() & ~F.coalesce(F.trim(x).try_cast("double") > 0, F.lit(False))
+
+    def bad(prior: F.Column) -> F.Column:
+        return F.coalesce(not_positive(prior["alpha"]) | not_positive(prior["beta"]), F.lit(False))
+
+    creatives = lambda li: json_objects(li["creatives"], CREATIVE)
     flags = {
-        "empty": F.size(ids) == 0,
-        "duplicate_campaign": F.size(F.array_distinct(ids)) < F.size(ids),
-        "bad_param": bad_creative,
-        "missing_default": missing_default,
-        "no_creatives": no_creatives,
+        "empty": F.size("ids") == 0,
+        "duplicate_campaign": F.size(F.array_distinct("ids")) < F.size("ids"),
+        "bad_param": F.exists(
+            "line_items", lambda li: F.coalesce(F.exists(creatives(li), bad), F.lit(False)) | bad(F.from_json(li["default"], PRIOR))
+        ),
+        "missing_default": F.exists("line_items", lambda li: li["default"].isNull()),
+        "no_creatives": F.exists("line_items", lambda li: F.coalesce(F.size(creatives(li)) <= 0, F.lit(True))),
     }
-    out = with_doc.select(
+    out = with_items.select(
         "artifact_id",
         "site",
         "env",
-        parses.alias("parses"),
-        *[F.coalesce(parses & expr, F.lit(False)).alias(name) for name, expr in flags.items()],
-        F.when(parses, F.size(ids)).otherwise(F.lit(0)).cast("bigint").alias("n_campaigns"),
+        "parses",
+        *[F.coalesce(F.col("parses") & expr, F.lit(False)).alias(name) for name, expr in flags.items()],
+        F.when(F.col("parses"), F.size("ids")).otherwise(F.lit(0)).cast("bigint").alias("n_campaigns"),
     )
     ok = F.col("parses")
     for name in flags:

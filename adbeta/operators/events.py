@@ -86,14 +86,16 @@ PRINT_COLUMNS = ["id", "ds", "site", "print_id", "user_id", "ts", *KEY]
 CLICK_COLUMNS = ["ds", "site", "user_id", "print_id", "click_id", "ts"]
 
 
+def is_valid_print(settings: Settings = Settings()) -> F.Column:
+    """Whether a parsed log row is a DSP print marked valid and not of a crawler."""
+    of_source = (F.col("event") == PRINT_EVENT) & (F.col("content_source") == DSP_SOURCE) & (F.col("valid") == "true")
+    return of_source & ~bot_agent(F.col("user_agent"), settings.bot_tokens)
+
+
 def valid_prints(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Valid human impressions: DSP print events marked valid, crawlers removed."""
     parsed = parse_events(events.where(F.col("event") == PRINT_EVENT))
-    return parsed.where(
-        (F.col("content_source") == DSP_SOURCE)
-        & (F.col("valid") == "true")
-        & ~bot_agent(F.col("user_agent"), settings.bot_tokens)
-    ).select(*PRINT_COLUMNS)
+    return parsed.where(is_valid_print(settings)).select(*PRINT_COLUMNS)
 
 
 def valid_clicks(events: DataFrame, settings: Settings = Settings()) -> DataFrame:

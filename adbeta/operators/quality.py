@@ -14,7 +14,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -351,3 +351,50 @@ def unexpected_values(rows: DataFrame, rules: dict[str, tuple[str, F.Column]]) -
     ]
     found = rows.select(F.explode(F.array_compact(F.array(*broken))).alias("found")).select("found.*")
     return found.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def value_report(rows: DataFrame, rules: dict[str, tuple[F.Column, F.Column, F.Column]], examples: int = 20) -> DataFrame:
+    """Per rule: its outcome, counts and percents, and the commonest values that break it.
+
+    ``rules`` maps a name to a text value, whether a row is checked at all, and
+    the test that values must pass; nulls are missing. One pass counts each
+    rule's offending values and, as one more value, the rows that pass; only
+    the ``examples`` commonest are listed, ties in text order.
+    """
+    checked = [
+        F.when(
+            applies,
+            F.struct(
+                F.lit(rule).alias("rule"),
+                F.when(value.isNull(), "missing").when(F.coalesce(passes, F.lit(False)), "passes").otherwise("breaks").alias("outcome"),
+                F.when(~F.coalesce(passes, F.lit(False)), value).alias("value"),
+            ),
+        )
+        for rule, (value, applies, passes) in rules.items()
+    ]
+    found = rows.select(F.inline(F.array_compact(F.array(*checked))))
+    counted = found.groupBy("rule", "outcome", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Spark keeps only the first rows of each task before it gathers a rule's values.
+    order = Window.partitionBy("rule").orderBy(F.desc("n"), "value")
+    common = counted.where(F.col("outcome") == "breaks").withColumn("place", F.row_number().over(order)).where(F.col("place") <= examples)
+    listed = F.array_sort(F.collect_list(F.struct("place", "value", F.col("n").alias("count"))))
+    commonest = common.groupBy("rule").agg(F.transform(listed, lambda x: F.struct(x["value"].alias("value"), x["count"].alias("count"))).alias("partial_unexpected_counts"))
+
+    zero = F.lit(0).cast("bigint")
+    of = lambda outcome: F.coalesce(F.sum(F.when(F.col("outcome") == outcome, F.col("n"))), zero)
+    totals = counted.groupBy("rule").agg(F.sum("n").alias("element_count"), of("missing").alias("missing_count"), of("breaks").alias("unexpected_count"))
+    names = rows.sparkSession.createDataFrame([(name,) for name in rules], "rule string")
+    whole = names.join(totals, "rule", "left").join(commonest, "rule", "left").fillna(0, ["element_count", "missing_count", "unexpected_count"])
+    percent = lambda part, of_rows: F.try_divide(F.lit(100.0) * F.col(part), of_rows.cast("double"))
+    elements = F.col("element_count")
+    return whole.select(
+        "rule",
+        (F.col("unexpected_count") == 0).alias("success"),
+        "element_count",
+        "missing_count",
+        percent("missing_count", elements).alias("missing_percent"),
+        "unexpected_count",
+        percent("unexpected_count", elements - F.col("missing_count")).alias("unexpected_percent"),
+        percent("unexpected_count", elements).alias("unexpected_percent_total"),
+        F.coalesce("partial_unexpected_counts", F.array().cast("array<struct<value: string, count: bigint>>")).alias("partial_unexpected_counts"),
+    )

@@ -37,6 +37,10 @@ DELETE_END = dt.date(2024, 3, 12)
 FACT_SITE = "MLA"
 # Hours before the cursor that the click-only load recomputes.
 LATE_CLICK_HOURS = 24
+# Days and recency windows that the replay of the click posteriors covers.
+REPLAY_START = dt.date(2024, 3, 8)
+REPLAY_END = dt.date(2024, 3, 27)
+REPLAY_WINDOWS = (1, 3, 7, 14)
 # Lower bound of the streaming click band, seconds.
 STREAM_LOWER_BOUND = 300
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adbeta.config import Settings
+from adbeta.operators import backtest
 from adbeta.operators import estimation as est
 from adbeta.operators import rollups as ru
 from adbeta.plans import defaults as d
@@ -115,3 +116,23 @@ def attach_defaults(spark: SparkSession, data_dir: str, settings: Settings = d.S
 def bidder_document(spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS) -> DataFrame:
     """The bidder's nested document, one row per site and campaign."""
     return documents_from_facts(Tables(spark, data_dir).creative_hours, settings)[1]
+
+
+def posterior_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    start=d.REPLAY_START,
+    end=d.REPLAY_END,
+    windows=d.REPLAY_WINDOWS,
+    settings: Settings = d.SETTINGS,
+) -> DataFrame:
+    """Which recency window would have predicted the next day's click-through rates best."""
+    daily = ru.creative_daily(Tables(spark, data_dir).creative_hours, settings)
+    return backtest.posterior_backtest(daily, start, end, windows, settings.minimum_prints)
+
+
+def published_calibration(spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS) -> DataFrame:
+    """Whether the rates of published documents came true while each document was in force."""
+    tables = Tables(spark, data_dir)
+    facts = tables.creative_hours
+    return backtest.published_calibration(facts, tables.published_params, ru.creative_lifetime(facts, settings), settings)

@@ -32,7 +32,7 @@ from adbeta.plans.quality import (
     posterior_report,
 )
 from adbeta.operators.quality import validation_log_rows
-from adbeta.plans.workspace import cut_lineage, read_if_present, run_folder
+from adbeta.plans.workspace import cut_lineage, read_if_present, run_folder, stage
 from adbeta.sources.schemas import CLICK_HOURLY_FACTS, CURSOR, HOURLY_FACTS
 from adbeta.sources.sinks import create_fact_table, overwrite_partitions, read_fact_table, write_documents, write_table
 from adbeta.sources.tables import Tables, scan_events
@@ -162,13 +162,20 @@ def incremental_load(
     return read_fact_table(spark, facts_path, schema)
 
 
-def _incremental_query(spark: SparkSession, data_dir: str, folder: str, with_conversions: bool, settings: Settings, rewind_hours: int = 0) -> DataFrame:
-    """Loads into the tables ``facts`` and ``cursor`` of ``folder``, begun from the stored ones when it has none."""
-    tables = Tables(spark, data_dir)
+def _maintained_tables(spark: SparkSession, data_dir: str, folder: str, schema) -> tuple[str, str]:
+    """Paths of the tables ``facts`` and ``cursor`` of ``folder``, begun from the stored ones when it has none."""
     facts_path, cursor_path = os.path.join(folder, "facts"), os.path.join(folder, "cursor")
     if read_if_present(spark, cursor_path, CURSOR) is None:
-        create_fact_table(tables.creative_hours, facts_path, HOURLY_FACTS if with_conversions else CLICK_HOURLY_FACTS)
+        create_fact_table(Tables(spark, data_dir).creative_hours, facts_path, schema)
         seed_cursor_table(spark, data_dir, cursor_path)
+    return facts_path, cursor_path
+
+
+def _incremental_query(spark: SparkSession, data_dir: str, folder: str, with_conversions: bool, settings: Settings, rewind_hours: int = 0) -> DataFrame:
+    """Loads into the maintained tables of ``folder``."""
+    tables = Tables(spark, data_dir)
+    schema = HOURLY_FACTS if with_conversions else CLICK_HOURLY_FACTS
+    facts_path, cursor_path = _maintained_tables(spark, data_dir, folder, schema)
     campaigns = tables.campaigns if with_conversions else None
     return incremental_load(spark, tables.ad_events, campaigns, facts_path, cursor_path, settings, rewind_hours)
 
@@ -192,6 +199,56 @@ def click_fact_incremental(
     return _incremental_query(spark, data_dir, folder, False, settings, rewind_hours=d.LATE_CLICK_HOURS)
 
 
+def credit_late_clicks(
+    spark: SparkSession,
+    events: DataFrame,
+    campaigns: DataFrame,
+    facts_path: str,
+    cursor_path: str,
+    since: dt.date,
+    settings: Settings,
+) -> DataFrame:
+    """Recomputes the loaded facts of prints whose click was logged on a later day, however late.
+
+    The log from ``since`` on is parsed once; its prints and clicks tell which
+    fact keys are stale. Only these keys are recomputed, and only the (ds, site)
+    partitions that hold them are rewritten. Hours from the cursor on are left
+    to the next load, and so is the cursor.
+    """
+    log = stage(ev.typed_log(scan_events(events, None, since), settings), "typed_log", "kind")
+    prints, clicks, orders = (ev.of_kind(log, kind, settings) for kind in ev.KINDS)
+    cursor = cu.resolve_cursor(read_cursor(spark, cursor_path), site_frame(spark, settings.sites), settings)
+    loaded = at.late_click_keys(prints, clicks, settings).join(cursor.select("site", "ds_hour"), "site")
+    stale = cut_lineage(loaded.where(ds_hour_text("ds", "hour") < F.col("ds_hour")).drop("ds_hour"))
+
+    def matching(rows: DataFrame, how: str) -> DataFrame:
+        keys = stale.select(*[F.col(k).alias(f"_{k}") for k in at.HOUR_KEY])
+        return rows.join(keys, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in at.HOUR_KEY], how)
+
+    affected = matching(ev.with_local_hour(prints, settings), "left_semi").drop("hour")
+    fresh = at.hourly_performance(affected, clicks, orders, ev.campaign_strategy(campaigns), settings)
+    touched = [tuple(r) for r in stale.select("ds", "site").distinct().collect()]  # one row for each partition
+    if touched:
+        held = read_fact_table(spark, facts_path)
+        in_touched = held.join(F.broadcast(spark.createDataFrame(touched, "ds date, site string")), ["ds", "site"], "left_semi")
+        content = matching(in_touched.select(*held.columns), "left_anti").unionByName(fresh)
+        overwrite_partitions(cut_lineage(content), facts_path, touched)
+    return read_fact_table(spark, facts_path)
+
+
+def late_click_credit(
+    spark: SparkSession,
+    data_dir: str,
+    since: dt.date = d.BACKFILL_START,
+    settings: Settings = d.SETTINGS,
+    folder: str | None = None,
+) -> DataFrame:
+    """The stored fact table after crediting clicks that were logged days after their print."""
+    tables, folder = Tables(spark, data_dir), folder or run_folder(spark, "late_click_credit")
+    facts_path, cursor_path = _maintained_tables(spark, data_dir, folder, HOURLY_FACTS)
+    return credit_late_clicks(spark, tables.ad_events, tables.campaigns, facts_path, cursor_path, since, settings)
+
+
 def click_creative_lifetime(spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS) -> DataFrame:
     """Lifetime prints, clicks and hour span per creative of the click-only facts."""
     return ru.click_lifetime(click_fact_backfill(spark, data_dir, settings=settings), settings)

@@ -536,6 +536,76 @@ BANDED_CLOSED_HOURS = _sql(
     [*_EVENTS, "vp", "vc", "banded", "deduped", "hourly"], _BACKFILL_TRIM.format(src="hourly")
 ).replace("\n, newest AS", ",\nnewest AS")
 
+POSTERIOR_BACKTEST = """WITH facts AS (FROM creative_hours WHERE creative_id IS NOT NULL AND campaign_id IS NOT NULL AND line_item_id IS NOT NULL),
+days(d) AS (SELECT CAST(unnest(generate_series(DATE '2024-03-08', DATE '2024-03-27', INTERVAL 1 DAY)) AS DATE)),
+daily AS (SELECT ds, site, campaign_id, line_item_id, creative_id, sum(n_prints) AS n, sum(n_clicks) AS k FROM facts GROUP BY ALL),
+eligible AS (SELECT d, site, campaign_id, line_item_id, creative_id FROM facts JOIN days ON ds < d GROUP BY ALL
+  HAVING sum(n_prints) >= 500 AND max(strategy) IS DISTINCT FROM 'conversion'),
+recent AS (SELECT d, w, site, line_item_id, creative_id, count(*) FILTER (ds >= d - w) AS days_seen,
+    sum(n) FILTER (ds >= d - w) AS recent_n, sum(k) FILTER (ds >= d - w) AS recent_k, sum(n) AS all_n, sum(k) AS all_k
+  FROM daily JOIN days ON ds < d CROSS JOIN (VALUES (1), (3), (7), (14)) AS windows(w) GROUP BY ALL),
+predicted AS (SELECT d, w, site, campaign_id, line_item_id, creative_id,
+    (CASE WHEN days_seen >= w THEN recent_k ELSE all_k END + 1) / (CASE WHEN days_seen >= w THEN recent_n ELSE all_n END + 2) AS p
+  FROM eligible JOIN recent USING (d, site, line_item_id, creative_id))
+SELECT w AS window_days, count(*) AS n_scored, CAST(sum(n) AS BIGINT) AS n_prints, CAST(sum(k) AS BIGINT) AS n_clicks,
+  sum(n * p) AS expected_clicks, sum(n * (k / n - p) ** 2) / sum(n) AS squared_error
+FROM predicted x JOIN daily y ON y.ds = x.d AND y.site = x.site AND y.campaign_id = x.campaign_id
+  AND y.line_item_id = x.line_item_id AND y.creative_id = x.creative_id AND y.n <> 0 GROUP BY w"""
+
+PUBLISHED_CALIBRATION = """WITH documents AS (
+  SELECT artifact_id, env, site, version, published_at, body FROM published_params WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+campaigns AS (SELECT artifact_id, unnest(CAST(body AS JSON[])) AS c FROM documents),
+line_items AS (SELECT artifact_id, c, unnest(CAST(c -> 'line_items' AS JSON[])) AS li FROM campaigns),
+creatives AS (SELECT artifact_id, c, li, unnest(CAST(li -> 'creatives' AS JSON[])) AS cr FROM line_items),
+listed AS (
+  SELECT artifact_id, CAST(c ->> 'campaign_id' AS BIGINT) AS campaign_id, CAST(li ->> 'line_item' AS BIGINT) AS line_item_id,
+    CAST(cr ->> 'creative_id' AS BIGINT) AS creative_id, max(CAST(cr ->> 'alpha' AS DOUBLE)) AS alpha, max(CAST(cr ->> 'beta' AS DOUBLE)) AS beta
+  FROM creatives GROUP BY ALL HAVING count(*) = 1 AND alpha > 0 AND beta > 0),
+hours AS (SELECT *, CAST(ds AS TIMESTAMP) + to_hours(try_cast(hour AS INTEGER) + 4) AS begins FROM creative_hours WHERE hour IS NOT NULL),
+forced AS (
+  SELECT h.*, p.artifact_id, p.env FROM hours h JOIN documents p ON p.site = h.site AND CAST(p.published_at AS TIMESTAMP) <= h.begins
+  WHERE NOT EXISTS (FROM documents q WHERE q.site = p.site AND q.env = p.env AND CAST(q.published_at AS TIMESTAMP) <= h.begins
+    AND (q.published_at > p.published_at OR (q.published_at = p.published_at AND (q.version > p.version OR (q.version = p.version AND q.artifact_id > p.artifact_id)))))),
+strategies AS (SELECT site, campaign_id, line_item_id, creative_id, max(strategy) AS strategy FROM creative_hours GROUP BY ALL),
+successes AS (
+  SELECT f.* EXCLUDE (strategy), CASE WHEN s.strategy = 'conversion' THEN coalesce(n_conversions, 0) ELSE n_clicks END AS success
+  FROM forced f JOIN strategies s USING (site, campaign_id, line_item_id, creative_id))
+SELECT artifact_id, env, site, campaign_id, line_item_id, creative_id, CAST(sum(n_prints) AS BIGINT) AS n_prints,
+  CAST(sum(success) AS BIGINT) AS n_successes, sum(n_prints) * any_value(alpha / (alpha + beta)) AS expected_successes,
+  any_value(alpha / (alpha + beta)) AS published_rate, sum(success) / nullif(sum(n_prints), 0) AS observed_rate
+FROM successes JOIN listed USING (artifact_id, campaign_id, line_item_id, creative_id) GROUP BY ALL"""
+
+_SAME_KEY = " AND ".join(f"s.{k} IS NOT DISTINCT FROM f.{k}" for k in ("ds", "hour", "site", "campaign_id", "line_item_id", "creative_id"))
+LATE_CLICKS_CREDITED = _sql(["wellformed", "cursor", *_FACT_CHAIN], "").rstrip() + f""",
+stale AS (
+  SELECT DISTINCT p.ds, p.hour, p.site, p.campaign_id, p.line_item_id, p.creative_id
+  FROM vp p JOIN vc c ON p.print_id = c.print_id AND p.site = c.site AND (p.user_id = c.user_id OR c.user_id IS NULL)
+    AND epoch_us(c.ts) - epoch_us(p.ts) < 86401000000 AND c.ds > p.ds AND c.ds >= DATE '2024-03-01'
+  JOIN cur ON cur.site = p.site AND CAST(p.ds AS VARCHAR) || 'T' || p.hour < cur.ds_hour)
+SELECT * FROM creative_hours f WHERE NOT EXISTS (FROM stale s WHERE {_SAME_KEY})
+UNION ALL SELECT * FROM perf f WHERE EXISTS (FROM stale s WHERE {_SAME_KEY})"""
+
+_ID_VALUES = " UNION ALL ".join(
+    f"SELECT '{k}_number' AS rule, json_extract_string(j, '$.{k}') AS value, {k} IS NOT NULL AS passes FROM valid"
+    for k in ("campaign_id", "line_item_id", "creative_id")
+)
+EVENT_LOG_VALIDATION = _sql(_EVENTS, "").rstrip() + f""",
+valid AS (FROM typed WHERE event = 'display_prints' AND content_source = 'DSP' AND valid = 'true' AND NOT is_bot),
+tested AS (
+  SELECT 'site_in_set' AS rule, site AS value, site IN ('MLA', 'MLB', 'MLC', 'MCO', 'MLM', 'MLU', 'MEC', 'MPE') AS passes FROM ad_events
+  UNION ALL SELECT 'timestamp_format', server_timestamp, regexp_full_match(server_timestamp,
+    '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[.][0-9]{{3}}-[0-9]{{4}}') FROM ad_events
+  UNION ALL {_ID_VALUES}),
+offending AS (SELECT rule, value, count(*) AS count FROM tested WHERE value IS NOT NULL AND NOT passes GROUP BY rule, value
+  QUALIFY row_number() OVER (PARTITION BY rule ORDER BY count(*) DESC, value) <= 20),
+listed AS (SELECT rule, list(struct_pack(value := value, count := count) ORDER BY count DESC, value) AS examples FROM offending GROUP BY rule),
+totals AS (SELECT rule, count(*) AS n, count(*) FILTER (value IS NULL) AS missing, count(*) FILTER (value IS NOT NULL AND NOT passes) AS bad FROM tested GROUP BY rule)
+SELECT 'user_id_exists' AS rule, true AS success, CAST(NULL AS BIGINT) AS element_count, CAST(NULL AS BIGINT) AS missing_count,
+  CAST(NULL AS DOUBLE) AS missing_percent, CAST(NULL AS BIGINT) AS unexpected_count, CAST(NULL AS DOUBLE) AS unexpected_percent,
+  CAST(NULL AS DOUBLE) AS unexpected_percent_total, [] AS partial_unexpected_counts
+UNION ALL SELECT rule, bad = 0, n, missing, 100 * missing / n, bad, 100 * bad / nullif(n - missing, 0), 100 * bad / n, coalesce(examples, [])
+FROM totals LEFT JOIN listed USING (rule)"""
+
 ORACLE_SQL: dict[str, str] = {
     "scan_events": SCANNED_EVENTS,
     "parse_events": PARSED_EVENTS,
@@ -607,4 +677,8 @@ ORACLE_SQL: dict[str, str] = {
     "log_accounting": LOG_ACCOUNTING,
     "stream_attribute_clicks": BANDED_ATTRIBUTION,
     "stream_hourly_counts": BANDED_CLOSED_HOURS,
+    "posterior_backtest": POSTERIOR_BACKTEST,
+    "published_calibration": PUBLISHED_CALIBRATION,
+    "late_click_credit": LATE_CLICKS_CREDITED,
+    "event_log_validation": EVENT_LOG_VALIDATION,
 }

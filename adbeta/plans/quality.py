@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from adbeta.config import Settings
 from adbeta.functions.columns import LOG_STAMP_PATTERN, well_formed_ds_hour
+from adbeta.operators import events as ev
 from adbeta.operators import quality as qa
 from adbeta.operators import rollups as ru
 from adbeta.plans import defaults as d
 from adbeta.plans.estimation import posteriors_from_facts
 from adbeta.plans.facts import site_frame
-from adbeta.plans.workspace import run_folder
+from adbeta.plans.workspace import cut_lineage, run_folder
 from adbeta.sources.schemas import VALIDATION_LOG
 from adbeta.sources.sinks import create_fact_table, read_fact_table, write_table
 from adbeta.sources.tables import Tables
 
 INPUT_PROCESS = "init_data"
 OUTPUT_PROCESS = "artifact_data"
+LOG_PROCESS = "event_log"
 
 
 def fact_report(spark: SparkSession, facts: DataFrame, settings: Settings) -> DataFrame:
@@ -115,3 +117,46 @@ def unexpected_values(spark: SparkSession, data_dir: str, settings: Settings = d
         .unionByName(qa.unexpected_values(tables.ad_events, log_rules))
         .unionByName(qa.unexpected_values(tables.load_marks, {"cursor_format": ("ds_hour", well_formed_ds_hour("ds_hour"))}))
     )
+
+
+def log_report(events: DataFrame, settings: Settings) -> DataFrame:
+    """Rules on the raw log: known user column, sites, time stamps, and the ids of valid prints."""
+    parsed = ev.parse_events(events, also=("server_timestamp", "event_data"))
+    payload = F.coalesce(ev.whole_object(F.col("event_data")), F.lit("{}"))
+    written = parsed.select("*", F.json_tuple(payload, *ev.KEY).alias(*[f"written_{k}" for k in ev.KEY]))
+    every_row = F.lit(True)
+    rules = {
+        "site_in_set": (F.col("site"), every_row, F.col("site").isin(list(settings.sites))),
+        "timestamp_format": (F.col("server_timestamp"), every_row, F.col("server_timestamp").rlike(LOG_STAMP_PATTERN)),
+    }
+    rules |= {f"{k}_number": (F.col(f"written_{k}"), ev.is_valid_print(settings), F.col(k).isNotNull()) for k in ev.KEY}
+    user = events.schema["user"].dataType if "user" in events.columns else None
+    exists = "user_id" in getattr(user, "names", [])
+    columns = qa.value_report(written, rules)
+    found = events.sparkSession.createDataFrame([("user_id_exists", exists, [])], "rule string, success boolean, partial_unexpected_counts array<struct<value: string, count: bigint>>")
+    return found.unionByName(columns, allowMissingColumns=True).select(*columns.columns)
+
+
+def log_validation_row(report: DataFrame, process: str, execution_date) -> DataFrame:
+    """The run as one row of the validation log, for all sites together."""
+    kinds = {"user_id_exists": "expect_column_to_exist", "site_in_set": "expect_column_values_to_be_in_set", "timestamp_format": "expect_column_values_to_match_regex"}
+    kind = F.coalesce(F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair])[F.col("rule")], F.lit("expect_column_values_to_be_of_type"))
+    named = report.select(
+        F.lit(None).cast("string").alias("site"),
+        "success",
+        F.col("rule").alias("rule_order"),
+        kind.alias("expectation_type"),
+        F.to_json(F.struct("rule")).alias("args"),
+    )
+    return qa.validation_log_rows(named, process, execution_date)
+
+
+def event_log_validation(spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS, folder: str | None = None) -> DataFrame:
+    """Checks the raw log before it is loaded and appends the run to the validation log of ``folder``.
+
+    A failed rule is logged and shows in the report; it never stops the run.
+    """
+    report = cut_lineage(log_report(Tables(spark, data_dir).ad_events, settings))
+    log = os.path.join(folder or run_folder(spark, "event_log_validation"), "validation_log")
+    append_to_log(spark, log_validation_row(report, LOG_PROCESS, settings.require_as_of()), log)
+    return report

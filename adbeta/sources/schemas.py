@@ -83,17 +83,6 @@ CONVERSION_PAYLOAD = _struct(
     ("conversion", _struct(("order_id", S))),
 )
 
-CREATIVE_PARAMS = _struct(("creative_id", L), ("alpha", DB), ("beta", DB))
-DEFAULT_PARAMS = _struct(("alpha", DB), ("beta", DB))
-LINE_ITEM_DOC = _struct(
-    ("line_item", L),
-    ("creatives", T.ArrayType(CREATIVE_PARAMS)),
-    ("default", DEFAULT_PARAMS),
-    ("epsilon", DB),
-)
-CAMPAIGN_DOC = _struct(("campaign_id", L), ("line_items", T.ArrayType(LINE_ITEM_DOC)))
-PARAMETER_DOCUMENT = T.ArrayType(CAMPAIGN_DOC)
-
 SUCCESS_STATISTICS = _struct(
     ("evaluated", L), ("successful", L), ("unsuccessful", L), ("success_percent", DB)
 )

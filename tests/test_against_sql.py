@@ -79,6 +79,10 @@ REPORTS = {
     "click_creative_lifetime": jobs.click_creative_lifetime,
     "fact_table_repair": quality.fact_table_repair,
     "unexpected_values": quality.unexpected_values,
+    "posterior_backtest": estimation.posterior_backtest,
+    "published_calibration": estimation.published_calibration,
+    "late_click_credit": jobs.late_click_credit,
+    "event_log_validation": quality.event_log_validation,
     "log_accounting": audit.log_accounting,
     "stream_incremental_load": streaming.stream_incremental_load,
     "stream_attribute_clicks": streaming.stream_attribute_clicks,

@@ -49,8 +49,7 @@ class TreeEncoder:
             self.bytes_of[rank] = piece
         self._stable: dict[tuple[int, int], bool] = {}
         self._short: dict[bytes, list[int]] = {}
-        self.pieces = Memory(lambda pieces: [array("I", self.encode(p.encode("utf-8", "replace"))).tobytes() for p in pieces])
-        self.memory = Memory(lambda chunks: [b"".join(map(self.pieces.__getitem__, SPLIT.findall(c))) for c in chunks])
+        self.memory = Memory(lambda chunks: [array("I", self.chunk(c)).tobytes() for c in chunks])
 
     def merge(self, piece: bytes) -> list[int]:
         """Encodes a short piece directly: merge the leftmost lowest-ranked pair while there is one."""
@@ -71,7 +70,7 @@ class TreeEncoder:
         """:meth:`merge`, remembered: short pieces come back in many words."""
         known = self._short.get(piece)
         if known is None:
-            if len(self._short) > 300_000:
+            if len(self._short) > 100_000:
                 self._short.clear()
             known = self._short[piece] = self.merge(piece)
         return known
@@ -80,7 +79,7 @@ class TreeEncoder:
         """Whether two tokens in a row are the encoding of their bytes."""
         known = self._stable.get((left, right))
         if known is None:
-            if len(self._stable) > 1_000_000:
+            if len(self._stable) > 300_000:
                 self._stable.clear()
             known = self.merge(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
             self._stable[left, right] = known
@@ -111,6 +110,10 @@ class TreeEncoder:
         half = half // ALIGN * ALIGN or half
         return self.join(self.encode(piece[:half]), self.encode(piece[half:]))
 
+    def chunk(self, text: str) -> list[int]:
+        """Encodes the pieces of a text without white space inside, one by one."""
+        return [i for piece in SPLIT.findall(text) for i in self.encode(piece.encode("utf-8", "replace"))]
+
     def decode(self, ids: list[int]) -> bytes:
         """The bytes of a row of tokens."""
         return b"".join(map(self.bytes_of.__getitem__, ids))
@@ -118,7 +121,6 @@ class TreeEncoder:
     def texts(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         for text in texts:
-            self.pieces.trim()
             self.memory.trim()
             yield b"".join(map(self.memory.__getitem__, SPACED.findall(text)))
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adbeta.llm.components import components
-from adbeta.llm.joins import staged_side
+from adbeta.llm.joins import MOST_BROADCAST_ROWS, staged_side
 from adbeta.llm.shingles import mix, shingle_set
 from adbeta.llm.tables import map_rows, text_or_empty
 from adbeta.plans.workspace import cut_lineage
@@ -141,6 +141,31 @@ def across(rows: DataFrame, keys: list[str], matching: Column | bool = True) ->
     return pairs.select(F.least("lead_doc_id", "doc_id").alias("lead"), F.greatest("lead_doc_id", "doc_id").alias("doc_id")).distinct()
 
 
+def common_shingles(found: DataFrame, common: DataFrame) -> DataFrame:
+    """``found`` with ``common``, those of each set's shingles that the table ``common`` lists, from rare to frequent.
+
+    A short table is sent to all tasks, which spares one row for each shingle of
+    each text; a longer one is joined. Both give the same lists.
+    """
+    if common.count() > MOST_BROADCAST_ROWS:
+        rows = found.select("doc_id", "text", "n", "component", F.explode("shingles").alias("shingle")).join(common, "shingle")
+        listed = rows.groupBy("doc_id", "text", "n", "component").agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("common"))
+        return listed.withColumn("common", F.col("common.shingle"))
+    table = common.sort("shingle").toPandas()
+    shared = found.sparkSession.sparkContext.broadcast((table["shingle"].to_numpy(np.int64), table["often"].to_numpy(np.int64)))
+
+    def rows(batches):
+        names, often = shared.value
+        for batch in batches:
+            for doc_id, text, n, component, shingles in batch:
+                own = np.array(shingles, np.int64)
+                at = np.searchsorted(names, own)
+                at = at[names[np.minimum(at, len(names) - 1)] == own] if len(names) else at[:0]
+                yield doc_id, text, n, component, names[at[np.lexsort((names[at], often[at]))]].tolist()
+
+    return map_rows(found.select("doc_id", "text", "n", "component", "shingles"), "doc_id long, text long, n long, component long, common array<long>", rows, 64)
+
+
 def rare_links(docs: DataFrame, known: DataFrame, width: int, percent: int) -> DataFrame:
     """``lead`` and ``doc_id`` of all texts of different components that can have ``percent`` of their union in common.
 
@@ -158,17 +183,37 @@ def rare_links(docs: DataFrame, known: DataFrame, width: int, percent: int) -> D
                 yield doc_id, int(np.bitwise_xor.reduce(shingles)), len(shingles), shingles.tolist()
 
     found = cut_lineage(map_rows(texts, "doc_id long, text long, n long, shingles array<long>", sets, 64).join(known, "doc_id"))
-    rows = found.select("doc_id", "text", "n", "component", F.explode("shingles").alias("shingle"))
-    often = rows.groupBy("shingle").agg(F.count("*").alias("often"), F.min("component").alias("low"), F.max("component").alias("high"))
-    ranked = (
-        rows.join(often.filter("low < high").select("shingle", "often"), "shingle")
-        .groupBy("doc_id", "text", "n", "component")
-        .agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("common"))
-        .select("doc_id", "n", "component", F.size("common").alias("size"), F.posexplode("common").alias("place", "common"))
+
+    def counted(batches):
+        """Copies of one component share their shingles, so each batch counts them once per component."""
+        for batch in batches:
+            owner = np.repeat([component for component, _ in batch], [len(s) for _, s in batch])
+            shingles = np.array([x for _, s in batch for x in s], np.int64)
+            order = np.lexsort((shingles, owner))
+            owner, shingles = owner[order], shingles[order]
+            first = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(shingles) != 0))[: len(owner)])
+            times = np.diff(np.append(first, len(owner)))
+            cuts = np.flatnonzero(np.diff(owner[first])) + 1
+            for part in np.split(np.arange(len(first)), cuts):
+                if len(part):
+                    yield int(owner[first[part[0]]]), shingles[first[part]].tolist(), times[part].tolist()
+
+    totals = map_rows(found.select("component", "shingles"), "component long, shingles array<long>, times array<long>", counted, 16)
+    often = (
+        totals.select("component", F.inline(F.arrays_zip("shingles", "times")))
+        .groupBy("shingles")
+        .agg(F.sum("times").alias("often"), F.min("component").alias("low"), F.max("component").alias("high"))
+    )
+    common = cut_lineage(often.filter("low < high").select(F.col("shingles").alias("shingle"), "often"))
+    # Only the first common shingles of a set leave enough further ones; the others are not listed.
+    least_left = F.expr(f"({percent} * (n + ({percent} * n + 99) div 100) + {99 + percent}) div {100 + percent}")
+    first_ones = F.slice("common", 1, F.greatest(F.size("common") - least_left + 1, F.lit(0)).cast("int"))
+    ranked = common_shingles(found, common).select(
+        "doc_id", "n", "component", F.size("common").alias("size"), F.posexplode(first_ones).alias("place", "shingle")
     )
     size_class = lambda n: F.floor(F.log(n) / float(np.log(STEP)))
     keys = (
-        ranked.select("doc_id", "n", "component", "common.shingle", F.expr("size - place").alias("left"))
+        ranked.select("doc_id", "n", "component", "shingle", F.expr("size - place").alias("left"))
         .withColumn("smallest", F.expr(f"({percent} * n + 99) div 100"))
         .withColumn("largest", F.expr(f"least(100 * n div {percent}, {100 + percent} * left div {percent} - n)"))
         .filter("smallest <= largest")

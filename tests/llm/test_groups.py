@@ -54,8 +54,10 @@ def test_links_beside_the_central_text_are_kept(spark, monkeypatch):
     assert found == {i: i - i % 2 for i in rows}
 
 
-def test_links_in_full_buckets_are_kept(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast", [0, 1_000_000])
+def test_links_in_full_buckets_are_kept(spark, monkeypatch, broadcast):
     """Pairs just over the limit in one family, where every bucket has too many texts and no central one links them."""
+    monkeypatch.setattr(neardup, "MOST_BROADCAST_ROWS", broadcast)
     monkeypatch.setattr(neardup, "OTHERS", 0)
     central = neardup.central_links
     monkeypatch.setattr(neardup, "central_links", lambda shared: central(shared).filter("false"))

@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from adbeta.plans import audit, cursor, documents, estimation, facts, jobs, monitoring, quality
-from adbeta.streaming import load as streaming
+from adbeta.streaming.attribution import stream_attribute_clicks, stream_hourly_counts
+from adbeta.streaming.load import stream_incremental_load
 
 Runnable = Callable[..., DataFrame]
 
@@ -36,8 +37,8 @@ def runnables() -> dict[str, Runnable]:
                 continue
             if name not in _COMPOSITE and _is_runnable(fn):
                 out[name] = fn
-    for name in ("stream_attribute_clicks", "stream_hourly_counts", "stream_incremental_load"):
-        out[name] = getattr(streaming, name)
+    for fn in (stream_attribute_clicks, stream_hourly_counts, stream_incremental_load):
+        out[fn.__name__] = fn
     return dict(sorted(out.items()))
 
 

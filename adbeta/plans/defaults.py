@@ -43,5 +43,7 @@ REPLAY_END = dt.date(2024, 3, 27)
 REPLAY_WINDOWS = (1, 3, 7, 14)
 # Lower bound of the streaming click band, seconds.
 STREAM_LOWER_BOUND = 300
+# How far behind the newest instant a streamed row may arrive and still match.
+STREAM_RETENTION = "30 days"
 
 SETTINGS = Settings(as_of=REPORT_DATE)

@@ -39,9 +39,10 @@ from adbeta.operators import cursor as cu
 from adbeta.operators import events as ev
 from adbeta.plans import defaults as d
 from adbeta.plans.workspace import read_if_present, run_folder
-from adbeta.sources.schemas import AD_EVENTS, CLICK_HOURLY_FACTS, HOURLY_FACTS, CURSOR
+from adbeta.sources.schemas import CURSOR, HOURLY_FACTS
 from adbeta.sources.sinks import overwrite_partitions, write_table
 from adbeta.sources.tables import Tables, table_path
+from adbeta.streaming.source import stream_source
 
 BATCH = "_batch"
 PARTS = ["ds", "site"]
@@ -82,30 +83,6 @@ CONVERSIONS = T.StructType(
     ]
 )
 
-ATTRIBUTED = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("ds", T.DateType()),
-        T.StructField("hour", T.StringType()),
-        T.StructField("site", T.StringType()),
-        T.StructField("print_id", T.StringType()),
-        T.StructField("campaign_id", T.LongType()),
-        T.StructField("line_item_id", T.LongType()),
-        T.StructField("creative_id", T.LongType()),
-        T.StructField("click_id", T.StringType()),
-        T.StructField("target", T.IntegerType()),
-    ]
-)
-
-
-def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The event log at ``path`` (a table folder or one file) as a stream."""
-    reader = spark.readStream.schema(AD_EVENTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = path if (not os.path.exists(path) or os.path.isdir(path)) else path + "*"
-    return reader.parquet(source)
-
 
 class PartitionRefresher:
     """The foreachBatch handler: land the batch, then recompute touched partitions.
@@ -198,7 +175,7 @@ class PartitionRefresher:
         if not self.withhold:
             overwrite_partitions(rows, self.output, sorted(touched), self.schema)
             return
-        kept, open_now = self._withhold(spark, rows, touched)
+        kept, open_now = self._withhold(spark, rows)
         overwrite_partitions(kept, self.output, sorted(touched), self.schema)
         # State goes last: a batch that stops before this point is replayed
         # against the previous open hours, so no closed hour is skipped.
@@ -239,15 +216,16 @@ class PartitionRefresher:
         table = read_if_present(spark, self.open_hours, CURSOR)
         return {} if table is None else {r["site"]: r["ds_hour"] for r in table.collect()}
 
-    def _withhold(self, spark: SparkSession, rows: DataFrame, touched: set) -> tuple[DataFrame, DataFrame]:
-        """(rows without each site's newest hour over the whole output, those open hours)."""
+    def _withhold(self, spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """(rows without each site's newest hour read so far, those open hours).
+
+        Hours never leave the output, so the newest hour outside the recomputed
+        partitions is at most the cursor's; the output itself is not read.
+        """
         newest = cu.newest_hours(rows)
-        stored = read_if_present(spark, self.output, self.schema)
-        if stored is not None:
-            outside = stored.join(
-                F.broadcast(spark.createDataFrame(sorted(touched), "ds date, site string")), PARTS, "left_anti"
-            )
-            newest = newest.unionByName(cu.newest_hours(outside))
+        cursor = read_if_present(spark, self.cursor, CURSOR)
+        if cursor is not None:
+            newest = newest.unionByName(cursor.select("site", F.col("ds_hour").alias("_newest")))
         # One row per site.
         open_now = {
             r["site"]: r["_newest"]
@@ -295,31 +273,3 @@ def stream_incremental_load(
     folder = folder or run_folder(spark, "stream_incremental_load")
     handler = PartitionRefresher(folder, HOURLY_FACTS, compute, settings, withhold_open_hour=True, drop_untimed=False)
     return run_stream(spark, table_path(data_dir, "ad_events"), folder, handler)
-
-
-def stream_hourly_counts(
-    spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS, folder: str | None = None
-) -> DataFrame:
-    """Hourly prints and attributed clicks inside the click band, closed hours only."""
-    banded = settings.with_(click_lower_bound=d.STREAM_LOWER_BOUND)
-
-    def compute(prints, clicks, conversions):
-        return at.click_hourly_facts(prints, clicks, banded)
-
-    folder = folder or run_folder(spark, "stream_hourly_counts")
-    handler = PartitionRefresher(folder, CLICK_HOURLY_FACTS, compute, banded, withhold_open_hour=True, drop_untimed=True)
-    return run_stream(spark, table_path(data_dir, "ad_events"), folder, handler)
-
-
-def stream_attribute_clicks(
-    spark: SparkSession, data_dir: str, settings: Settings = d.SETTINGS, folder: str | None = None
-) -> DataFrame:
-    """Click attribution inside the click band, both sides read as one stream."""
-    banded = settings.with_(click_lower_bound=d.STREAM_LOWER_BOUND)
-
-    def compute(prints, clicks, conversions):
-        return at.attribute_clicks(prints, clicks, banded)
-
-    folder = folder or run_folder(spark, "stream_attribute_clicks")
-    handler = PartitionRefresher(folder, ATTRIBUTED, compute, banded, withhold_open_hour=False, drop_untimed=True)
-    return run_stream(spark, table_path(data_dir, "ad_events"), folder, handler)

@@ -8,6 +8,7 @@ import pytest
 
 from adbeta.plans import audit, cursor, estimation, facts, jobs, monitoring, quality
 from adbeta.plans.oracle import ORACLE_SQL
+from adbeta.streaming import attribution as stream_attribution
 from adbeta.streaming import load as streaming
 from compare import diff, duck
 from folders import data_root
@@ -85,8 +86,8 @@ REPORTS = {
     "event_log_validation": quality.event_log_validation,
     "log_accounting": audit.log_accounting,
     "stream_incremental_load": streaming.stream_incremental_load,
-    "stream_attribute_clicks": streaming.stream_attribute_clicks,
-    "stream_hourly_counts": streaming.stream_hourly_counts,
+    "stream_attribute_clicks": stream_attribution.stream_attribute_clicks,
+    "stream_hourly_counts": stream_attribution.stream_hourly_counts,
 }
 
 SLOW = {"stream_incremental_load", "stream_attribute_clicks", "stream_hourly_counts", "hourly_fact_backfill", "click_fact_backfill", "delete_fact_rows"}

@@ -2,9 +2,11 @@
 
 A conversation's turns are laid end to end; prefix sums of their tokens cut it
 into windows of whole turns. Each window begins with the conversation's system
-turn and with as many of the last turns before it as fit ``history`` tokens.
+turn and with as many of the last turns before it as have ``history`` tokens of text.
 What a window repeats is masked, so that every assistant text is a target
-exactly once. A turn that exceeds the budget alone gets a window of its own.
+exactly once. Marks and escapes count too. No window exceeds the budget but those
+of a single turn that does so alone: what is repeated gives way to new turns, the
+history first and then the system turn.
 
 Turns are ordered by ``turn`` (null first), then role and text, so repeated
 turns keep all their copies. Null texts and roles count as empty. Control
@@ -48,7 +50,8 @@ def unescape(text: str) -> str:
 class Turn:
     role: str
     text: str
-    tokens: int
+    tokens: int = 0  # of what is written
+    marks: int = 0  # of these, what is written around the text
 
     def written(self) -> tuple[str, str]:
         """What stands before the text, and the text with its end mark."""
@@ -63,26 +66,37 @@ class _Conversation:
     budget: int
     history: int
     system: Turn | None = None
+    repeated: list[Turn] = field(default_factory=list)
     new: list[Turn] = field(default_factory=list)
     past: deque[Turn] = field(default_factory=deque)
     begun: int = 0
     tokens: int = 0
 
     def add(self, turn: Turn) -> Iterator[tuple]:
-        room = self.budget - sum(t.tokens for t in self._repeated())
-        if self.new and self.tokens + turn.tokens > room:
+        if self.new and self.tokens + turn.tokens > self.budget:
             yield self.window()
-        if turn.role == "system" and not self.begun and not self.new:
-            self.system = turn
+        if not self.new:
+            self._repeat(self.budget - turn.tokens)
+            if turn.role == "system" and not self.begun:
+                self.system = turn
         self.new.append(turn)
         self.tokens += turn.tokens
 
-    def _repeated(self) -> list[Turn]:
-        return [self.system, *self.past] if self.system and self.begun else list(self.past)
+    def _repeat(self, room: int) -> None:
+        """Chooses what fits before the first new turn: the system turn, then the latest turns of the history."""
+        self.repeated, latest = [], []
+        if self.begun and self.system and self.system.tokens <= room:
+            self.repeated, room = [self.system], room - self.system.tokens
+        for turn in reversed(self.past):
+            if turn.tokens > room:
+                break
+            latest, room = [turn, *latest], room - turn.tokens
+        self.repeated += latest
+        self.tokens = sum(t.tokens for t in self.repeated)
 
     def window(self) -> tuple:
         """``window``, ``text``, ``n_repeated`` turns at its start, ``n_turns`` and the ``loss`` spans."""
-        repeated, text, loss = self._repeated(), "", []
+        repeated, loss = self.repeated, []
         parts, at = [], 0
         for i, turn in enumerate([*repeated, *self.new]):
             head, body = turn.written()
@@ -93,7 +107,7 @@ class _Conversation:
         text = "".join(parts)
         done = self.begun, text, len(repeated), len(repeated) + len(self.new), loss
         self.past.extend(t for t in self.new if t is not self.system)
-        while self.past and sum(t.tokens for t in self.past) > self.history:
+        while self.past and sum(t.tokens - t.marks for t in self.past) > self.history:
             self.past.popleft()
         self.begun, self.new, self.tokens = self.begun + 1, [], 0
         return done
@@ -105,19 +119,21 @@ WINDOWS = "conv_id long, window long, text string, n_repeated int, n_turns int,
 def format_windows(conversations: DataFrame, budget: int = 2048, history: int = 512, path: str | None = None) -> DataFrame:
     """Windows of at most ``budget`` tokens from ``conv_id``, ``turn``, ``role`` and ``text``; see :data:`WINDOWS`.
 
-    ``path`` is the tokenizer file that counts a turn's tokens (by default byte_bpe_50k.json in TOKENIZER_DIR).
+    ``path`` is the tokenizer file that counts the tokens (by default byte_bpe_50k.json in TOKENIZER_DIR).
     """
 
     def rows(batches):
         count = counter(path or tokenizer_file("byte_bpe_50k.json"))
         current, open_one = object(), None
         for batch in batches:
-            for (conv_id, role, text), tokens in zip(batch, count.texts([r[2] for r in batch]), strict=True):
+            turns = [Turn(role, text) for _, role, text in batch]
+            written, marks = (count.texts(["".join(t.written()) for t in some]) for some in (turns, [Turn(t.role, "") for t in turns]))
+            for (conv_id, _, _), turn, turn.tokens, turn.marks in zip(batch, turns, written, marks, strict=True):
                 if conv_id != current:
                     if open_one:
                         yield current, *open_one.window()
                     current, open_one = conv_id, _Conversation(budget, history)
-                for window in open_one.add(Turn(role, text, tokens)):
+                for window in open_one.add(turn):
                     yield conv_id, *window
         if open_one:
             yield current, *open_one.window()

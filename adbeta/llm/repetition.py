@@ -35,10 +35,10 @@ class Limits:
     most_window_share: float = 0.5
     #: Repeated passages count from this length on.
     min_words: int = 8
-    #: Share of words that such passages cover together.
-    most_covered: float = 0.5
-    #: Share of words of the longest repeated passage.
-    most_longest: float = 0.4
+    #: Share of words that such passages cover together. Their words also lie in repeated windows, so this is the lower limit.
+    most_covered: float = 0.4
+    #: Share of words of the longest repeated passage, which covers twice as much at least if it does not overlap itself.
+    most_longest: float = 0.2
 
 
 def longest_repeats(codes: np.ndarray, text: np.ndarray) -> np.ndarray:

@@ -141,3 +141,11 @@ def test_redaction_keeps_rows_and_columns(secrets):
     rows = {r["doc_id"]: r for r in clean.collect()}
     assert len(rows) == secrets.count() and rows[900]["text"] is None and rows[1]["spans"] == "x1"
     assert 'token = "[SECRET]"' in rows[0]["text"] and "[EMAIL], or [IP] and 300.1.1.1; card [CARD]," in rows[902]["text"]
+
+
+def test_long_repeats_reject_texts_that_pass_the_base_rules(spark):
+    """A passage that comes twice makes up 43 % of one text and 30 % of the other."""
+    passage = prose(50, 43)
+    texts = [(1, f"{passage} {prose(51, 57)} {passage} {prose(52, 57)}"), (2, f"{passage} {prose(53, 100)} {passage} {prose(54, 100)}")]
+    found = {r["doc_id"]: r for r in repetition.measure(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert [(found[i]["base_failed"], found[i]["kept"]) for i in (1, 2)] == [(False, False), (False, True)]

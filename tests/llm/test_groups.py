@@ -10,6 +10,8 @@ from made_texts import prose
 
 from adbeta.llm import chat, decontaminate, neardup
 from adbeta.llm.components import components
+from adbeta.llm.tables import tokenizer_file
+from adbeta.llm.tokencount import counter
 
 
 def edited(text: str, share: float, seed: int) -> str:
@@ -165,3 +167,15 @@ def test_windows_repeat_the_system_turn_and_some_history(conversations):
         turns = chat.read_turns(window["text"])
         assert turns[0] == ("system", "Be brief.") and window["n_repeated"] >= 2
         assert all(window["text"][s["start"] : s["end"]] in [t for _, t in turns[window["n_repeated"] :]] for s in window["loss"])
+
+
+def test_no_window_exceeds_the_budget_but_those_of_one_long_turn(spark):
+    """Made-up turns of all lengths, so that history and even the system turn must give way at times."""
+    pick = random.Random(7)
+    rows = [(c, 0, "system", prose(c, 40 * c)) for c in range(4)]
+    rows += [(c, i, pick.choice(["user", "assistant"]), prose(i, pick.choice([1, 20, 90, 170, 400]))) for c in range(4) for i in range(1, 60)]
+    count = counter(tokenizer_file("byte_bpe_50k.json")).texts
+    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=900, history=300).collect()
+    sizes = count([w["text"] for w in windows])
+    assert all(size <= 900 or (w["n_turns"] == 1 and w["n_repeated"] == 0) for size, w in zip(sizes, windows))
+    assert any(size > 900 for size in sizes) and sum(w["n_repeated"] > 1 for w in windows) > 5

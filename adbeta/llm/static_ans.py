@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -48,16 +49,8 @@ def _memory(path: str) -> Memory:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
 
-    def fill(chunks: list[str]) -> list[bytes]:
-        """Encodes chunks as one text, white space between them, and gives each the ids that begin in it."""
-        found: list[bytes] = []
-        for at in range(0, len(chunks), 1000):
-            some = chunks[at : at + 1000]
-            coded = tokenizer.encode(" ".join(some), add_special_tokens=False)
-            begins = np.cumsum([len(c) + 1 for c in some[:-1]])
-            cuts = np.searchsorted([a for a, _ in coded.offsets], begins)
-            found += [ids.tobytes() for ids in np.split(np.array(coded.ids, "<u4"), cuts)]
-        return found
+    def fill(words: list[str]) -> list[bytes]:
+        return [array("I", coded.ids).tobytes() for coded in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     return Memory(fill)
 

@@ -36,7 +36,7 @@ class Memory(dict):
     #: Bytes that an entry takes besides its characters: two objects and a place in the table.
     ENTRY = 200
 
-    def __init__(self, fill: Callable[[list[str]], list], most: int = 96 << 20):
+    def __init__(self, fill: Callable[[list[str]], list], most: int = 192 << 20):
         super().__init__()
         self.fill, self.most, self.held = fill, most, 0
 

@@ -2,12 +2,13 @@
 
 Four kinds have exact rules: e-mail addresses, IP addresses, card numbers and
 international phone numbers. Other spans are candidates only: words that look
-like keys or passwords, and local phone numbers. Three labelers vote on each: a
-regular expression of its form, a gazetteer of known beginnings, and the words
-before it; each may abstain. Expectation-maximisation over the counts of voting
-patterns tells how reliable each labeler is, and with that how likely each
-pattern means personal data. On these soft labels a logistic classifier is
-trained that sees the span's form as well, and it decides.
+like keys, whatever follows "password:" and the like, and local phone numbers.
+Three labelers vote on each: regular expressions of its form, a gazetteer of
+known beginnings, and the words before it; each may abstain.
+Expectation-maximisation over the counts of voting patterns tells how reliable
+each labeler is, and with that how likely each pattern means personal data. On
+these soft labels a logistic classifier is trained that sees the span's form as
+well, and it decides.
 
 Null texts count as empty and have no spans. Places count code points, the end
 is exclusive. Repeated rows get the same spans.
@@ -34,13 +35,18 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _NUMBERED_WORD = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
 _KEY = re.compile(r"[A-Za-z0-9+/_-]{12,}")
+_ANNOUNCED = re.compile(
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|token|secret|api.?key|credentials?)["']?[ \t]*[:=][ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))""", re.IGNORECASE
+)
 _LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 
 #: Labelers. Forms of keys and numbers, beginnings that issuers of keys give them, and words that announce a span.
 FORM = {"secret": re.compile(r"[A-Z0-9]{16,}|[0-9a-f]{16,}"), "phone": re.compile(r"\([0-9]{3}\) [0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}")}
+#: Forms of harmless spans: words joined by signs, one of them with a number.
+HARMLESS = {"secret": re.compile(r"[A-Za-z]*[0-9]*([-/_+][A-Za-z]*[0-9]{0,4})+"), "phone": re.compile(r"[0-9]{3}\.[0-9]{3}\.[0-9]{4}")}
 KNOWN = {"secret": ("AKIA", "ASIA", "ghp_", "gho_", "sk-", "sk_", "xoxb-", "xoxp-", "AIza", "glpat-"), "phone": ("800", "888", "(800", "(888")}
 BEFORE = {
-    "secret": re.compile(r"(password|passwd|pwd|token|secret|api.?key|credential)\W*$", re.IGNORECASE),
+    "secret": re.compile(r"(pass(word|wd|phrase|code)|pwd|token|secret|api.?key|credentials?)\W*$", re.IGNORECASE),
     "phone": re.compile(r"(phone|tel|call|fax|mobile|cell)\W*$", re.IGNORECASE),
 }
 ABSTAINS = -1
@@ -78,6 +84,7 @@ def candidates(text: str, taken: list[tuple[int, str, int]]) -> Iterator[tuple[i
         for m in _KEY.finditer(text, word.start(), word.end()):
             if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]):
                 found.append((m.start(), "secret", m.end()))
+    found += [(m.start(m.lastindex), "secret", m.end(m.lastindex)) for m in _ANNOUNCED.finditer(text)]
     reach = 0
     for start, kind, end in sorted(found):
         if start >= reach and all(end <= a or b <= start for a, _, b in taken):
@@ -89,7 +96,7 @@ def votes(text: str, start: int, kind: str, end: int) -> tuple[int, int, int]:
     """1 for, 0 against, -1 abstains: by form, by known beginnings, by the words before."""
     span = text[start:end]
     return (
-        int(bool(FORM[kind].fullmatch(span))),
+        1 if FORM[kind].fullmatch(span) else 0 if HARMLESS[kind].fullmatch(span) else ABSTAINS,
         1 if span.startswith(KNOWN[kind]) else ABSTAINS,
         1 if BEFORE[kind].search(text, max(0, start - 24), start) else ABSTAINS,
     )
@@ -106,12 +113,14 @@ def form(text: str, start: int, kind: str, end: int) -> tuple[int, ...]:
 def reliabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """How likely each voting pattern means personal data, by expectation-maximisation.
 
-    Every labeler has two rates, of voting for a true and for a false span,
-    which start from trust in its vote; abstaining is a third answer.
+    Every labeler has rates of voting for, against and not at all on true and on
+    false spans. They start from trust in its vote, which counts as much as a
+    fifth of the spans, so that the most frequent pattern can't turn votes round.
     """
     answers = patterns + 1
     n_labelers = patterns.shape[1]
-    rates = np.tile(np.array([[0.45, 0.35, 0.2], [0.3, 0.1, 0.6]]), (n_labelers, 1, 1))  # labeler, truth, answer
+    trust = np.array([[0.7, 0.25, 0.05], [0.45, 0.05, 0.5]])  # truth, answer
+    rates = np.tile(trust, (n_labelers, 1, 1))
     prior = np.array([0.5, 0.5])
     for _ in range(rounds):
         joint = np.log(prior) + sum(np.log(rates[i][:, answers[:, i]]).T for i in range(n_labelers))
@@ -121,7 +130,7 @@ def reliabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -
         prior = (weight.sum(axis=0) + 1) / (counts.sum() + 2)
         for i in range(n_labelers):
             for answer in range(3):
-                rates[i, :, answer] = weight[answers[:, i] == answer].sum(axis=0) + 0.5
+                rates[i, :, answer] = weight[answers[:, i] == answer].sum(axis=0) + counts.sum() / 5 * trust[:, answer]
             rates[i] /= rates[i].sum(axis=1, keepdims=True)
     return posterior[:, 1]
 
@@ -200,24 +209,34 @@ def spans_text(spans: str):
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The same rows and columns with each span of the text replaced by its kind in brackets; null texts stay null."""
-    spans = find_spans(docs, id_column, text_column).select(F.col(id_column).alias("_id"), "spans").filter(F.size("spans") > 0)
-    spans = spans.dropDuplicates(["_id", "spans"])
-    names = docs.columns
+def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """The same rows and columns with each span of the text replaced by its kind in brackets; null texts stay null.
+
+    Texts are scanned twice, to learn and to replace, and never leave their rows.
+    """
+
+    def scan(batches):
+        for batch in batches:
+            for (text,) in batch:
+                yield ([list(form(text, *s) + votes(text, *s)) for s in candidates(text, ruled_spans(text))],)
+
+    accepted = accepted_signs(map_rows(docs.select(text_or_empty(text_column)), "signs array<array<int>>", scan))
+    at = docs.columns.index(text_column)
 
     def rows(batches):
-        at = names.index(text_column)
         for batch in batches:
-            for *row, found in batch:
-                text, parts, reach = row[at], [], 0
-                for span in found or () if text is not None else ():
-                    if span["start"] >= reach:
-                        parts += [text[reach : span["start"]], f"[{span['kind'].upper()}]"]
-                    reach = max(reach, span["end"])
-                yield *row[:at], "".join([*parts, text[reach:]]) if parts else text, *row[at + 1 :]
-
-    joined = docs.join(spans, docs[id_column] == spans["_id"], "left").select(*(docs[c] for c in names), spans["spans"])
-    joined = joined.toDF(*(f"_{i}" for i in range(len(names) + 1)))  # names may clash
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return map_rows(joined, schema, rows)
+            for row in batch:
+                yield *row[:at], None if row[at] is None else _replaced(row[at], accepted), *row[at + 1 :]
+
+    return map_rows(docs, docs.schema, rows)
+
+
+def _replaced(text: str, accepted: set[tuple[int, ...]]) -> str:
+    ruled = ruled_spans(text)
+    learned = [s for s in candidates(text, ruled) if form(text, *s) + votes(text, *s) in accepted]
+    parts, reach = [], 0
+    for start, kind, end in sorted(ruled + learned):
+        if start >= reach:
+            parts += [text[reach:start], f"[{kind.upper()}]"]
+        reach = max(reach, end)
+    return "".join([*parts, text[reach:]])

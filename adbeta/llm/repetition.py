@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 from adbeta.llm.tables import map_rows, text_or_empty
 
@@ -134,15 +135,24 @@ MEASURES = (
 
 
 def measure(docs: DataFrame, limits: Limits = Limits(), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per text: its id, the counts of :data:`MEASURES`, ``base_failed`` and ``kept``."""
-    kind = docs.schema[id_column].dataType.simpleString()
+    """Per text: its id, the counts of :data:`MEASURES`, ``base_failed`` and ``kept``.
+
+    The id column may have any type, also that of a whole row.
+    """
+    schema = StructType([docs.schema[id_column], *_parse_datatype_string(MEASURES)])
 
     def rows(batches):
         for batch in batches:
             yield from _measure(batch, limits)
 
-    found = map_rows(docs.select(id_column, text_or_empty(text_column)), f"{id_column} {kind}, {MEASURES}", rows)
+    found = map_rows(docs.select(id_column, text_or_empty(text_column)), schema, rows)
     n = F.col("n_words")
     failed = (n < limits.least_words) | (F.col("n_repeat_words") > limits.most_window_share * n)
     repeats = (F.col("n_covered_words") > limits.most_covered * n) | (F.col("longest_repeat") > limits.most_longest * n)
     return found.withColumn("base_failed", failed).withColumn("kept", ~failed & ~repeats)
+
+
+def good_documents(docs: DataFrame, limits: Limits = Limits(), text_column: str = "text") -> DataFrame:
+    """The rows whose texts are kept, with all their columns."""
+    whole = docs.select(F.struct("*").alias("document"), F.col(text_column).alias("text"))
+    return measure(whole, limits, "document").filter("kept").select("document.*")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,12 +22,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def map_rows(df: DataFrame, schema: str, rows: Callable[[Iterator[list]], Iterator[tuple]], size: int = 512) -> DataFrame:
+def map_rows(df: DataFrame, schema: str | StructType, rows: Callable[[Iterator[list]], Iterator[tuple]], size: int = 512) -> DataFrame:
     """``rows`` gets a partition's rows as an iterator of lists and yields result rows.
 
     Results leave in batches of ``size`` rows, so memory follows the batch, not the partition.
     """
-    arrow = to_arrow_schema(_parse_datatype_string(schema))
+    schema = _parse_datatype_string(schema) if isinstance(schema, str) else schema
+    arrow = to_arrow_schema(schema)
 
     def run(batches):
         def lists():

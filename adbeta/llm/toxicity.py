@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted lexicon matched by Aho-Corasick.
 
-Texts are folded first: lower case, accents and look-alike letters of other
-alphabets to plain letters, digits and signs inside words to the letters they
-stand for. The lexicon holds words and beginnings of words with a weight each,
+Texts are folded first: lower case, accented letters to plain ones, digits and
+signs inside words to the letters they stand for. Letters of all alphabets are
+kept, but a word that look-alikes of Latin letters complete is read as Latin.
+Where a script puts no space between words, a run of letters counts as one. The lexicon holds words and beginnings of words with a weight each,
 learned from labelled texts; exception phrases (a term with the word before or
 after it, seen in harmless texts only) take a match back. The sum of matched
 weights, against the text's length, goes through a logistic curve.
@@ -38,8 +39,12 @@ LOOKALIKES = {
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i"}
 
 _IN_WORD = re.compile(r"(?<=[a-z])[0134578@$!]+(?=[a-z])|(?<![^\s])[0134578@$!]+(?=[a-z]{2})")
-_NOT_LETTERS = re.compile(r"[^a-zß-ÿœ]+")
+_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
 _SWAP = str.maketrans(DIGITS)
+_LATIN = str.maketrans(LOOKALIKES)
+#: Letters from here on are not Latin.
+_OTHER_SCRIPTS = "\u0250"
 
 #: Lengths of the beginnings of words that can be terms.
 BEGINNINGS = (4, 5, 6)
@@ -47,13 +52,19 @@ BEGINNINGS = (4, 5, 6)
 
 @lru_cache(maxsize=100_000)
 def _plain(letter: str) -> str:
-    low = letter.lower()
-    return LOOKALIKES.get(low) or unicodedata.normalize("NFKD", low)[0]
+    """Lower case without accents; nothing for a mark that stands alone."""
+    plain = unicodedata.normalize("NFKD", letter.lower())[0]
+    return "" if unicodedata.category(plain)[0] == "M" else plain
+
+
+def _as_latin(word: re.Match) -> str:
+    latin = word[0].translate(_LATIN)
+    return latin if max(latin) < _OTHER_SCRIPTS else word[0]
 
 
 def fold(chunk: str) -> str:
     """The words of a piece of text in plain letters, one space before and after each."""
-    chunk = chunk.lower() if chunk.isascii() else "".join(map(_plain, chunk))
+    chunk = chunk.lower() if chunk.isascii() else _LETTERS.sub(_as_latin, "".join(map(_plain, chunk)))
     chunk = _IN_WORD.sub(lambda m: m[0].translate(_SWAP), chunk)
     return f" {_NOT_LETTERS.sub(' ', chunk).strip()} "
 

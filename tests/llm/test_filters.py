@@ -149,3 +149,44 @@ def test_long_repeats_reject_texts_that_pass_the_base_rules(spark):
     texts = [(1, f"{passage} {prose(51, 57)} {passage} {prose(52, 57)}"), (2, f"{passage} {prose(53, 100)} {passage} {prose(54, 100)}")]
     found = {r["doc_id"]: r for r in repetition.measure(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     assert [(found[i]["base_failed"], found[i]["kept"]) for i in (1, 2)] == [(False, False), (False, True)]
+
+
+def test_letters_of_all_scripts_are_kept_and_look_alikes_read_as_latin():
+    """The words are made up or harmless."""
+    folded = {"Été, ÜBER": "ete uber", "yоu mudbrаin": "you mudbrain", "плохие слова": "плохие слова", "坏话 كلمة": "坏话 كلمة", "mudbrа1n": "mudbrain", "": ""}
+    assert {text: toxicity.fold(text).strip() for text in folded} == folded
+
+
+def test_matches_equal_a_plain_search():
+    pick = random.Random(8)
+    weights = {" tare ": 2.0, " mis": 1.0, " miso ": 3.0, " vadi": 1.5, " en ": 0.5}
+    matcher = toxicity.Matcher(toxicity.Lexicon(weights, frozenset()))
+    for seed in range(50):
+        text = prose(seed, pick.randint(0, 300))
+        expected = [max((w for t, w in weights.items() if f" {word} ".startswith(t)), default=0) for word in re.findall("[a-z]+", text)]
+        assert [w for w, *_ in matcher.matches(text)] == [w for w in expected if w]
+
+
+def test_planted_secrets_are_found(spark):
+    """Keys, passwords and harmless look-alikes are made up for the test."""
+    pick = random.Random(5)
+    key = lambda letters, n: "".join(pick.choices(letters, k=n))
+    rows = []
+    for i in range(1000):
+        word = prose(i, 3).replace(" ", "").rstrip(".")
+        secret = [f"AKIA{key('ABCDEFGH234567', 16)}", key("0123456789abcdef", 32), word, f"{word[:6]}7", prose(i, 4).rstrip("."), None, None, None][i % 8]
+        said = ["key {} ", "token={} ", "password: {} ", "Password = {} ", 'passphrase: "{}" ', "chapter2-of-the-story ", "the secret of it ", "covid19-test-centre "]
+        rows.append((i, f"{prose(i, 8)} {said[i % 8].format(secret)}{prose(i + 1, 5)}", secret))
+    found = personal.find_spans(spark.createDataFrame(rows, "doc_id long, text string, secret string")).collect()
+    spans = {r["doc_id"]: [rows[r["doc_id"]][1][s["start"] : s["end"]] for s in r["spans"]] for r in found}
+    right = [spans[i] == ([secret] if secret else []) for i, _, secret in rows]
+    assert np.mean([r for r, (*_, secret) in zip(right, rows, strict=True) if secret]) > 0.95
+    assert np.mean([r for r, (*_, secret) in zip(right, rows, strict=True) if not secret]) > 0.95
+
+
+def test_empty_tables_give_empty_results(spark, no_docs):
+    assert personal.find_spans(no_docs).isEmpty() and personal.redact(no_docs).isEmpty()
+    assert repetition.measure(no_docs).isEmpty() and repetition.good_documents(no_docs).isEmpty()
+    lexicon = toxicity.learn(no_docs.withColumn("toxic", F.lit(1)))
+    assert toxicity.score(no_docs, lexicon).isEmpty()
+    assert urlfilter.judge(spark, spark.createDataFrame([], "page_id long, url string"), RULES).isEmpty()

@@ -4,8 +4,9 @@
 
 A stage takes (spark, docs, data_dir) and returns a DataFrame, which is written
 as Parquet and read again for the next one. Stages that filter return the
-columns they got; rows with null or empty texts are too short for the first
-stage and end there.
+columns they got and decide about rows, not about ids: rows without an id, or
+with one that others have too, are kept or dropped like all others. Rows with
+null or empty texts are too short for the first stage and end there.
 """
 
 from __future__ import annotations
@@ -17,26 +18,32 @@ from pyspark.sql import functions as F
 
 from adbeta.llm import bytepair, decontaminate, neardup, personal, repetition
 from adbeta.llm.tables import table
-from adbeta.plans.workspace import run_folder
+from adbeta.plans.workspace import run_folder, stage
 from adbeta.session import build_session
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``doc_id`` (a number of its own for each row), ``text`` and the whole row as ``document``; stored, so numbers stay."""
+    return stage(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("document")), "numbered")
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents long enough that do not repeat themselves too much."""
-    kept = repetition.measure(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return repetition.good_documents(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    groups = neardup.group_duplicates(docs)
-    return docs.join(groups.filter("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    kept = neardup.group_duplicates(rows).filter("kept").select("doc_id")
+    return rows.join(kept, "doc_id", "left_semi").select("document.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = decontaminate.find_leaks(docs, table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = decontaminate.find_leaks(rows, table(spark, data_dir, "benchmark")).select("doc_id").distinct()
+    return rows.join(leaks, "doc_id", "left_anti").select("document.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,8 +68,8 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies all stages to the documents of a data folder."""
     docs, folder = table(spark, data_dir, "documents"), run_folder(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
+    for number, (_, apply) in enumerate(STAGES):
+        apply(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs
 

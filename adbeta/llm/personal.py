@@ -35,9 +35,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _NUMBERED_WORD = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
 _KEY = re.compile(r"[A-Za-z0-9+/_-]{12,}")
-_ANNOUNCED = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)|pwd|token|secret|api.?key|credentials?)["']?[ \t]*[:=][ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))""", re.IGNORECASE
-)
+#: What is given after a colon or equals sign, quoted or not.
+_GIVEN = re.compile(r"""[:=](?=[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+)))""")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 
 #: Labelers. Forms of keys and numbers, beginnings that issuers of keys give them, and words that announce a span.
@@ -84,7 +83,9 @@ def candidates(text: str, taken: list[tuple[int, str, int]]) -> Iterator[tuple[i
         for m in _KEY.finditer(text, word.start(), word.end()):
             if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]):
                 found.append((m.start(), "secret", m.end()))
-    found += [(m.start(m.lastindex), "secret", m.end(m.lastindex)) for m in _ANNOUNCED.finditer(text)]
+    for m in _GIVEN.finditer(text):
+        if BEFORE["secret"].search(text, max(0, m.start() - 24), m.start()):
+            found.append((m.start(m.lastindex), "secret", m.end(m.lastindex)))
     reach = 0
     for start, kind, end in sorted(found):
         if start >= reach and all(end <= a or b <= start for a, _, b in taken):

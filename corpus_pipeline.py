@@ -24,7 +24,8 @@ from adbeta.session import build_session
 
 def numbered(docs: DataFrame) -> DataFrame:
     """``doc_id`` (a number of its own for each row), ``text`` and the whole row as ``document``; stored, so numbers stay."""
-    return stage(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("document")), "numbered")
+    rows = stage(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("document")), "numbered")
+    return rows.select("doc_id", "document.text", "document")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -142,8 +142,9 @@ def encode(docs: DataFrame, ranks: str | None = None, id_column: str = "doc_id",
 
     def rows(batches):
         coder = encoder(ranks or tokenizer_file("byte_bpe_50k.tiktoken"))
-        for batch in batches:
-            yield from zip((r[0] for r in batch), coder.texts([r[1] for r in batch]), strict=True)
+        with coder.memory:
+            for batch in batches:
+                yield from zip((r[0] for r in batch), coder.texts([r[1] for r in batch]), strict=True)
 
     return map_rows(docs.select(id_column, text_or_empty(text_column)), f"{id_column} {kind}, ids binary", rows, 64)
 

@@ -30,7 +30,9 @@ class Memory(dict):
 
     A chunk that is asked for alone is filled in at once. :meth:`trim` starts
     anew when chunks and results together take ``most`` bytes, so memory is
-    bounded whatever the vocabulary and however long its words.
+    bounded whatever the vocabulary and however long its words. A task uses it
+    in a ``with`` block and leaves it empty: Python processes outlive their
+    tasks, and an executor has more of them than tasks at a time.
     """
 
     #: Bytes that an entry takes besides its characters: two objects and a place in the table.
@@ -41,18 +43,28 @@ class Memory(dict):
         self.fill, self.most, self.held = fill, most, 0
 
     def __missing__(self, chunk: str):
-        self._keep([chunk])
-        return self[chunk]
+        found = self[chunk] = self.fill([chunk])[0]
+        self.held += self.ENTRY + len(chunk) + (len(found) if isinstance(found, bytes) else 0)
+        return found
 
     def _keep(self, new: list[str]) -> None:
         found = self.fill(new)
         self.update(zip(new, found, strict=True))
         self.held += len(new) * self.ENTRY + sum(map(len, new)) + sum(len(f) for f in found if isinstance(f, bytes))
 
+    def __enter__(self) -> Memory:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.held = 0
+
     def trim(self) -> None:
         if self.held > self.most:
-            self.clear()
-            self.held = 0
+            self.forget()
 
     def learn(self, chunks: list[list[str]]) -> None:
         """Fills in all new chunks of these lists together."""

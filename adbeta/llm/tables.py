@@ -12,6 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
+#: Rows that Spark hands to Python at a time. Both sides hold them whole: 10,000 texts, the usual number, take hundreds of MB.
+BATCH_ROWS = 1024
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -22,6 +26,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Lowers the session's number of rows that go to Python together to :data:`BATCH_ROWS`; results do not depend on it."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
 def map_rows(df: DataFrame, schema: str | StructType, rows: Callable[[Iterator[list]], Iterator[tuple]], size: int = 512) -> DataFrame:
     """``rows`` gets a partition's rows as an iterator of lists and yields result rows.
 
@@ -29,6 +40,7 @@ def map_rows(df: DataFrame, schema: str | StructType, rows: Callable[[Iterator[l
     """
     schema = _parse_datatype_string(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(schema)
+    bound_batches(df.sparkSession)
 
     def run(batches):
         def lists():

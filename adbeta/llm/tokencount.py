@@ -116,9 +116,10 @@ def count_tokens(
 
     def rows(batches):
         count = counter(path or tokenizer_file("byte_bpe_50k.json"))
-        for batch in batches:
-            for (key, text), n in zip(batch, count.texts([r[1] for r in batch]), strict=True):
-                yield key, len(text.encode("utf-8", "replace")), n
+        with count.memory:
+            for batch in batches:
+                for (key, text), n in zip(batch, count.texts([r[1] for r in batch]), strict=True):
+                    yield key, len(text.encode("utf-8", "replace")), n
 
     counted = map_rows(docs.select(id_column, text_or_empty(text_column)), f"{id_column} {kind}, n_bytes long, n_tokens long", rows)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

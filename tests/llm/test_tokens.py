@@ -11,7 +11,8 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from adbeta.llm import bytepair, static_ans, tokencount
-from adbeta.llm.tables import tokenizer_file
+from adbeta.llm.chunks import Memory
+from adbeta.llm.tables import BATCH_ROWS, map_rows, tokenizer_file
 from adbeta.plans.workspace import run_folder
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -92,3 +93,22 @@ def test_no_documents_give_no_rows(spark, no_docs):
     assert static_ans.read_tokens(spark, folder).count() == 0
     assert bytepair.decode(bytepair.encode(no_docs)).count() == 0
     assert tokencount.count_tokens(no_docs).count() == 0
+
+
+def test_a_task_leaves_its_memory_empty():
+    with Memory(lambda chunks: list(map(len, chunks))) as memory:
+        memory.learn([["some", "words"]])
+        assert memory["words"] == 5 and memory.held
+    assert not memory and not memory.held
+
+
+def test_python_holds_few_rows_at_a_time(spark):
+    def sizes(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    same = map_rows(spark.range(5000, numPartitions=1), "id long", lambda batches: (row for batch in batches for row in batch))
+    found = [r["n"] for r in same.mapInArrow(sizes, "n long").collect()]
+    assert sum(found) == 5000 and max(found) <= BATCH_ROWS

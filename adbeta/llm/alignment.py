@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -33,7 +34,7 @@ from pyspark.sql.types import _parse_datatype_string
 
 from adbeta.llm.chunks import Memory
 from adbeta.llm.static_ans import pack, unpack
-from adbeta.llm.tables import map_rows, text_or_empty, tokenizer_file
+from adbeta.llm.tables import bound_batches, map_rows, text_or_empty, tokenizer_file
 from adbeta.llm.tokencount import byte_symbols
 from adbeta.plans.workspace import run_folder
 
@@ -129,7 +130,7 @@ class Aligner:
         lefts = (e.ids for e in self.left.encode_batch_fast(spaced, add_special_tokens=False))
         for text, a, b in zip(spaced, lefts, self.right.encode(chunks, num_threads=1), strict=True):
             same = b"".join(map(self.left_bytes.__getitem__, a)) == b"".join(map(self.right_bytes.__getitem__, b)) == text.encode()
-            found.append(np.array([len(a), *a, *b], "<u4").tobytes() if same else b"")
+            found.append(array("I", [len(a), *a, *b]).tobytes() if same else b"")
         return found
 
     def tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -217,11 +218,12 @@ def align_tokens(
     kind = docs.schema[id_column].dataType.simpleString()
 
     def rows(batches):
-        align = aligner(byte_bpe or tokenizer_file("byte_bpe_50k.json"), pieces or tokenizer_file("piece_bpe_32k.model")).align
-        for batch in batches:
-            for at in range(0, len(batch), 64):
-                some = batch[at : at + 64]
-                yield from ((key, *found) for (key, _), found in zip(some, align([t for _, t in some]), strict=True))
+        both = aligner(byte_bpe or tokenizer_file("byte_bpe_50k.json"), pieces or tokenizer_file("piece_bpe_32k.model"))
+        with both.memory:
+            for batch in batches:
+                for at in range(0, len(batch), 64):
+                    some = batch[at : at + 64]
+                    yield from ((key, *found) for (key, _), found in zip(some, both.align([t for _, t in some]), strict=True))
 
     schema = f"{id_column} {kind}, n_left long, n_right long, n_groups long, groups string, links binary"
     return map_rows(docs.select(id_column, text_or_empty(text_column)), schema, rows, 64)
@@ -268,6 +270,7 @@ def _blocks(texts: DataFrame) -> DataFrame:
         if held:
             yield from block()
 
+    bound_batches(texts.sparkSession)
     return texts.mapInArrow(run, schema)
 
 

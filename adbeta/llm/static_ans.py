@@ -16,7 +16,9 @@ Repeated document ids keep one entry per row.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from array import array
 from functools import lru_cache
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 
 from adbeta.llm.chunks import Memory, words
 from adbeta.llm.tables import map_rows, text_or_empty, tokenizer_file
+from adbeta.llm.tokencount import byte_symbols
 
 LANES = 32
 #: Ids from one checkpoint to the next, at most.
@@ -42,15 +45,69 @@ LOW = np.uint64(1 << 31)
 _32 = np.uint64(32)
 
 
+#: A word of Latin letters, and signs after it.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: The symbols that stand for the bytes of such letters in lower case.
+_SYMBOLS = {
+    ord(c): "".join(map(byte_symbols().__getitem__, c.lower().encode())) for c in map(chr, range(256)) if _PLAIN.fullmatch(c)
+}
+#: The steps before merging by which both parts of such a word are merged alone, the letters in lower case.
+_PLAIN_STEPS = {
+    "truncation": None,
+    "padding": None,
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+
+
+def _merges_alone(path: str) -> bool:
+    """Whether a tokenizer file treats :data:`_PLAIN` words as :data:`_PLAIN_STEPS` do."""
+    with open(path, encoding="utf-8") as file:
+        told = json.load(file)
+    steps = {name: told.get(name) for name in _PLAIN_STEPS}
+    return steps == _PLAIN_STEPS and not any(_PLAIN.fullmatch(f"a{t['content']}") for t in told["added_tokens"])
+
+
 @lru_cache(maxsize=2)
 def _memory(path: str) -> Memory:
+    """Ids by word. Most new words are plain and go straight to the tokenizer's merges, which takes a third of the time."""
     from tokenizers import Tokenizer
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
 
+    plain = _PLAIN.fullmatch if _merges_alone(path) else lambda word: None
+    merge = tokenizer.model.tokenize
+
     def fill(words: list[str]) -> list[bytes]:
-        return [array("I", coded.ids).tobytes() for coded in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        parts = list(map(plain, words))
+        others = [word for word, part in zip(words, parts, strict=True) if not part]
+        coded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        found = []
+        for part in parts:
+            if part:
+                letters, signs = part.groups()
+                tokens = merge(letters.translate(_SYMBOLS))
+                if signs:
+                    tokens += merge(signs)
+                found.append(array("I", [token.id for token in tokens]).tobytes())
+            else:
+                found.append(array("I", next(coded).ids).tobytes())
+        return found
 
     return Memory(fill)
 
@@ -79,11 +136,12 @@ def tokenize(docs: DataFrame, end_id: int | None, path: str | None = None) -> Da
 
     def rows(batches):
         memory = _memory(path or tokenizer_file("word_bpe_49k.json"))
-        for batch in batches:
-            chunks = [words(text) for _, text in batch]
-            memory.learn(chunks)
-            for (doc_id, _), c in zip(batch, chunks, strict=True):
-                yield doc_id, pack(b"".join(map(memory.__getitem__, c)) + end)
+        with memory:
+            for batch in batches:
+                chunks = [words(text) for _, text in batch]
+                memory.learn(chunks)
+                for (doc_id, _), c in zip(batch, chunks, strict=True):
+                    yield doc_id, pack(b"".join(map(memory.__getitem__, c)) + end)
 
     return map_rows(docs.select("doc_id", text_or_empty()), "doc_id long, packed binary", rows)
 

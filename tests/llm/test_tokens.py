@@ -95,6 +95,20 @@ def test_no_documents_give_no_rows(spark, no_docs):
     assert tokencount.count_tokens(no_docs).count() == 0
 
 
+def test_words_that_skip_the_first_steps_equal_the_library():
+    path = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    pick = random.Random(6)
+    kinds = ["abT", "éÀßÿþ", "ŁıİΣς", "e\u0301", ".,$*", "'s", "09", "µªº×÷", "-_~`", "\x01\x7f"]
+    some = ["".join(pick.choices("".join(pick.sample(kinds, 2)), k=pick.randint(1, 12))) for _ in range(3000)]
+    some += ["It's", "end.<|endoftext|>", "Straße,###", "NAÏVE..."]
+    found = static_ans._memory(path).fill(some)
+    for word, ids in zip(some, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids, word
+    assert static_ans._merges_alone(path)
+    assert not static_ans._merges_alone(tokenizer_file("byte_bpe_50k.json"))
+
+
 def test_a_task_leaves_its_memory_empty():
     with Memory(lambda chunks: list(map(len, chunks))) as memory:
         memory.learn([["some", "words"]])

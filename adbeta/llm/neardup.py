@@ -36,6 +36,8 @@ SLACK = 0.25
 OTHERS = 64
 #: Sets are matched in classes of size; each class reaches this much further than the one before.
 STEP = 1.05
+#: Shingles are counted by one more task for each so many, and added up whenever a task holds the larger number.
+SHINGLES_A_TASK, MOST_SHINGLES = 100_000, 1_000_000
 
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -166,6 +168,46 @@ def common_shingles(found: DataFrame, common: DataFrame) -> DataFrame:
     return map_rows(found.select("doc_id", "text", "n", "component", "shingles"), "doc_id long, text long, n long, component long, common array<long>", rows, 64)
 
 
+def shingle_counts(sets: DataFrame) -> DataFrame:
+    """``shingle``, ``times`` (texts that have it) and their ``low``est and ``high``est component; a row from each task that met it.
+
+    Large families share most shingles. So that these meet before the shuffle,
+    few texts go to few tasks, and a task adds up all its texts.
+    """
+    tasks = 1 + (sets.agg(F.sum("n")).first()[0] or 0) // SHINGLES_A_TASK
+
+    def added(held):
+        shingles, times, low, high = np.concatenate(held, axis=1)
+        order = np.argsort(shingles)
+        first = np.flatnonzero(np.append(True, np.diff(shingles[order]) != 0))
+        sums = (np.add, times), (np.minimum, low), (np.maximum, high)
+        return np.stack([shingles[order[first]], *(f.reduceat(x[order], first) for f, x in sums)])
+
+    def listed(table):
+        for at in range(0, table.shape[1], 4096):
+            yield tuple(table[:, at : at + 4096].tolist())
+
+    def rows(batches):
+        held, size = [], 0
+        for batch in batches:
+            for component, shingles in batch:
+                own = np.array(shingles, np.int64)
+                held.append(np.stack([own, np.ones_like(own), np.full_like(own, component), np.full_like(own, component)]))
+                size += len(own)
+            if size > MOST_SHINGLES:
+                held = [added(held)]
+                size = held[0].shape[1]
+                if size > MOST_SHINGLES // 2:
+                    yield from listed(held[0])
+                    held, size = [], 0
+        if size:
+            yield from listed(added(held))
+
+    columns = ("shingle", "times", "low", "high")
+    found = map_rows(sets.coalesce(tasks).select("component", "shingles"), ", ".join(f"{c} array<long>" for c in columns), rows, 16)
+    return found.select(F.inline(F.arrays_zip(*columns)))
+
+
 def rare_links(docs: DataFrame, known: DataFrame, width: int, percent: int) -> DataFrame:
     """``lead`` and ``doc_id`` of all texts of different components that can have ``percent`` of their union in common.
 
@@ -184,27 +226,8 @@ def rare_links(docs: DataFrame, known: DataFrame, width: int, percent: int) -> D
 
     found = cut_lineage(map_rows(texts, "doc_id long, text long, n long, shingles array<long>", sets, 64).join(known, "doc_id"))
 
-    def counted(batches):
-        """Copies of one component share their shingles, so each batch counts them once per component."""
-        for batch in batches:
-            owner = np.repeat([component for component, _ in batch], [len(s) for _, s in batch])
-            shingles = np.array([x for _, s in batch for x in s], np.int64)
-            order = np.lexsort((shingles, owner))
-            owner, shingles = owner[order], shingles[order]
-            first = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(shingles) != 0))[: len(owner)])
-            times = np.diff(np.append(first, len(owner)))
-            cuts = np.flatnonzero(np.diff(owner[first])) + 1
-            for part in np.split(np.arange(len(first)), cuts):
-                if len(part):
-                    yield int(owner[first[part[0]]]), shingles[first[part]].tolist(), times[part].tolist()
-
-    totals = map_rows(found.select("component", "shingles"), "component long, shingles array<long>, times array<long>", counted, 16)
-    often = (
-        totals.select("component", F.inline(F.arrays_zip("shingles", "times")))
-        .groupBy("shingles")
-        .agg(F.sum("times").alias("often"), F.min("component").alias("low"), F.max("component").alias("high"))
-    )
-    common = cut_lineage(often.filter("low < high").select(F.col("shingles").alias("shingle"), "often"))
+    often = shingle_counts(found).groupBy("shingle").agg(F.sum("times").alias("often"), F.min("low").alias("low"), F.max("high").alias("high"))
+    common = cut_lineage(often.filter("low < high").select("shingle", "often"))
     # Only the first common shingles of a set leave enough further ones; the others are not listed.
     least_left = F.expr(f"({percent} * (n + ({percent} * n + 99) div 100) + {99 + percent}) div {100 + percent}")
     first_ones = F.slice("common", 1, F.greatest(F.size("common") - least_left + 1, F.lit(0)).cast("int"))

@@ -79,6 +79,20 @@ def test_links_in_full_buckets_are_kept(spark, monkeypatch, broadcast):
     assert found == {i: i - i % 2 for i in rows}
 
 
+@pytest.mark.parametrize("most", [100, 1_000_000])
+def test_shingles_of_a_family_are_listed_once(spark, monkeypatch, most):
+    monkeypatch.setattr(neardup, "MOST_SHINGLES", most)
+    rows = [(i % 40 + 5, 61, [*range(60), 100 + i]) for i in range(400)]
+    sets = spark.createDataFrame(rows, "component long, n long, shingles array<long>").repartition(20)
+    listed = neardup.shingle_counts(sets).collect()
+    found = {}
+    for shingle, times, low, high in listed:
+        n, a, b = found.get(shingle, (0, low, high))
+        found[shingle] = n + times, min(a, low), max(b, high)
+    assert found == {i: (400, 5, 44) for i in range(60)} | {100 + i: (1, i % 40 + 5, i % 40 + 5) for i in range(400)}
+    assert most == 100 or len(listed) == 460
+
+
 def test_no_documents_have_no_groups(no_docs):
     assert neardup.group_duplicates(no_docs).count() == 0
 

@@ -93,23 +93,17 @@ def _memory(path: str) -> Memory:
     plain = _PLAIN.fullmatch if _merges_alone(path) else lambda word: None
     merge = tokenizer.model.tokenize
 
-    def fill(words: list[str]) -> list[bytes]:
-        parts = list(map(plain, words))
-        others = [word for word, part in zip(words, parts, strict=True) if not part]
-        coded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        found = []
-        for part in parts:
-            if part:
-                letters, signs = part.groups()
-                tokens = merge(letters.translate(_SYMBOLS))
-                if signs:
-                    tokens += merge(signs)
-                found.append(array("I", [token.id for token in tokens]).tobytes())
-            else:
-                found.append(array("I", next(coded).ids).tobytes())
-        return found
-
-    return Memory(fill)
+    def ids(word: str) -> bytes:
+        part = plain(word)
+        if not part:
+            return array("I", tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids).tobytes()
+        letters, signs = part.groups()
+        tokens = merge(letters.translate(_SYMBOLS))
+        if signs:
+            tokens += merge(signs)
+        return array("I", [token.id for token in tokens]).tobytes()
+
+    return Memory(lambda words: list(map(ids, words)))
 
 
 def pack(ids: bytes) -> bytes:
@@ -138,10 +132,9 @@ def tokenize(docs: DataFrame, end_id: int | None, path: str | None = None) -> Da
         memory = _memory(path or tokenizer_file("word_bpe_49k.json"))
         with memory:
             for batch in batches:
-                chunks = [words(text) for _, text in batch]
-                memory.learn(chunks)
-                for (doc_id, _), c in zip(batch, chunks, strict=True):
-                    yield doc_id, pack(b"".join(map(memory.__getitem__, c)) + end)
+                memory.trim()
+                for doc_id, text in batch:
+                    yield doc_id, pack(b"".join(map(memory.__getitem__, words(text))) + end)
 
     return map_rows(docs.select("doc_id", text_or_empty()), "doc_id long, packed binary", rows)
 

@@ -47,10 +47,8 @@ _32 = np.uint64(32)
 
 #: A word of Latin letters, and signs after it.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-#: The symbols that stand for the bytes of such letters in lower case.
-_SYMBOLS = {
-    ord(c): "".join(map(byte_symbols().__getitem__, c.lower().encode())) for c in map(chr, range(256)) if _PLAIN.fullmatch(c)
-}
+#: The symbols that stand for the bytes of such letters.
+_SYMBOLS = {ord(c): "".join(map(byte_symbols().__getitem__, c.encode())) for c in map(chr, range(256)) if _PLAIN.fullmatch(c)}
 #: The steps before merging by which both parts of such a word are merged alone, the letters in lower case.
 _PLAIN_STEPS = {
     "truncation": None,
@@ -84,7 +82,10 @@ def _merges_alone(path: str) -> bool:
 
 @lru_cache(maxsize=2)
 def _memory(path: str) -> Memory:
-    """Ids by word. Most new words are plain and go straight to the tokenizer's merges, which takes a third of the time."""
+    """Ids by word. Most new words are plain and go straight to the tokenizer's merges, which takes a third of the time.
+
+    Capitals and signs make many forms of the same letters, so these are merged once for all forms.
+    """
     from tokenizers import Tokenizer
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -98,12 +99,14 @@ def _memory(path: str) -> Memory:
         if not part:
             return array("I", tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids).tobytes()
         letters, signs = part.groups()
-        tokens = merge(letters.translate(_SYMBOLS))
-        if signs:
-            tokens += merge(signs)
-        return array("I", [token.id for token in tokens]).tobytes()
+        letters = letters.lower()
+        if letters != word:
+            return memory[letters] + memory[signs] if signs else memory[letters]
+        symbols = letters if letters.isascii() else letters.translate(_SYMBOLS)
+        return array("I", [token.id for token in merge(symbols)]).tobytes()
 
-    return Memory(lambda words: list(map(ids, words)))
+    memory = Memory(lambda words: [ids(word) for word in words])
+    return memory
 
 
 def pack(ids: bytes) -> bytes:
@@ -220,8 +223,8 @@ def count_symbols(tokens: DataFrame) -> DataFrame:
     def run(batches):
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for packed in batch.column(0):
-                found = np.bincount(unpack(packed.as_py()))
+            for at in range(0, len(batch), 64):  # many texts at once, since each count spans the vocabulary
+                found = np.bincount(np.concatenate([unpack(packed.as_py()) for packed in batch.column(0).slice(at, 64)]))
                 if len(found) > len(total):
                     total = np.pad(total, (0, len(found) - len(total)))
                 total[: len(found)] += found

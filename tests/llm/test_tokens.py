@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -109,6 +110,22 @@ def test_words_that_skip_the_first_steps_equal_the_library():
     assert not static_ans._merges_alone(tokenizer_file("byte_bpe_50k.json"))
 
 
+def test_forms_of_a_word_are_merged_once():
+    path = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    with static_ans._memory(path) as memory:
+        for word in ["Northerly,", "NORTHERLY", "northerly...", "Élevée;"]:
+            assert np.frombuffer(memory[word], "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+        assert {"northerly", "élevée"} <= set(memory)
+
+
+def test_symbols_are_counted_over_all_texts(spark):
+    ids = [[7] * n + [n] for n in range(150)] + [[]]
+    rows = [(static_ans.pack(np.array(i, "<u4").tobytes()),) for i in ids]
+    found = static_ans.count_symbols(spark.createDataFrame(rows, "packed binary").coalesce(1)).collect()
+    assert {r["symbol"]: r["n"] for r in found} == Counter(symbol for i in ids for symbol in i)
+
+
 def test_a_task_leaves_its_memory_empty():
     with Memory(lambda chunks: list(map(len, chunks))) as memory:
         memory.learn([["some", "words"]])
